@@ -6,11 +6,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightstats.plans import rankings
+from flightstats.plans import countfiles, extraction, rankings
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    "parse_count_lines": countfiles.parse_count_lines,
+    "merge_count_files": countfiles.merge_count_files,
+    "top_keys_from_counts": countfiles.top_keys_from_counts,
+    "split_count_keys": countfiles.split_count_keys,
+    "top_items_per_group_from_counts": countfiles.top_items_per_group_from_counts,
+    "expand_list_lines": countfiles.expand_list_lines,
+    "count_list_items": countfiles.count_list_items,
+    "collect_on_time_carriers_by_origin": countfiles.collect_on_time_carriers_by_origin,
+    "extract_flight_fields": extraction.extract_flight_fields,
+    "clean_flights": extraction.clean_flights,
+    "clean_flights_for_batch": extraction.clean_flights_for_batch,
+    "raw_lines_for_periods": extraction.raw_lines_for_periods,
+    "read_extracted_records": extraction.read_extracted_records,
+    "punctual_legs": extraction.punctual_legs,
+    "punctual_legs_between_airports": extraction.punctual_legs_between_airports,
     "top_airports": rankings.top_airports,
     "top_carriers_on_time_arrival": rankings.top_carriers_on_time_arrival,
     "top_carriers_by_origin": rankings.top_carriers_by_origin,

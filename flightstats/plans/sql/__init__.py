@@ -3,7 +3,7 @@
 Each ``<job>.sql`` file holds the query of one job over the stored tables,
 registered as views under their table names.  A first line
 ``-- uses: <cte>`` prepends a shared common table expression
-(``clean_extract_flights`` or ``clean_raw_flights``), which spells out the
+(the ``cte_*.sql`` files), which spells out the
 cleaning rules once.  The tests compare every job with its SQL.
 """
 
@@ -23,7 +23,7 @@ def available() -> list[str]:
     names = []
     for entry in resources.files(__package__).iterdir():
         stem = entry.name[:-4] if entry.name.endswith(".sql") else None
-        if stem and not stem.startswith("clean_"):
+        if stem and not stem.startswith("cte_"):
             names.append(stem)
     return sorted(names)
 

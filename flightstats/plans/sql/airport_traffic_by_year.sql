@@ -1,4 +1,4 @@
--- uses: clean_extract_flights
+-- uses: cte_clean_extract_flights
 -- Departures, arrivals and movements of each valid airport in each year.
 moves AS (
   SELECT year(flight_date) AS year, origin AS airport, 1 AS dep, 0 AS arr

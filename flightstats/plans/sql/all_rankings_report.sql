@@ -1,4 +1,4 @@
--- uses: clean_extract_flights
+-- uses: cte_clean_extract_flights
 -- The six rankings as one table: report, group label, item label, count and rank.
 contributions AS (
   SELECT 'top_airports' AS report, NULL AS g1, NULL AS g2, origin AS i1, NULL AS i2 FROM flights WHERE length(origin) = 3

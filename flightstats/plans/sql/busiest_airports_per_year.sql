@@ -1,4 +1,4 @@
--- uses: clean_extract_flights
+-- uses: cte_clean_extract_flights
 -- Per year, the ten airports with the most departures plus arrivals.
 moves AS (
   SELECT year(flight_date) AS year, origin AS airport FROM flights

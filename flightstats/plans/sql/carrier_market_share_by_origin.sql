@@ -1,4 +1,4 @@
--- uses: clean_extract_flights
+-- uses: cte_clean_extract_flights
 -- Each carrier's share of departures at each valid origin airport.
 counts AS (
   SELECT origin, carrier, COUNT(*) AS departures

@@ -1,4 +1,4 @@
--- uses: clean_extract_flights
+-- uses: cte_clean_extract_flights
 -- Every carrier of every directed route, ranked by arrivals within one minute.
 SELECT origin, dest, carrier, COUNT(*) AS flights,
        CAST(ROW_NUMBER() OVER (PARTITION BY origin, dest ORDER BY COUNT(*) DESC, carrier) AS INTEGER) AS rank

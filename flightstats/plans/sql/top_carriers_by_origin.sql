@@ -1,4 +1,4 @@
--- uses: clean_extract_flights
+-- uses: cte_clean_extract_flights
 -- Per origin, the ten carriers with the most departures within one minute.
 ranked AS (
   SELECT origin, carrier, COUNT(*) AS flights,

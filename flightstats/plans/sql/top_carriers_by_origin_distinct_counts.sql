@@ -1,4 +1,4 @@
--- uses: clean_extract_flights
+-- uses: cte_clean_extract_flights
 -- Per origin, the ten highest distinct on-time departure counts, each with its smallest carrier.
 counts AS (
   SELECT origin, carrier, COUNT(*) AS flights

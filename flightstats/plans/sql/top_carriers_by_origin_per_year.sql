@@ -1,4 +1,4 @@
--- uses: clean_extract_flights
+-- uses: cte_clean_extract_flights
 -- Per (year, origin), the ten carriers with the most departures within one minute.
 ranked AS (
   SELECT CAST(year(flight_date) AS INTEGER) AS year, origin, carrier, COUNT(*) AS flights,

@@ -1,4 +1,4 @@
--- uses: clean_extract_flights
+-- uses: cte_clean_extract_flights
 -- The ten highest distinct strict on-time arrival counts, each with the greatest carrier holding it.
 counts AS (
   SELECT carrier, COUNT(*) AS flights

@@ -1,4 +1,4 @@
--- uses: clean_extract_flights
+-- uses: cte_clean_extract_flights
 -- The ten carriers with the most arrivals strictly inside one minute of schedule.
 ranked AS (
   SELECT carrier, COUNT(*) AS flights,

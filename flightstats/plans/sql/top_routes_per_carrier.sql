@@ -1,4 +1,4 @@
--- uses: clean_extract_flights
+-- uses: cte_clean_extract_flights
 -- Per carrier, the ten directed routes with the most departures within one minute.
 ranked AS (
   SELECT carrier, origin, dest, COUNT(*) AS flights,

@@ -13,6 +13,19 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read one stored table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(source, name))
+def load_table(spark: SparkSession, source: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one stored table; Catalyst prunes columns and pushes filters into the scan.
+
+    A large table splits into many scan tasks by itself.  A table stored
+    as a few big row groups may give fewer scan tasks than the cluster has
+    cores, and then the per-row cleaning runs on one or two cores.  With
+    ``spread`` such a scan (and only such a scan) is redistributed
+    round-robin to the default parallelism; this pays one extra shuffle, so
+    it is worth it only when the cleaning work outweighs the exchange.
+    """
+    df = spark.read.parquet(table_path(source, name))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
