@@ -6,11 +6,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightstats.plans import countfiles, extraction, rankings
+from flightstats.plans import countfiles, extraction, metrics, rankings
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    "carrier_on_time_rate_by_year": metrics.carrier_on_time_rate_by_year,
+    "route_on_time_rate": metrics.route_on_time_rate,
+    "cancellation_rate_by_carrier_month": metrics.cancellation_rate_by_carrier_month,
+    "monthly_on_time_departures_by_origin": metrics.monthly_on_time_departures_by_origin,
+    "route_carrier_count_by_year": metrics.route_carrier_count_by_year,
+    "hourly_departure_profile": metrics.hourly_departure_profile,
+    "on_time_share_by_departure_hour": metrics.on_time_share_by_departure_hour,
+    "delay_summary_by_carrier": metrics.delay_summary_by_carrier,
+    "delay_histogram_by_carrier": metrics.delay_histogram_by_carrier,
+    "worst_delay_days_by_origin": metrics.worst_delay_days_by_origin,
+    "unusual_delay_days_by_origin": metrics.unusual_delay_days_by_origin,
+    "rolling_28_day_on_time_by_carrier": metrics.rolling_28_day_on_time_by_carrier,
+    "year_over_year_on_time_change": metrics.year_over_year_on_time_change,
+    "carrier_route_entry_exit": metrics.carrier_route_entry_exit,
+    "route_delay_trend": metrics.route_delay_trend,
     "parse_count_lines": countfiles.parse_count_lines,
     "merge_count_files": countfiles.merge_count_files,
     "top_keys_from_counts": countfiles.top_keys_from_counts,
