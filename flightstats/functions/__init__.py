@@ -5,6 +5,7 @@ functions, so the expressions stay inside whole-stage code generation.
 """
 
 from flightstats.functions.fields import (
+    BLANK_PATTERN,
     as_column,
     blank_to_null,
     clean_text,
@@ -21,6 +22,7 @@ from flightstats.functions.fields import (
 )
 
 __all__ = [
+    "BLANK_PATTERN",
     "as_column",
     "blank_to_null",
     "clean_text",

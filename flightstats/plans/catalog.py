@@ -6,11 +6,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightstats.plans import countfiles, extraction, metrics, rankings
+from flightstats.plans import countfiles, extraction, metrics, quality, rankings
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    "quarantine_raw_lines": quality.quarantine_raw_lines,
+    "raw_file_quality_report": quality.raw_file_quality_report,
+    "validate_extract_records": quality.validate_extract_records,
+    "dedupe_extracted_records": quality.dedupe_extracted_records,
+    "carrier_code_conflicts": quality.carrier_code_conflicts,
+    "late_rows_by_file": quality.late_rows_by_file,
+    "flight_number_daily_legs": quality.flight_number_daily_legs,
+    "aircraft_daily_rotations": quality.aircraft_daily_rotations,
     "carrier_on_time_rate_by_year": metrics.carrier_on_time_rate_by_year,
     "route_on_time_rate": metrics.route_on_time_rate,
     "cancellation_rate_by_carrier_month": metrics.cancellation_rate_by_carrier_month,
