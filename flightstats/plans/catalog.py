@@ -6,11 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightstats.plans import countfiles, extraction, metrics, quality, rankings
+from flightstats.plans import countfiles, extraction, metrics, network, quality, rankings
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    "route_network_components": network.route_network_components,
+    "airport_hops_from_origin": network.airport_hops_from_origin,
+    "airport_pagerank": network.airport_pagerank,
     "quarantine_raw_lines": quality.quarantine_raw_lines,
     "raw_file_quality_report": quality.raw_file_quality_report,
     "validate_extract_records": quality.validate_extract_records,
