@@ -96,12 +96,18 @@ def parse_int(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """Stored text to date when it is a valid calendar date ``yyyy-MM-dd``."""
     u = unquote(c)
-    return F.when(u.rlike(DATE_PATTERN), F.try_to_date(u, "yyyy-MM-dd"))
+    # With the pattern guard a date cast is exact: it rejects impossible
+    # calendar dates such as 2008-02-30 and is cheaper than a formatter.
+    return F.when(u.rlike(DATE_PATTERN), u.try_cast("date"))
 
 
-def is_header_value(airline_id_text: Column) -> Column:
-    """True for header lines, judged on the cleaned airline id field."""
-    return F.coalesce(airline_id_text.contains(HEADER_MARKER), F.lit(False))
+def is_header_value(airline_id: Column | str) -> Column:
+    """True for header lines, judged on the stored airline id field.
+
+    The field is unquoted first; a missing value can never contain the
+    marker, so no missing test is needed.
+    """
+    return F.coalesce(unquote(airline_id).contains(HEADER_MARKER), F.lit(False))
 
 
 def is_valid_airport(code: Column | str, length: int = 3) -> Column:

@@ -95,7 +95,7 @@ def clean_records(fields: DataFrame, keep: Iterable[str] | None = None,
         keep = [c for c in fields.columns if c not in FLIGHT_FIELDS and c not in set(extra_text)]
     keep = list(keep)
     extra_text = list(extra_text)
-    non_header = fields.where(~is_header_value(clean_text("airline_id")))
+    non_header = fields.where(~is_header_value("airline_id"))
     return non_header.select(
         *keep,
         *[typed_field(name).alias(name) for name in FLIGHT_FIELDS],

@@ -12,7 +12,7 @@ from flightstats.functions import as_column, clean_text, is_header_value, is_val
 
 def drop_header_rows(df: DataFrame, col: str = "airline_id") -> DataFrame:
     """Drop header lines wherever they occur, quoted or not."""
-    return df.where(~is_header_value(clean_text(col)))
+    return df.where(~is_header_value(col))
 
 
 def require_present(df: DataFrame, cols: Iterable[str]) -> DataFrame:

@@ -37,7 +37,7 @@ def clean_flights(spark: SparkSession, source: str) -> DataFrame:
     Header lines are dropped wherever they occur; short, blank and junk
     lines give rows of nulls instead of failing the job.
     """
-    return clean_raw(spark, source)
+    return clean_raw(spark, source, spread=False)
 
 
 def files_of_batch(spark: SparkSession, source: str, batch: int) -> DataFrame:
@@ -90,7 +90,7 @@ def raw_lines_for_periods(spark: SparkSession, source: str,
 
 def read_extracted_records(spark: SparkSession, source: str) -> DataFrame:
     """Extracted records, quoted or cleaned, read into the typed flights schema."""
-    return clean_extract(spark, source, keep=["batch_file"])
+    return clean_extract(spark, source, keep=["batch_file"], spread=False)
 
 
 def legs(flights: DataFrame, year: int = 2008, tolerance: float = 30) -> DataFrame:

@@ -17,13 +17,15 @@ def extract_records(spark: SparkSession, source: str) -> DataFrame:
     return load_table(spark, source, "ontime_extract")
 
 
-def clean_extract(spark: SparkSession, source: str, keep: Sequence[str] = ()) -> DataFrame:
+def clean_extract(spark: SparkSession, source: str, keep: Sequence[str] = (),
+                  spread: bool = True) -> DataFrame:
     """Clean flights of the extracted records: headers dropped, fields typed.
 
     Quoted and cleaned spellings read alike.  Only the columns a job uses
-    are read from storage.
+    are read from storage.  ``spread`` lets an under-partitioned scan be
+    spread over all cores before the cleaning (see ``load_table``).
     """
-    return clean_records(extract_records(spark, source), keep=list(keep))
+    return clean_records(load_table(spark, source, "ontime_extract", spread=spread), keep=list(keep))
 
 
 def raw_fields(raw: DataFrame, extra: Iterable[tuple[str, int]] = (),
@@ -41,9 +43,10 @@ def clean_raw_lines(raw: DataFrame, extra: Iterable[tuple[str, int]] = (),
     return clean_records(fields, keep=list(keep), extra_text=[name for name, _ in extra])
 
 
-def clean_raw(spark: SparkSession, source: str, extra: Iterable[tuple[str, int]] = ()) -> DataFrame:
+def clean_raw(spark: SparkSession, source: str, extra: Iterable[tuple[str, int]] = (),
+              spread: bool = True) -> DataFrame:
     """Clean flights of the stored raw lines, with file id and line number."""
-    return clean_raw_lines(load_table(spark, source, "ontime_raw"), extra)
+    return clean_raw_lines(load_table(spark, source, "ontime_raw", spread=spread), extra)
 
 
 def listed_raw(spark: SparkSession, source: str) -> DataFrame:

@@ -42,7 +42,7 @@ def _raw_line_checks(raw: DataFrame) -> DataFrame:
         "file_id",
         "line_no",
         "line",
-        is_header_value(clean_text("airline_id")).alias("is_header"),
+        is_header_value("airline_id").alias("is_header"),
         _flag(line.rlike(BLANK_PATTERN)).alias("is_blank"),
         (tokens < MIN_RAW_TOKENS).alias("is_short"),
         parse_date("flight_date").isNull().alias("bad_date"),
@@ -107,7 +107,7 @@ def raw_file_quality_report(spark: SparkSession, source: str) -> DataFrame:
 def validate_extract_records(spark: SparkSession, source: str) -> DataFrame:
     """Per extracted file: rows, header rows, and rows with bad airports, delays, dates or quotes."""
     records = load_table(spark, source, "ontime_extract")
-    header = is_header_value(clean_text("airline_id"))
+    header = is_header_value("airline_id")
     body = ~header
     bad_airport = ~(is_valid_airport(clean_text("origin")) & is_valid_airport(clean_text("dest")))
     bad_delay = _present_but_unusable("dep_delay") | _present_but_unusable("arr_delay")
