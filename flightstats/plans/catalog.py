@@ -6,11 +6,37 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightstats.plans import countfiles, extraction, metrics, network, quality, rankings
+from flightstats.plans import (
+    countfiles,
+    estimates,
+    extraction,
+    maintenance,
+    metrics,
+    models,
+    network,
+    quality,
+    rankings,
+)
+from flightstats.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    "approx_distinct_routes_by_carrier": estimates.approx_distinct_routes_by_carrier,
+    "approx_delay_quantiles_by_carrier": estimates.approx_delay_quantiles_by_carrier,
+    "approx_heavy_hitter_airports": estimates.approx_heavy_hitter_airports,
+    "sampled_on_time_share_by_carrier": estimates.sampled_on_time_share_by_carrier,
+    "approx_distinct_tails_by_carrier": estimates.approx_distinct_tails_by_carrier,
+    "on_time_arrival_classifier": models.on_time_arrival_classifier,
+    "arrival_delay_regression": models.arrival_delay_regression,
+    "upsert_flights_from_reissues": maintenance.upsert_flights_from_reissues,
+    "incremental_clean_new_files": maintenance.incremental_clean_new_files,
+    "streaming_clean_flights": streaming.streaming_clean_flights,
+    "streaming_quarantine_raw_lines": streaming.streaming_quarantine_raw_lines,
+    "streaming_on_time_counts_by_origin_carrier": streaming.streaming_on_time_counts_by_origin_carrier,
+    "streaming_top_airports": streaming.streaming_top_airports,
+    "streaming_late_file_monitor": streaming.streaming_late_file_monitor,
+    "streaming_daily_on_time_by_carrier": streaming.streaming_daily_on_time_by_carrier,
     "route_network_components": network.route_network_components,
     "airport_hops_from_origin": network.airport_hops_from_origin,
     "airport_pagerank": network.airport_pagerank,
