@@ -20,6 +20,19 @@ def bounded_rows(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def small_values(df: DataFrame, col: str, limit: int) -> list | None:
+    """The values of one column when there are at most ``limit`` rows, else None.
+
+    Reads at most ``limit + 1`` rows in one job, so a caller can turn a
+    small set into a literal ``IN`` list (which Parquet can use to skip row
+    groups) and fall back to a join for a large one.
+    """
+    rows = df.select(col).limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return [r[0] for r in rows]
+
+
 def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` to a table expected to be small.

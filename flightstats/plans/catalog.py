@@ -64,6 +64,7 @@ JOBS: dict[str, Job] = {
     "carrier_route_entry_exit": metrics.carrier_route_entry_exit,
     "route_delay_trend": metrics.route_delay_trend,
     "parse_count_lines": countfiles.parse_count_lines,
+    "quarantined_count_lines": countfiles.quarantined_count_lines,
     "merge_count_files": countfiles.merge_count_files,
     "top_keys_from_counts": countfiles.top_keys_from_counts,
     "split_count_keys": countfiles.split_count_keys,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flightstats.functions import label
 from flightstats.operators.cleaning import extract_fields
 from flightstats.operators.filters import require_present, within_schedule
-from flightstats.operators.joins import bounded_rows, join_small
+from flightstats.operators.joins import small_values
 from flightstats.plans.inputs import clean_extract, clean_raw, clean_raw_lines
 from flightstats.sources.tables import load_table
 
@@ -19,6 +19,8 @@ DEFAULT_PERIODS: tuple[tuple[int, int], ...] = tuple((2008, m) for m in range(1,
 
 # Chosen files are pushed into the scan as a literal id list up to this size.
 FILE_ID_LIST_LIMIT = 10_000
+# Airport sets up to this size become a literal list; larger sets are joined.
+AIRPORT_LIST_LIMIT = 10_000
 
 
 def extract_flight_fields(spark: SparkSession, source: str) -> DataFrame:
@@ -54,10 +56,10 @@ def restrict_to_files(raw: DataFrame, files: DataFrame, limit: int = FILE_ID_LIS
     selection.
     """
     ids = files.select("file_id").distinct()
-    if bounded_rows(ids, limit):
-        chosen = [r.file_id for r in ids.collect()]
+    chosen = small_values(ids, "file_id", limit)
+    if chosen is not None:
         return raw.where(F.col("file_id").isin(chosen))
-    return join_small(raw, ids, "file_id", "left_semi")
+    return raw.join(ids, "file_id", "left_semi")
 
 
 def clean_flights_for_batch(spark: SparkSession, source: str, batch: int = 1) -> DataFrame:
@@ -111,7 +113,7 @@ def legs(flights: DataFrame, year: int = 2008, tolerance: float = 30) -> DataFra
 
 def punctual_legs(spark: SparkSession, source: str, year: int = 2008, tolerance: float = 30) -> DataFrame:
     """One year's legs whose departure and arrival were within thirty minutes of schedule."""
-    return legs(clean_raw(spark, source), year, tolerance)
+    return legs(clean_raw(spark, source, spread=False), year, tolerance)
 
 
 def busiest_airports(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
@@ -126,16 +128,21 @@ def legs_between(flights: DataFrame, airports: Sequence[str] | DataFrame, year:
     """Legs whose origin and destination both belong to ``airports``.
 
     ``airports`` is a list of codes or a DataFrame with an ``airport``
-    column; matching is exact and case-sensitive.  A DataFrame set is
-    joined (broadcast only after its size is checked).
+    column; matching is exact and case-sensitive.  A DataFrame set of up
+    to ``AIRPORT_LIST_LIMIT`` codes becomes a literal list; a larger one is
+    joined.
     """
     if isinstance(airports, DataFrame):
-        codes = airports.select("airport").distinct()
-        flights = join_small(flights, codes.withColumnRenamed("airport", "origin"), "origin", "left_semi")
-        flights = join_small(flights, codes.withColumnRenamed("airport", "dest"), "dest", "left_semi")
+        codes_df = airports.select("airport").distinct()
+        codes = small_values(codes_df, "airport", AIRPORT_LIST_LIMIT)
+        if codes is None:
+            flights = flights.join(codes_df.withColumnRenamed("airport", "origin"), "origin", "left_semi")
+            flights = flights.join(codes_df.withColumnRenamed("airport", "dest"), "dest", "left_semi")
+            return legs(flights, year, tolerance)
     else:
-        codes = sorted(set(airports))
-        flights = flights.where(F.col("origin").isin(codes) & F.col("dest").isin(codes))
+        codes = list(airports)
+    codes = sorted(set(codes))
+    flights = flights.where(F.col("origin").isin(codes) & F.col("dest").isin(codes))
     return legs(flights, year, tolerance)
 
 
@@ -149,4 +156,4 @@ def punctual_legs_between_airports(spark: SparkSession, source: str,
     """
     if airports is None:
         airports = busiest_airports(spark, source)
-    return legs_between(clean_raw(spark, source), airports, year, tolerance)
+    return legs_between(clean_raw(spark, source, spread=False), airports, year, tolerance)

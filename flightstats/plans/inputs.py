@@ -30,8 +30,13 @@ def clean_extract(spark: SparkSession, source: str, keep: Sequence[str] = (),
 
 def raw_fields(raw: DataFrame, extra: Iterable[tuple[str, int]] = (),
                keep: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
-    """Raw lines narrowed to the flight fields (plus ``extra`` positions), as text."""
-    tokens = raw.select(*keep, F.split(F.col("line"), ",", -1).alias("tokens"))
+    """Raw lines narrowed to the flight fields (plus ``extra`` positions), as text.
+
+    The split is produced by a one-row ``explode``: Catalyst cannot push a
+    filter or merge a projection through it, so each line is split once,
+    instead of once for every field a pushed-down condition mentions.
+    """
+    tokens = raw.select(*keep, F.explode(F.array(F.split(F.col("line"), ",", -1))).alias("tokens"))
     return project_positions(tokens, [*FLIGHT_FIELD_POSITIONS, *extra], keep=keep)
 
 

@@ -24,7 +24,7 @@ from flightstats.plans.quality import quarantine_lines
 from flightstats.session import fresh_work_dir
 from flightstats.sources.tables import load_table
 from flightstats.streaming.sources import stream_table
-from flightstats.streaming.state import latest_totals, running_totals
+from flightstats.streaming.state import latest_totals, running_daily_totals, running_totals
 
 SECONDS_PER_DAY = 86_400
 
@@ -116,7 +116,7 @@ def daily_on_time_stream(raw: DataFrame, files: DataFrame, max_days_late: int =
     )
     counted = kept.select("carrier", "flight_date", F.lit(1).alias("flights"),
                           within("arr_delay", tolerance).cast("int").alias("on_time"))
-    return running_totals(counted, ["carrier", "flight_date"], sums=["flights", "on_time"])
+    return running_daily_totals(counted, ["carrier"], "flight_date", sums=["flights", "on_time"])
 
 
 # --- Starting the streams over stored tables -------------------------------

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
+
+DAYS_PER_YEAR = 366
 
 
 def _update_totals(keys: Sequence[str], sums: Sequence[str], maxes: Sequence[str]):
@@ -69,3 +73,64 @@ def latest_totals(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in changes.columns if c not in keys and c != "seq"]
     best = F.max(F.struct("seq", *values)).alias("_v")
     return changes.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _update_daily_totals(keys: Sequence[str], date_col: str, sums: Sequence[str]):
+    """The per (key, year) state function: day-of-year arrays of running sums."""
+
+    def update(key, batches, state):
+        if state.exists:
+            saved = state.get
+            totals = [np.asarray(saved[i], dtype=np.int64) for i in range(len(sums))]
+            seq = saved[len(sums)]
+        else:
+            totals, seq = [np.zeros(DAYS_PER_YEAR, dtype=np.int64) for _ in sums], 0
+        touched = np.zeros(DAYS_PER_YEAR, dtype=bool)
+        for pdf in batches:
+            days = pdf["_day"].to_numpy(dtype=np.int64) - 1
+            touched[days] = True
+            for i, c in enumerate(sums):
+                totals[i] += np.bincount(days, weights=pdf[c].to_numpy(dtype=np.int64),
+                                         minlength=DAYS_PER_YEAR).astype(np.int64)
+        seq += 1
+        state.update((*[t.tolist() for t in totals], seq))
+        year_start = key[len(keys)]
+        days = np.flatnonzero(touched)
+        out = {k: [v] * len(days) for k, v in zip(keys, key[:len(keys)])}
+        out[date_col] = [year_start + dt.timedelta(days=int(d)) for d in days]
+        for i, c in enumerate(sums):
+            out[c] = totals[i][days]
+        out["seq"] = np.full(len(days), seq, dtype=np.int64)
+        yield pd.DataFrame(out)
+
+    return update
+
+
+def running_daily_totals(stream: DataFrame, keys: Sequence[str], date_col: str,
+                         sums: Sequence[str]) -> DataFrame:
+    """Per key and day, running sums of integer columns.
+
+    State is kept per (key, year) as day-of-year arrays, so one state
+    update covers a whole year of days: far fewer Python group calls than
+    one per day, and each state is a fixed size.  A micro-batch's rows of a
+    group are summed with vectorised counting, however many there are.
+    Every micro-batch emits one row per (key, day) it touched, with the new
+    totals and an update number ``seq``.
+    """
+    keys, sums = list(keys), list(sums)
+    fields = {f.name: f for f in stream.schema.fields}
+    out = StructType([fields[k] for k in keys]).add(date_col, "date")
+    for c in sums:
+        out = out.add(c, "long")
+    out = out.add("seq", "long")
+    state = StructType()
+    for i, _ in enumerate(sums):
+        state = state.add(f"s{i}", ArrayType(LongType()))
+    state = state.add("seq", "long")
+    narrow = stream.select(
+        *keys, F.trunc(date_col, "year").alias("_year"), F.dayofyear(date_col).alias("_day"),
+        *[F.col(c).cast("long") for c in sums],
+    )
+    return narrow.groupBy(*keys, "_year").applyInPandasWithState(
+        _update_daily_totals(keys, date_col, sums), out, state, "append", GroupStateTimeout.NoTimeout
+    )
