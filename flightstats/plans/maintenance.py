@@ -138,11 +138,16 @@ def clean_new_files(spark: SparkSession, source: str, table: str,
     raw = restrict_to_files(load_table(spark, source, "ontime_raw"), chosen)
     rows = clean_raw_lines(raw.dropDuplicates(["file_id", "line_no"]))
     rows.write.mode("overwrite").parquet(f"{table}/data/run={number}")
-    chosen.write.mode("overwrite").parquet(f"{table}/processed/run={number}")
+    _record_processed(chosen, table, number)
     chosen.unpersist()
     return count
 
 
+def _record_processed(files: DataFrame, table: str, number: int) -> None:
+    """Commit a run: record the files it processed (the run's last write)."""
+    files.write.mode("overwrite").parquet(f"{table}/processed/run={number}")
+
+
 def read_incremental_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows of every finished run of an incrementally cleaned table."""
     runs = _numbered_children(spark, f"{table}/processed", "run=")
