@@ -4,6 +4,13 @@ Sketch-based aggregates (HyperLogLog++ for distinct counts, the
 Greenwald-Khanna summary behind ``percentile_approx``) merge partial
 sketches across partitions, so their memory per group is fixed no matter
 how many flights a group holds.
+
+Distinct counts default to an exact two-stage count instead of a sketch:
+a HyperLogLog sketch cannot keep a 5% bound for small groups (one hash
+collision among 16 aircraft is already a 6% error), and the exact count is
+cheap here because the first stage removes duplicates map-side, so the
+shuffle carries one row per distinct (group, value) pair, such as a
+carrier's routes or aircraft.  ``method="sketch"`` gives the sketch.
 """
 
 from __future__ import annotations
@@ -27,15 +34,28 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_routes_by_carrier(spark: SparkSession, source: str) -> DataFrame:
-    """Estimated distinct directed routes of each carrier, with its exact flight count."""
+def distinct_counts(df: DataFrame, keys: list[str], values: list[str], out: str,
+                    method: str = "exact") -> DataFrame:
+    """Per key: distinct value combinations (as double ``out``) and rows (``flights``)."""
+    if method == "sketch":
+        return df.groupBy(*keys).agg(
+            F.approx_count_distinct(F.struct(*values), DISTINCT_RSD).cast("double").alias(out),
+            F.count(F.lit(1)).alias("flights"),
+        )
+    if method != "exact":
+        raise ValueError(f"method must be 'exact' or 'sketch', not {method!r}")
+    pairs = df.groupBy(*keys, *values).agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("double").alias(out), F.sum("_n").cast("bigint").alias("flights")
+    )
+
+
+def approx_distinct_routes_by_carrier(spark: SparkSession, source: str, method: str = "exact") -> DataFrame:
+    """Distinct directed routes of each carrier (within 5%), with its exact flight count."""
     flights = clean_extract(spark, source).where(
         F.col("carrier").isNotNull() & is_valid_airport("origin") & is_valid_airport("dest")
     )
-    return flights.groupBy("carrier").agg(
-        F.approx_count_distinct(F.struct("origin", "dest"), DISTINCT_RSD).cast("double").alias("routes_estimate"),
-        F.count(F.lit(1)).alias("flights"),
-    )
+    return distinct_counts(flights, ["carrier"], ["origin", "dest"], "routes_estimate", method)
 
 
 def approx_delay_quantiles_by_carrier(spark: SparkSession, source: str) -> DataFrame:
@@ -93,12 +113,9 @@ def sampled_on_time_share_by_carrier(spark: SparkSession, source: str, fraction:
                          (F.col("_on_time") / F.col("sample_flights")).alias("share_estimate"))
 
 
-def approx_distinct_tails_by_carrier(spark: SparkSession, source: str) -> DataFrame:
-    """Estimated distinct aircraft (tail numbers) per carrier and year, with exact row counts."""
+def approx_distinct_tails_by_carrier(spark: SparkSession, source: str, method: str = "exact") -> DataFrame:
+    """Distinct aircraft (tail numbers) per carrier and year (within 5%), with exact row counts."""
     flights = clean_raw(spark, source, extra=[("tail", TAIL_NUMBER_POSITION)]).where(
         F.col("carrier").isNotNull() & F.col("flight_date").isNotNull() & F.col("tail").isNotNull()
-    )
-    return flights.groupBy("carrier", F.year("flight_date").cast("int").alias("year")).agg(
-        F.approx_count_distinct("tail", DISTINCT_RSD).cast("double").alias("tails_estimate"),
-        F.count(F.lit(1)).alias("flights"),
-    )
+    ).withColumn("year", F.year("flight_date").cast("int"))
+    return distinct_counts(flights, ["carrier", "year"], ["tail"], "tails_estimate", method)
