@@ -32,16 +32,27 @@ def as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_blank(c: Column | str) -> Column:
+    """True for empty text or text made only of characters U+0000..U+0020.
+
+    Only text whose first character is in that range can be blank, so a
+    byte comparison of the first character screens values before the
+    pattern runs.
+    """
+    c = as_column(c)
+    return (F.substring(c, 1, 1) <= F.lit(" ")) & c.rlike(BLANK_PATTERN)
+
+
 def blank_to_null(c: Column | str) -> Column:
     """Null for null, empty or blank (U+0000..U+0020 only) text; else the text."""
     c = as_column(c)
-    return F.when(~c.rlike(BLANK_PATTERN), c)
+    return F.when(~is_blank(c), c)
 
 
 def missing_to_null(c: Column | str) -> Column:
     """Like :func:`blank_to_null`, and the exact text ``null`` is missing too."""
     c = as_column(c)
-    return F.when(~c.rlike(BLANK_PATTERN) & (c != F.lit(NULL_TEXT)), c)
+    return F.when(~is_blank(c) & (c != F.lit(NULL_TEXT)), c)
 
 
 def _is_quoted(c: Column) -> Column:
@@ -62,7 +73,7 @@ def clean_text(c: Column | str) -> Column:
     """
     c = as_column(c)
     return (
-        F.when(c.rlike(BLANK_PATTERN) | (c == F.lit(NULL_TEXT)), F.lit(None).cast("string"))
+        F.when(is_blank(c) | (c == F.lit(NULL_TEXT)), F.lit(None).cast("string"))
         .when(_is_quoted(c), F.translate(c, '"', ""))
         .otherwise(c)
     )

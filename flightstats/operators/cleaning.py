@@ -11,6 +11,7 @@ from flightstats.functions import (
     blank_to_null,
     clean_text,
     is_header_value,
+    label,
     missing_to_null,
     parse_date,
     parse_decimal,
@@ -46,6 +47,33 @@ def strip_quotes(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.select(*[unquote(c).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
+def coerce_numeric(df: DataFrame, cols: Iterable[str], kind: str = "double") -> DataFrame:
+    """Convert text columns to numbers when they are plain signed decimals (or integers), else null."""
+    cols = set(cols)
+    parse = parse_int if kind == "int" else parse_decimal
+    return df.select(*[parse(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def with_label(df: DataFrame, name: str, cols: Sequence[str], sep: str = "-") -> DataFrame:
+    """Add a route, flight or route-and-carrier label; a missing part is spelled ``null``."""
+    return df.withColumn(name, label(*cols, sep=sep))
+
+
+def split_label(df: DataFrame, col: str, into: Sequence[str], sep: str = "-") -> DataFrame:
+    """Split a composite label at ``sep`` into the named columns (the last takes the rest)."""
+    c = F.col(col)
+    rest = c
+    out = df
+    for i, name in enumerate(into):
+        if i == len(into) - 1:
+            out = out.withColumn(name, rest)
+            break
+        pos = F.instr(rest, sep)
+        out = out.withColumn(name, F.when(pos > 0, rest.substr(F.lit(1), pos - 1)).otherwise(rest))
+        rest = F.when(pos > 0, rest.substr(pos + len(sep), F.length(rest)))
+    return out
+
+
 def extract_fields(raw: DataFrame, line: str = "line", keep: Iterable[str] = ("file_id", "line_no"),
                    layout: Sequence[tuple[str, int]] = FLIGHT_FIELD_POSITIONS) -> DataFrame:
     """Narrow raw lines to the flight fields by position.

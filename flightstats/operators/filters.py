@@ -21,11 +21,14 @@ def require_present(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 
 def within(col: str, tolerance: float, inclusive: bool = True):
-    """Band test ``-t <= c <= t`` (or strict ``-t < c < t``); null is outside."""
-    c = F.col(col)
-    if inclusive:
-        return F.coalesce(c.between(-tolerance, tolerance), F.lit(False))
-    return F.coalesce((c > -tolerance) & (c < tolerance), F.lit(False))
+    """Band test ``-t <= c <= t`` (or strict ``-t < c < t``); null is outside.
+
+    Written on the absolute value so the column, often a parsed text
+    field, is evaluated once per test rather than once per bound.
+    """
+    c = F.abs(F.col(col))
+    band = c <= tolerance if inclusive else c < tolerance
+    return F.coalesce(band, F.lit(False))
 
 
 def on_time_departures(df: DataFrame, tolerance: float = 1) -> DataFrame:

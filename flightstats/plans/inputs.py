@@ -18,7 +18,7 @@ def extract_records(spark: SparkSession, source: str) -> DataFrame:
 
 
 def clean_extract(spark: SparkSession, source: str, keep: Sequence[str] = (),
-                  spread: bool = True) -> DataFrame:
+                  spread: bool = False) -> DataFrame:
     """Clean flights of the extracted records: headers dropped, fields typed.
 
     Quoted and cleaned spellings read alike.  Only the columns a job uses
@@ -49,7 +49,7 @@ def clean_raw_lines(raw: DataFrame, extra: Iterable[tuple[str, int]] = (),
 
 
 def clean_raw(spark: SparkSession, source: str, extra: Iterable[tuple[str, int]] = (),
-              spread: bool = True) -> DataFrame:
+              spread: bool = False) -> DataFrame:
     """Clean flights of the stored raw lines, with file id and line number."""
     return clean_raw_lines(load_table(spark, source, "ontime_raw", spread=spread), extra)
 

@@ -6,6 +6,7 @@ from flightstats.sources.text import (
     read_flight_text,
     read_raw_text,
     read_raw_text_for_periods,
+    union_batches,
     write_flights,
     write_ranked_report,
     write_table,
@@ -19,6 +20,7 @@ __all__ = [
     "read_raw_text",
     "read_raw_text_for_periods",
     "table_path",
+    "union_batches",
     "write_flights",
     "write_ranked_report",
     "write_table",

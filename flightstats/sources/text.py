@@ -69,6 +69,16 @@ def _as_text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit("null"))
 
 
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Separately cleaned batches as one table, duplicates kept (a UNION ALL by column name)."""
+    if not dfs:
+        raise ValueError("no batches")
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def write_table(df: DataFrame, path: str, trailing_comma: bool = False,
                 single_file: bool = False) -> None:
     """Write headerless comma-separated rows, missing values as ``null``.
