@@ -4,9 +4,9 @@ Each round is a join of the edge list with the current node state and a
 grouped aggregation.  The Spark driver only decides whether to go on, from
 one number per round.  Round state is cached, and every few rounds it is
 checkpointed to the session's shared checkpoint folder: lineage stays
-short (each round's plan reads the state twice, so an uncut plan would
-double in size every round), and a lost executor never repeats finished
-rounds.
+short (each round's plan reads the state twice, so an uncut plan doubles
+in size every round), and a lost executor repeats at most the rounds since
+the last checkpoint.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flightstats.session import checkpoint_root
 
-CHECKPOINT_EVERY = 1
+CHECKPOINT_EVERY = 4
 
 
 def _spark(df: DataFrame) -> SparkSession:

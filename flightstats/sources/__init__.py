@@ -7,8 +7,10 @@ from flightstats.sources.text import (
     read_raw_text,
     read_raw_text_for_periods,
     union_batches,
+    write_batch_flights,
     write_flights,
     write_ranked_report,
+    write_reports_by_name,
     write_table,
     write_value_lists,
 )
@@ -21,8 +23,10 @@ __all__ = [
     "read_raw_text_for_periods",
     "table_path",
     "union_batches",
+    "write_batch_flights",
     "write_flights",
     "write_ranked_report",
+    "write_reports_by_name",
     "write_table",
     "write_value_lists",
 ]

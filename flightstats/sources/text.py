@@ -132,3 +132,26 @@ def write_flights(df: DataFrame, path: str, date_col: str = "flight_date") -> No
         .partitionBy("flight_year", "flight_month")
         .parquet(path)
     )
+
+
+def write_batch_flights(df: DataFrame, root: str, batch: int) -> str:
+    """Write one extraction batch's typed flights as its own folder ``<root>/batch=<b>``.
+
+    A rerun of a batch replaces that folder only; other batches stay.
+    Returns the folder written.
+    """
+    folder = f"{root.rstrip('/')}/batch={batch}"
+    df.write.mode("overwrite").parquet(folder)
+    return folder
+
+
+def write_reports_by_name(df: DataFrame, root: str, name_col: str = "report",
+                          columns: Sequence[str] = ("grp", "item", "flights", "rank")) -> None:
+    """Write one ordered tab-separated file per report of a combined report table.
+
+    Each report goes to ``<root>/<name_col>=<name>/``; rows are ordered by
+    group and rank.  Meant for bounded reports such as top-k rankings.
+    """
+    line = F.concat_ws("\t", *[_as_text(F.col(c)) for c in columns])
+    ordered = df.repartition(name_col).sortWithinPartitions(name_col, *[c for c in ("grp", "rank") if c in df.columns])
+    ordered.select(name_col, line.alias("value")).write.mode("overwrite").partitionBy(name_col).text(root)

@@ -103,3 +103,39 @@ def test_raw_text_and_period_scan(spark, scratch):
     assert sorted(r.line for r in chosen.collect()) == ["", "", "a,b,2008-1,", "a,b,2008-2,"]
     sizes = sorted(len(r.tokens) for r in chosen.collect())
     assert sizes == [1, 1, 4, 4]
+
+
+def test_batch_rerun_replaces_only_that_batch(spark, small_source, scratch):
+    from flightstats.sources.text import write_batch_flights
+
+    root = os.path.join(scratch, "batches")
+    one = extraction.clean_flights_for_batch(spark, small_source, 1)
+    two = extraction.clean_flights_for_batch(spark, small_source, 2)
+    write_batch_flights(one, root, 1)
+    write_batch_flights(two, root, 2)
+    write_batch_flights(one, root, 1)
+    back = spark.read.parquet(root)
+    assert back.where("batch = 1").count() == one.count()
+    assert back.where("batch = 2").count() == two.count()
+
+
+def test_batches_together_equal_clean_flights_of_listed_files(spark, small_source):
+    batches = [extraction.clean_flights_for_batch(spark, small_source, b) for b in (1, 2, 3, 4)]
+    from flightstats.sources.text import union_batches
+
+    listed = spark.read.parquet(os.path.join(small_source, "ontime_files.parquet")).select("file_id")
+    want = extraction.clean_flights(spark, small_source).join(listed, "file_id", "left_semi")
+    assert normalise([tuple(r) for r in union_batches(*batches).collect()]) == normalise(
+        [tuple(r) for r in want.collect()])
+
+
+def test_one_report_file_per_ranking(spark, small_source, scratch):
+    from flightstats.sources.text import write_reports_by_name
+
+    report = rankings.all_rankings_report(spark, small_source)
+    root = os.path.join(scratch, "reports")
+    write_reports_by_name(report, root)
+    folders = sorted(os.path.basename(p) for p in glob.glob(os.path.join(root, "report=*")))
+    assert folders == sorted(f"report={n}" for n in rankings.REPORT_NAMES)
+    for folder in folders:
+        assert len(glob.glob(os.path.join(root, folder, "part-*"))) == 1
