@@ -57,6 +57,7 @@ JOBS: dict[str, Job] = {
     "on_time_share_by_departure_hour": metrics.on_time_share_by_departure_hour,
     "delay_summary_by_carrier": metrics.delay_summary_by_carrier,
     "delay_histogram_by_carrier": metrics.delay_histogram_by_carrier,
+    "arrival_delay_quantiles_by_carrier_year": metrics.arrival_delay_quantiles_by_carrier_year,
     "worst_delay_days_by_origin": metrics.worst_delay_days_by_origin,
     "unusual_delay_days_by_origin": metrics.unusual_delay_days_by_origin,
     "rolling_28_day_on_time_by_carrier": metrics.rolling_28_day_on_time_by_carrier,
@@ -80,6 +81,7 @@ JOBS: dict[str, Job] = {
     "punctual_legs": extraction.punctual_legs,
     "punctual_legs_between_airports": extraction.punctual_legs_between_airports,
     "top_airports": rankings.top_airports,
+    "top_airports_distinct_counts": rankings.top_airports_distinct_counts,
     "top_carriers_on_time_arrival": rankings.top_carriers_on_time_arrival,
     "top_carriers_by_origin": rankings.top_carriers_by_origin,
     "top_destinations_by_origin": rankings.top_destinations_by_origin,

@@ -125,6 +125,24 @@ def delay_summary_by_carrier(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def arrival_delay_quantiles_by_carrier_year(spark: SparkSession, source: str) -> DataFrame:
+    """Exact median and 90th percentile arrival delay of each carrier in each year.
+
+    Percentiles interpolate between neighbouring delays (the median of an
+    even count is the mean of the two middle delays).  As for the delay
+    summary, memory follows the number of distinct delay values per group.
+    """
+    flights = clean_extract(spark, source).where(
+        F.col("carrier").isNotNull() & F.col("flight_date").isNotNull() & F.col("arr_delay").isNotNull()
+    )
+    quantiles = F.percentile(F.col("arr_delay"), F.array(F.lit(0.5), F.lit(0.9)))
+    summary = flights.groupBy("carrier", F.year("flight_date").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("flights"), quantiles.alias("q")
+    )
+    return summary.select("carrier", "year", "flights", F.col("q")[0].alias("median"),
+                          F.col("q")[1].alias("p90"))
+
+
 def delay_histogram_by_carrier(spark: SparkSession, source: str, width: int = 15) -> DataFrame:
     """Histogram of arrival delays in ``width``-minute buckets per carrier."""
     flights = clean_extract(spark, source).where(

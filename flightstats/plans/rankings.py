@@ -115,6 +115,16 @@ def top_carriers_distinct_counts(spark: SparkSession, source: str, k: int = 10,
     return ranked.select("carrier", "flights", "rank")
 
 
+def top_airports_distinct_counts(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    """The k highest distinct movement counts, each shown with the greatest airport holding it.
+
+    This is the tie-collapsing variant of :func:`top_airports`: airports
+    sharing a count stand for one entry, as a top-ten list keyed by count
+    keeps them.
+    """
+    return rank_airports(clean_extract(spark, source), k, ties="collapse")
+
+
 def top_carriers_by_origin_distinct_counts(spark: SparkSession, source: str, k: int = 10,
                                            tolerance: float = 1) -> DataFrame:
     """Per origin, the k highest distinct on-time departure counts, each with its smallest carrier."""
