@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightstats.functions import (
@@ -141,10 +141,14 @@ def carrier_code_conflicts(spark: SparkSession, source: str) -> DataFrame:
         F.col("carrier").isNotNull() & F.col("airline_id").isNotNull()
     )
     pairs = flights.groupBy("carrier", "airline_id").agg(F.count(F.lit(1)).alias("flights"))
-    ids_per_carrier = pairs.groupBy("carrier").agg(F.count(F.lit(1)).alias("_ids"))
-    carriers_per_id = pairs.groupBy("airline_id").agg(F.count(F.lit(1)).alias("_carriers"))
-    joined = pairs.join(ids_per_carrier, "carrier").join(carriers_per_id, "airline_id")
-    return joined.where((F.col("_ids") > 1) | (F.col("_carriers") > 1)).select("carrier", "airline_id", "flights")
+    # Windows over the aggregated pairs: each partition holds one carrier's
+    # (or one id's) distinct pairs, never its flights.
+    marked = pairs.select(
+        "carrier", "airline_id", "flights",
+        F.count(F.lit(1)).over(Window.partitionBy("carrier")).alias("_ids"),
+        F.count(F.lit(1)).over(Window.partitionBy("airline_id")).alias("_carriers"),
+    )
+    return marked.where((F.col("_ids") > 1) | (F.col("_carriers") > 1)).select("carrier", "airline_id", "flights")
 
 
 def late_rows_by_file(spark: SparkSession, source: str) -> DataFrame:

@@ -8,7 +8,7 @@ strict ``-t < arr_delay < t`` for the carrier arrival ranking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightstats.functions import is_valid_airport, label
@@ -185,10 +185,10 @@ def carrier_market_share_by_origin(spark: SparkSession, source: str) -> DataFram
     flights = clean_extract(spark, source)
     scheduled = flights.where(is_valid_airport("origin") & F.col("carrier").isNotNull())
     counts = count_by(scheduled, "origin", "carrier", name="departures")
-    totals = counts.groupBy("origin").agg(F.sum("departures").alias("_total"))
-    return counts.join(totals, "origin").select(
-        "origin", "carrier", "departures", (F.col("departures") / F.col("_total")).alias("share")
-    )
+    # The origin total is a window over the aggregated (origin, carrier)
+    # rows: one scan, and each window partition holds an origin's carriers.
+    total = F.sum("departures").over(Window.partitionBy("origin"))
+    return counts.select("origin", "carrier", "departures", (F.col("departures") / total).alias("share"))
 
 
 # --- All six rankings in one pass -----------------------------------------
