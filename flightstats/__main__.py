@@ -19,7 +19,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("name", choices=sorted(JOBS))
     run.add_argument("--source", required=True, help="folder holding <table>.parquet datasets")
-    run.add_argument("--out", required=True, help="output folder (replaced)")
+    run.add_argument("--out", required=True, help="output folder (must not exist yet)")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--master", default=None, help="Spark master; default: the environment's")
     args = parser.parse_args(argv)
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
     result = JOBS[args.name](spark, args.source)
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", "true").csv(args.out)
     else:

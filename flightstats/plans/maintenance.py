@@ -1,20 +1,23 @@
 """Keeping the flights table current: merging re-issued files and cleaning new files.
 
 Two table layouts are used, both plain Parquet folders committed by
-Spark's file output committer:
+Spark's file output committer, and neither ever deletes a file:
 
 * a keyed table kept as numbered snapshots ``version=N``; a merge writes
-  snapshot N+1 from snapshot N and the new records, and readers take the
-  newest snapshot that finished writing (it has a ``_SUCCESS`` marker);
-* an append-only table of runs: each run writes its rows to ``data/run=N``
-  and then records the files it processed in ``processed/run=N``.  Only
-  runs with a processed record are part of the table, so a run is all or
-  nothing, and a rerun after a stop rewrites the unfinished run.
+  the next snapshot from the newest finished one and the new records, and
+  readers take the newest snapshot that finished writing (it has a
+  ``_SUCCESS`` marker);
+* an append-only table of runs: each run writes its rows to a fresh
+  ``data/attempt=<id>`` folder and then records the files it processed,
+  with that folder's name, in ``processed/run=N``.  Only folders named by a
+  finished record are part of the table, so a run is all or nothing, and a
+  rerun after a stop simply makes a new attempt.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,34 +29,13 @@ from flightstats.plans.inputs import clean_raw_lines
 from flightstats.schema import FLIGHT_FIELDS
 from flightstats.session import fresh_work_dir
 from flightstats.sources.tables import load_table
+from flightstats.sources.versions import latest_version_path, next_version_path, numbered_children
 
 FLIGHT_KEY = ("carrier", "flight_num", "flight_date", "origin")
 VERSION_ORDER = ("received_at", "file_id", "line_no")
 OUTPUT_COLUMNS = ("file_id", "line_no", *FLIGHT_FIELDS)
 
 
-# --- File system helpers (Hadoop FileSystem through the JVM, any scheme) ---
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _numbered_children(spark: SparkSession, folder: str, prefix: str, committed: bool = True) -> list[int]:
-    """Numbers N of ``<folder>/<prefix>N`` children (with a ``_SUCCESS`` marker if ``committed``)."""
-    fs, root = _fs_path(spark, folder)
-    if not fs.exists(root):
-        return []
-    numbers = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
-            if not committed or fs.exists(status.getPath().suffix("/_SUCCESS")):
-                numbers.append(int(name[len(prefix):]))
-    return sorted(numbers)
-
-
 # --- Merging re-issued files into a keyed table ----------------------------
 
 def listed_clean_flights(spark: SparkSession, source: str) -> DataFrame:
@@ -84,19 +66,16 @@ def upsert_flights(spark: SparkSession, table: str, incoming: DataFrame) -> int:
 
     Writes the next snapshot and returns its number.
     """
-    versions = _numbered_children(spark, table, "version=")
-    current = spark.read.parquet(f"{table}/version={versions[-1]}") if versions else None
-    number = (versions[-1] + 1) if versions else 1
-    merge_versions(current, incoming).write.mode("overwrite").parquet(f"{table}/version={number}")
-    return number
+    versions = numbered_children(spark, table)
+    current = spark.read.parquet(latest_version_path(spark, table)) if versions else None
+    target = next_version_path(spark, table)
+    merge_versions(current, incoming).write.mode("errorifexists").parquet(target)
+    return int(target.rsplit("=", 1)[1])
 
 
 def read_keyed_table(spark: SparkSession, table: str) -> DataFrame:
     """The newest committed snapshot of a keyed table, in the output columns."""
-    versions = _numbered_children(spark, table, "version=")
-    if not versions:
-        raise FileNotFoundError(f"no committed snapshot under {table}")
-    return spark.read.parquet(f"{table}/version={versions[-1]}").select(*OUTPUT_COLUMNS)
+    return spark.read.parquet(latest_version_path(spark, table)).select(*OUTPUT_COLUMNS)
 
 
 def upsert_flights_from_reissues(spark: SparkSession, source: str) -> DataFrame:
@@ -107,7 +86,8 @@ def upsert_flights_from_reissues(spark: SparkSession, source: str) -> DataFrame:
 # --- Cleaning only new files, restartably ----------------------------------
 
 def _processed_files(spark: SparkSession, table: str) -> DataFrame | None:
-    runs = _numbered_children(spark, f"{table}/processed", "run=")
+    """The finished runs' records: ``file_id`` and the ``data`` folder holding its rows."""
+    runs = numbered_children(spark, f"{table}/processed", "run=")
     if not runs:
         return None
     return spark.read.parquet(*[f"{table}/processed/run={n}" for n in runs])
@@ -133,30 +113,30 @@ def clean_new_files(spark: SparkSession, source: str, table: str,
     if count == 0:
         chosen.unpersist()
         return 0
-    runs = _numbered_children(spark, f"{table}/processed", "run=")
-    number = (runs[-1] + 1) if runs else 1
+    data = f"attempt={uuid.uuid4().hex}"
     raw = restrict_to_files(load_table(spark, source, "ontime_raw"), chosen)
     rows = clean_raw_lines(raw.dropDuplicates(["file_id", "line_no"]))
-    rows.write.mode("overwrite").parquet(f"{table}/data/run={number}")
-    _record_processed(chosen, table, number)
+    rows.write.mode("errorifexists").parquet(f"{table}/data/{data}")
+    _record_processed(chosen.withColumn("data", F.lit(data)), next_version_path(spark, f"{table}/processed", "run="))
     chosen.unpersist()
     return count
 
 
-def _record_processed(files: DataFrame, table: str, number: int) -> None:
-    """Commit a run: record the files it processed (the run's last write)."""
-    files.write.mode("overwrite").parquet(f"{table}/processed/run={number}")
+def _record_processed(files: DataFrame, target: str) -> None:
+    """Commit a run: record the files it processed and where its rows are (the run's last write)."""
+    files.coalesce(1).write.mode("errorifexists").parquet(target)
 
 
 def read_incremental_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows of every finished run of an incrementally cleaned table."""
-    runs = _numbered_children(spark, f"{table}/processed", "run=")
-    if not runs:
+    done = _processed_files(spark, table)
+    if done is None:
         return spark.createDataFrame([], ", ".join(
             ["file_id bigint", "line_no bigint", "airline_id int", "carrier string", "flight_num string",
              "flight_date date", "origin string", "dest string", "dep_time string", "dep_delay double",
              "arr_time string", "arr_delay double", "cancelled double"]))
-    return spark.read.parquet(*[f"{table}/data/run={n}" for n in runs])
+    folders = sorted(r.data for r in done.select("data").distinct().collect())
+    return spark.read.parquet(*[f"{table}/data/{name}" for name in folders])
 
 
 def incremental_clean_new_files(spark: SparkSession, source: str, cutoffs: list | None = None,

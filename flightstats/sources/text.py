@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstats.functions import as_column
+from flightstats.sources.versions import latest_version_path, next_version_path, numbered_children
 
 
 def read_raw_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -80,11 +81,13 @@ def union_batches(*dfs: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, trailing_comma: bool = False,
-                single_file: bool = False) -> None:
+                single_file: bool = False) -> str:
     """Write headerless comma-separated rows, missing values as ``null``.
 
     Values are written verbatim (quotes included), so extracted records keep
-    their original spelling.  A rerun replaces the previous output.
+    their original spelling.  Each run writes a new version below ``path``
+    (see :mod:`flightstats.sources.versions`) and returns its folder; a
+    rerun replaces what readers of the latest version see.
     """
     line = F.concat_ws(",", *[_as_text(F.col(c)) for c in df.columns])
     if trailing_comma:
@@ -92,11 +95,13 @@ def write_table(df: DataFrame, path: str, trailing_comma: bool = False,
     out = df.select(line.alias("value"))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+    target = next_version_path(df.sparkSession, path)
+    out.write.mode("errorifexists").text(target)
+    return target
 
 
 def write_ranked_report(df: DataFrame, path: str, columns: Sequence[str],
-                        order_by: Sequence[Column | str], single_file: bool = True) -> None:
+                        order_by: Sequence[Column | str], single_file: bool = True) -> str:
     """Write one ordered tab-separated report.
 
     The sort is a range-partitioned global sort; with ``single_file`` the
@@ -108,50 +113,73 @@ def write_ranked_report(df: DataFrame, path: str, columns: Sequence[str],
     out = df.orderBy(*[as_column(c) for c in order_by]).select(line.alias("value"))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+    target = next_version_path(df.sparkSession, path)
+    out.write.mode("errorifexists").text(target)
+    return target
 
 
-def write_value_lists(df: DataFrame, path: str, key: str, values: str) -> None:
-    """Write ``key<TAB>v1,v2,…,`` lines, each value followed by a comma."""
+def write_value_lists(df: DataFrame, path: str, key: str, values: str) -> str:
+    """Write ``key<TAB>v1,v2,…,`` lines, each value followed by a comma, as a new version."""
     body = F.concat(F.array_join(F.col(values), ","),
                     F.when(F.size(values) > 0, F.lit(",")).otherwise(F.lit("")))
-    df.select(F.concat_ws("\t", F.col(key), body).alias("value")).write.mode("overwrite").text(path)
+    target = next_version_path(df.sparkSession, path)
+    df.select(F.concat_ws("\t", F.col(key), body).alias("value")).write.mode("errorifexists").text(target)
+    return target
 
 
-def write_flights(df: DataFrame, path: str, date_col: str = "flight_date") -> None:
+def write_flights(df: DataFrame, path: str, date_col: str = "flight_date") -> str:
     """Write a typed flights table as Parquet partitioned by flight year and month.
 
-    A rerun replaces the previous output.  Rows without a date land in the
-    null partition.  There is no shuffle by month: one busy month must not
-    become one task, so each task writes its own files per partition.
+    Each run writes a new version below ``path`` and returns its folder.
+    Rows without a date land in the null partition.  There is no shuffle by
+    month: one busy month must not become one task, so each task writes its
+    own files per partition.
     """
+    target = next_version_path(df.sparkSession, path)
     (
         df.withColumn("flight_year", F.year(date_col))
         .withColumn("flight_month", F.month(date_col))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("flight_year", "flight_month")
-        .parquet(path)
+        .parquet(target)
     )
+    return target
 
 
 def write_batch_flights(df: DataFrame, root: str, batch: int) -> str:
-    """Write one extraction batch's typed flights as its own folder ``<root>/batch=<b>``.
+    """Write one extraction batch's typed flights below its own folder ``<root>/batch=<b>``.
 
-    A rerun of a batch replaces that folder only; other batches stay.
-    Returns the folder written.
+    Each run adds a new version inside the batch's folder, so a rerun of a
+    batch replaces what readers of that batch see and touches no other
+    batch.  Returns the version folder written.
     """
-    folder = f"{root.rstrip('/')}/batch={batch}"
-    df.write.mode("overwrite").parquet(folder)
-    return folder
+    target = next_version_path(df.sparkSession, f"{root.rstrip('/')}/batch={batch}")
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def read_batches(spark, root: str) -> DataFrame:
+    """The latest version of every batch below ``root``, with a ``batch`` column."""
+    batches = numbered_children(spark, root, "batch=", committed=False)
+    parts = [
+        spark.read.parquet(latest_version_path(spark, f"{root.rstrip('/')}/batch={b}")).withColumn("batch", F.lit(b))
+        for b in batches
+    ]
+    if not parts:
+        raise FileNotFoundError(f"no batch under {root}")
+    return union_batches(*parts)
 
 
 def write_reports_by_name(df: DataFrame, root: str, name_col: str = "report",
-                          columns: Sequence[str] = ("grp", "item", "flights", "rank")) -> None:
+                          columns: Sequence[str] = ("grp", "item", "flights", "rank")) -> str:
     """Write one ordered tab-separated file per report of a combined report table.
 
-    Each report goes to ``<root>/<name_col>=<name>/``; rows are ordered by
-    group and rank.  Meant for bounded reports such as top-k rankings.
+    Each report goes to ``<version>/<name_col>=<name>/`` of a new version
+    below ``root``; rows are ordered by group and rank.  Meant for bounded
+    reports such as top-k rankings.
     """
     line = F.concat_ws("\t", *[_as_text(F.col(c)) for c in columns])
     ordered = df.repartition(name_col).sortWithinPartitions(name_col, *[c for c in ("grp", "rank") if c in df.columns])
-    ordered.select(name_col, line.alias("value")).write.mode("overwrite").partitionBy(name_col).text(root)
+    target = next_version_path(df.sparkSession, root)
+    ordered.select(name_col, line.alias("value")).write.mode("errorifexists").partitionBy(name_col).text(target)
+    return target

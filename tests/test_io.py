@@ -18,6 +18,7 @@ from flightstats.sources.text import (
     write_table,
     write_value_lists,
 )
+from flightstats.sources.versions import latest_version_path
 from tests.helpers import normalise
 
 
@@ -32,9 +33,10 @@ def _lines(folder):
 def test_extracted_fields_round_trip_through_text(spark, small_source, scratch):
     fields = extraction.extract_flight_fields(spark, small_source)
     out = os.path.join(scratch, "extract")
-    write_table(fields.drop("file_id", "line_no"), out, trailing_comma=True)
-    write_table(fields.drop("file_id", "line_no"), out, trailing_comma=True)  # a rerun replaces
-    back = read_flight_text(spark, out)
+    first = write_table(fields.drop("file_id", "line_no"), out, trailing_comma=True)
+    latest = write_table(fields.drop("file_id", "line_no"), out, trailing_comma=True)
+    assert latest != first and latest_version_path(spark, out) == latest
+    back = read_flight_text(spark, latest)
     want = extraction.clean_flights(spark, small_source).drop("file_id", "line_no")
     # Missing fields were written as the text null, which reads as missing again,
     # and a field holding a comma cannot survive comma-separated text.
@@ -47,17 +49,17 @@ def test_clean_flights_written_partitioned_by_month(spark, small_source, scratch
     flights = extraction.clean_flights(spark, small_source)
     out = os.path.join(scratch, "flights")
     write_flights(flights, out)
-    write_flights(flights, out)
-    back = spark.read.parquet(out)
+    latest = write_flights(flights, out)
+    back = spark.read.parquet(latest_version_path(spark, out))
     assert back.count() == flights.count()
     assert {"flight_year", "flight_month"} <= set(back.columns)
-    assert glob.glob(os.path.join(out, "flight_year=*", "flight_month=*"))
+    assert glob.glob(os.path.join(latest, "flight_year=*", "flight_month=*"))
 
 
 def test_global_report_is_one_file_smallest_count_first(spark, medium_source, scratch):
     top = rankings.top_airports(spark, medium_source)
-    out = os.path.join(scratch, "report")
-    write_ranked_report(top, out, ["flights", "airport"], [F.asc("flights"), F.desc("airport")])
+    out = write_ranked_report(top, os.path.join(scratch, "report"), ["flights", "airport"],
+                              [F.asc("flights"), F.desc("airport")])
     lines = _lines(out)
     assert len(glob.glob(os.path.join(out, "part-*"))) == 1
     counts = [int(line.split("\t")[0]) for line in lines]
@@ -66,8 +68,8 @@ def test_global_report_is_one_file_smallest_count_first(spark, medium_source, sc
 
 def test_grouped_report_is_ordered_by_group_then_rank(spark, medium_source, scratch):
     ranked = rankings.top_carriers_by_origin(spark, medium_source)
-    out = os.path.join(scratch, "grouped")
-    write_ranked_report(ranked, out, ["origin", "carrier", "flights"], ["origin", "rank"], single_file=False)
+    out = write_ranked_report(ranked, os.path.join(scratch, "grouped"), ["origin", "carrier", "flights"],
+                              ["origin", "rank"], single_file=False)
     rows = [line.split("\t") for line in _lines(out)]
     keys = [(r[0], -int(r[2]), r[1]) for r in rows]
     assert keys == sorted(keys) and len(rows) == ranked.count()
@@ -75,8 +77,7 @@ def test_grouped_report_is_ordered_by_group_then_rank(spark, medium_source, scra
 
 def test_value_lists_round_trip(spark, small_source, scratch):
     lists = countfiles.collect_on_time_carriers_by_origin(spark, small_source)
-    out = os.path.join(scratch, "lists")
-    write_value_lists(lists, out, "origin", "carriers")
+    out = write_value_lists(lists, os.path.join(scratch, "lists"), "origin", "carriers")
     lines = _lines(out)
     assert all(line.endswith(",") for line in lines)
     back = {line.split("\t")[0]: line.split("\t")[1].split(",")[:-1] for line in lines}
@@ -106,7 +107,7 @@ def test_raw_text_and_period_scan(spark, scratch):
 
 
 def test_batch_rerun_replaces_only_that_batch(spark, small_source, scratch):
-    from flightstats.sources.text import write_batch_flights
+    from flightstats.sources.text import read_batches, write_batch_flights
 
     root = os.path.join(scratch, "batches")
     one = extraction.clean_flights_for_batch(spark, small_source, 1)
@@ -114,7 +115,7 @@ def test_batch_rerun_replaces_only_that_batch(spark, small_source, scratch):
     write_batch_flights(one, root, 1)
     write_batch_flights(two, root, 2)
     write_batch_flights(one, root, 1)
-    back = spark.read.parquet(root)
+    back = read_batches(spark, root)
     assert back.where("batch = 1").count() == one.count()
     assert back.where("batch = 2").count() == two.count()
 
@@ -133,8 +134,7 @@ def test_one_report_file_per_ranking(spark, small_source, scratch):
     from flightstats.sources.text import write_reports_by_name
 
     report = rankings.all_rankings_report(spark, small_source)
-    root = os.path.join(scratch, "reports")
-    write_reports_by_name(report, root)
+    root = write_reports_by_name(report, os.path.join(scratch, "reports"))
     folders = sorted(os.path.basename(p) for p in glob.glob(os.path.join(root, "report=*")))
     assert folders == sorted(f"report={n}" for n in rankings.REPORT_NAMES)
     for folder in folders:
