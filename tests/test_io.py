@@ -86,6 +86,7 @@ def test_value_lists_round_trip(spark, small_source, scratch):
 
 def test_count_text_reader_keeps_valid_lines(spark, scratch):
     path = os.path.join(scratch, "counts.txt")
+    # Count lines made up for the test, most of them malformed on purpose.
     with open(path, "w", encoding="utf-8") as handle:
         handle.write("ATL\t12\nBUF 3\nORD\t1.5\n\t4\nDEN\t7\textra\nSFO\t-3\nLAX\t 7\nJFK\t0\n\n")
     got = sorted(tuple(r) for r in read_counts(spark, path).collect())
@@ -95,6 +96,7 @@ def test_count_text_reader_keeps_valid_lines(spark, scratch):
 def test_raw_text_and_period_scan(spark, scratch):
     root = os.path.join(scratch, "archive")
     os.makedirs(root)
+    # Tiny archive files made up for the test.
     for year, month in [(2008, 1), (2008, 2), (2007, 12)]:
         with open(os.path.join(root, f"ontime_{year}_{month}.csv"), "w", encoding="utf-8") as handle:
             handle.write(f"a,b,{year}-{month},\n\n")

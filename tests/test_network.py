@@ -12,7 +12,7 @@ from flightstats.plans import network
 from flightstats.plans.sql import reference_sql
 from tests.helpers import duckdb_rows
 
-# A small directed network with a self loop, a dangling node (EEE), a second
+# A small directed network made up for the test, with a self loop, a dangling node (EEE), a second
 # component and a repeated edge.
 EDGES = [("AAA", "BBB"), ("BBB", "CCC"), ("CCC", "AAA"), ("CCC", "EEE"), ("AAA", "AAA"),
          ("XXX", "YYY"), ("YYY", "ZZZ"), ("AAA", "BBB")]

@@ -18,6 +18,7 @@ CARRIERS = ["AA", "BB", "CC", None, "aa"]
 
 
 def random_flights(spark, seed, n=400):
+    """Flights made up for the test, with invalid codes, nulls and band edges."""
     rng = random.Random(seed)
     rows = []
     for _ in range(n):
