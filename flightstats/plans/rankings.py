@@ -204,18 +204,24 @@ REPORT_NAMES = (
 
 
 def ranking_contributions(flights: DataFrame, tolerance: float = 1) -> DataFrame:
-    """Every flight's contributions to the six rankings, as (report, group, item) rows.
+    """Contributions to the six rankings, as (report, group, item, n) rows.
 
-    Group and item are kept as separate code columns (``g1``, ``g2``,
-    ``i1``, ``i2``) so ties are broken on the codes themselves, not on a
-    joined label.
+    Flights are first counted per (origin, dest, carrier, on-time flags),
+    which partial aggregation does before any shuffle; only those combined
+    rows are then expanded into their up to seven contributions.  Group and
+    item are kept as separate code columns (``g1``, ``g2``, ``i1``, ``i2``)
+    so ties are broken on the codes themselves, not on a joined label.
     """
     from flightstats.operators.filters import within
 
-    dep_ok = within("dep_delay", tolerance)
-    arr_ok = within("arr_delay", tolerance)
-    arr_strict = within("arr_delay", tolerance, inclusive=False)
+    combos = flights.groupBy(
+        "origin", "dest", "carrier",
+        within("dep_delay", tolerance).alias("dep_ok"),
+        within("arr_delay", tolerance).alias("arr_ok"),
+        within("arr_delay", tolerance, inclusive=False).alias("arr_strict"),
+    ).agg(F.count(F.lit(1)).alias("n"))
     o, d, c = F.col("origin"), F.col("dest"), F.col("carrier")
+    dep_ok, arr_ok, arr_strict = F.col("dep_ok"), F.col("arr_ok"), F.col("arr_strict")
     null = F.lit(None).cast("string")
 
     def entry(report: str, cond, g1, g2, i1, i2):
@@ -232,20 +238,24 @@ def ranking_contributions(flights: DataFrame, tolerance: float = 1) -> DataFrame
         entry("top_routes", dep_ok & o.isNotNull() & d.isNotNull(), null, null, o, d),
     )
     return (
-        flights.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
-        .select("e.*")
+        combos.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"), "n")
+        .select("e.*", "n")
     )
 
 
 def all_rankings_report(spark: SparkSession, source: str, k: int = 10, tolerance: float = 1) -> DataFrame:
     """The six rankings with default parameters as one table, from a single scan.
 
-    One scan emits each flight's contributions, one aggregation counts them
-    (combined map-side, so hot airports never gather raw rows), and one
-    windowed rank cuts every (report, group) to k.
+    One scan counts flights per (origin, dest, carrier, on-time flags)
+    with map-side partial aggregation, so hot airports never gather raw
+    rows; the combined rows are expanded into their contributions, summed
+    per (report, group, item), and one windowed rank cuts every
+    (report, group) to k.
     """
     flights = clean_extract(spark, source)
-    counts = count_by(ranking_contributions(flights, tolerance), "report", "g1", "g2", "i1", "i2")
+    counts = ranking_contributions(flights, tolerance).groupBy("report", "g1", "g2", "i1", "i2").agg(
+        F.sum("n").cast("bigint").alias("flights")
+    )
     ranked = top_k_per_group(counts, ["report", "g1", "g2"], ["i1", "i2"], k)
     grp = (
         F.when(F.col("report") == "top_carriers_by_route", label("g1", "g2"))
