@@ -134,3 +134,18 @@ def clean_records(fields: DataFrame, keep: Iterable[str] | None = None,
 def missing_flags(fields: DataFrame) -> DataFrame:
     """Per field, whether it is missing under the cleaning rules (for validation)."""
     return fields.select(*[missing_to_null(c).isNull().alias(f"{c}_missing") for c in fields.columns])
+
+
+def settle(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Compute the named columns once per row before later steps use them.
+
+    Catalyst inlines a projected expression into every filter and
+    projection that refers to it, so a cleaned field used by several
+    conditions (a date feeding year, month and weekday, say) would be
+    parsed several times per row.  A one-element ``explode`` is a boundary
+    that filters and projections are not pushed through: the fields are
+    computed once and then read.  Only the named columns pass, so column
+    pruning still reaches the scan.
+    """
+    cols = list(cols) if cols is not None else df.columns
+    return df.select(F.explode(F.array(F.struct(*cols))).alias("_row")).select("_row.*")

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstats.operators.cleaning import clean_records, project_positions
+from flightstats.operators.cleaning import clean_records, project_positions, settle
 from flightstats.schema import FLIGHT_FIELD_POSITIONS
 from flightstats.sources.tables import load_table
 
@@ -18,14 +18,20 @@ def extract_records(spark: SparkSession, source: str) -> DataFrame:
 
 
 def clean_extract(spark: SparkSession, source: str, keep: Sequence[str] = (),
-                  spread: bool = False) -> DataFrame:
+                  spread: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
     """Clean flights of the extracted records: headers dropped, fields typed.
 
     Quoted and cleaned spellings read alike.  Only the columns a job uses
-    are read from storage.  ``spread`` lets an under-partitioned scan be
-    spread over all cores before the cleaning (see ``load_table``).
+    are read from storage.  With ``columns`` only those fields are returned,
+    each computed once per row (see ``settle``), which pays off when a job
+    derives several values from one field.  ``spread`` lets an
+    under-partitioned scan be spread over all cores before the cleaning
+    (see ``load_table``).
     """
-    return clean_records(load_table(spark, source, "ontime_extract", spread=spread), keep=list(keep))
+    flights = clean_records(load_table(spark, source, "ontime_extract", spread=spread), keep=list(keep))
+    if columns is not None:
+        flights = settle(flights, [*keep, *columns])
+    return flights
 
 
 def raw_fields(raw: DataFrame, extra: Iterable[tuple[str, int]] = (),

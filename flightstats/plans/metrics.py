@@ -32,12 +32,14 @@ def on_time_rate_by_carrier_year(flights: DataFrame, tolerance: float = 1) -> Da
 
 def carrier_on_time_rate_by_year(spark: SparkSession, source: str, tolerance: float = 1) -> DataFrame:
     """Share of each carrier's arrivals within one minute of schedule, per year."""
-    return on_time_rate_by_carrier_year(clean_extract(spark, source), tolerance)
+    return on_time_rate_by_carrier_year(
+        clean_extract(spark, source, columns=["carrier", "flight_date", "arr_delay"]), tolerance)
 
 
 def route_on_time_rate(spark: SparkSession, source: str, tolerance: float = 1) -> DataFrame:
     """Share of departures within one minute of schedule on each directed route."""
-    flights = clean_extract(spark, source).where(is_valid_airport("origin") & is_valid_airport("dest"))
+    flights = clean_extract(spark, source, columns=["origin", "dest", "dep_delay"]).where(
+        is_valid_airport("origin") & is_valid_airport("dest"))
     counts = flights.groupBy("origin", "dest").agg(
         F.count("dep_delay").alias("flights"),
         F.count_if(within("dep_delay", tolerance)).alias("on_time"),
@@ -47,7 +49,7 @@ def route_on_time_rate(spark: SparkSession, source: str, tolerance: float = 1) -
 
 def cancellation_rate_by_carrier_month(spark: SparkSession, source: str) -> DataFrame:
     """Monthly share of each carrier's flights that were cancelled."""
-    flights = clean_extract(spark, source).where(
+    flights = clean_extract(spark, source, columns=["carrier", "flight_date", "cancelled"]).where(
         F.col("carrier").isNotNull() & F.col("flight_date").isNotNull()
     )
     counts = flights.groupBy("carrier", F.trunc("flight_date", "month").alias("month")).agg(
@@ -60,7 +62,7 @@ def cancellation_rate_by_carrier_month(spark: SparkSession, source: str) -> Data
 def monthly_on_time_departures_by_origin(spark: SparkSession, source: str,
                                          tolerance: float = 1) -> DataFrame:
     """Monthly departures and on-time departures of each valid origin airport."""
-    flights = clean_extract(spark, source).where(
+    flights = clean_extract(spark, source, columns=["origin", "flight_date", "dep_delay"]).where(
         is_valid_airport("origin") & F.col("flight_date").isNotNull()
     )
     return flights.groupBy("origin", F.trunc("flight_date", "month").alias("month")).agg(
@@ -75,7 +77,7 @@ def route_carrier_count_by_year(spark: SparkSession, source: str) -> DataFrame:
     Distinct carriers are counted after a (route, year, carrier) aggregation,
     so the data is deduplicated map-side before it is shuffled.
     """
-    flights = clean_extract(spark, source).where(
+    flights = clean_extract(spark, source, columns=["origin", "dest", "flight_date", "carrier"]).where(
         is_valid_airport("origin") & is_valid_airport("dest") & F.col("flight_date").isNotNull()
     )
     per_carrier = flights.groupBy(
@@ -88,14 +90,14 @@ def route_carrier_count_by_year(spark: SparkSession, source: str) -> DataFrame:
 
 def hourly_departure_profile(spark: SparkSession, source: str) -> DataFrame:
     """Departures per clock hour (``24`` counted as 0) at each valid origin."""
-    flights = clean_extract(spark, source).where(is_valid_airport("origin"))
+    flights = clean_extract(spark, source, columns=["origin", "dep_time"]).where(is_valid_airport("origin"))
     hourly = flights.select("origin", clock_hour("dep_time").alias("hour")).where(F.col("hour").isNotNull())
     return hourly.groupBy("origin", "hour").agg(F.count(F.lit(1)).alias("departures"))
 
 
 def on_time_share_by_departure_hour(spark: SparkSession, source: str, tolerance: float = 1) -> DataFrame:
     """Share of on-time arrivals by carrier and hour of actual departure."""
-    flights = clean_extract(spark, source).where(
+    flights = clean_extract(spark, source, columns=["carrier", "dep_time", "arr_delay"]).where(
         F.col("carrier").isNotNull() & F.col("arr_delay").isNotNull()
     )
     hourly = flights.withColumn("hour", clock_hour("dep_time")).where(F.col("hour").isNotNull())
@@ -166,7 +168,7 @@ def daily_departure_delays(flights: DataFrame) -> DataFrame:
 
 def worst_delay_days_by_origin(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     """Per origin, the k days with the highest mean departure delay (earlier day wins ties)."""
-    days = daily_departure_delays(clean_extract(spark, source))
+    days = daily_departure_delays(clean_extract(spark, source, columns=["origin", "flight_date", "dep_delay"]))
     window = Window.partitionBy("origin").orderBy(F.desc("mean_delay"), F.asc("flight_date"))
     ranked = days.withColumn("rank", F.row_number().over(window).cast("int")).where(F.col("rank") <= k)
     return ranked.select("origin", "flight_date", "flights", "mean_delay", "rank")
@@ -178,7 +180,7 @@ def unusual_delay_days_by_origin(spark: SparkSession, source: str, threshold: fl
     The origin's mean and population standard deviation are taken over its
     days, each day weighing one.
     """
-    days = daily_departure_delays(clean_extract(spark, source))
+    days = daily_departure_delays(clean_extract(spark, source, columns=["origin", "flight_date", "dep_delay"]))
     by_origin = Window.partitionBy("origin")
     scored = (
         days.withColumn("mu", F.avg("mean_delay").over(by_origin))
@@ -196,7 +198,7 @@ def rolling_28_day_on_time_by_carrier(spark: SparkSession, source: str, days: in
     Flights are first counted per (carrier, day); the range window then
     runs over at most one row per calendar day of each carrier.
     """
-    flights = clean_extract(spark, source).where(
+    flights = clean_extract(spark, source, columns=["carrier", "flight_date", "arr_delay"]).where(
         F.col("carrier").isNotNull() & F.col("flight_date").isNotNull() & F.col("arr_delay").isNotNull()
     )
     daily = flights.groupBy("carrier", "flight_date").agg(
@@ -217,7 +219,8 @@ def rolling_28_day_on_time_by_carrier(spark: SparkSession, source: str, days: in
 
 def year_over_year_on_time_change(spark: SparkSession, source: str, tolerance: float = 1) -> DataFrame:
     """Change of each carrier's on-time arrivals and rate against exactly the previous year."""
-    rates = on_time_rate_by_carrier_year(clean_extract(spark, source), tolerance).where(F.col("flights") > 0)
+    flights = clean_extract(spark, source, columns=["carrier", "flight_date", "arr_delay"])
+    rates = on_time_rate_by_carrier_year(flights, tolerance).where(F.col("flights") > 0)
     window = Window.partitionBy("carrier").orderBy("year")
     prev_is_last_year = F.lag("year").over(window) == F.col("year") - 1
     with_prev = rates.select(
@@ -234,7 +237,7 @@ def year_over_year_on_time_change(spark: SparkSession, source: str, tolerance: f
 
 def carrier_route_entry_exit(spark: SparkSession, source: str) -> DataFrame:
     """First and last flight date, flights and active years of each carrier on each route."""
-    flights = clean_extract(spark, source).where(
+    flights = clean_extract(spark, source, columns=["carrier", "origin", "dest", "flight_date", "cancelled"]).where(
         F.col("carrier").isNotNull() & F.col("flight_date").isNotNull()
         & is_valid_airport("origin") & is_valid_airport("dest")
         & ~F.coalesce(F.col("cancelled") == 1, F.lit(False))
@@ -254,7 +257,7 @@ def carrier_route_entry_exit(spark: SparkSession, source: str) -> DataFrame:
 
 def route_delay_trend(spark: SparkSession, source: str) -> DataFrame:
     """Least-squares slope of the yearly mean arrival delay of each route, in minutes per year."""
-    flights = clean_extract(spark, source).where(
+    flights = clean_extract(spark, source, columns=["origin", "dest", "flight_date", "arr_delay"]).where(
         is_valid_airport("origin") & is_valid_airport("dest")
         & F.col("flight_date").isNotNull() & F.col("arr_delay").isNotNull()
     )

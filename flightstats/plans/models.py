@@ -77,7 +77,7 @@ def on_time_arrival_classifier(spark: SparkSession, source: str, last_training_y
     flights, on-time flights and probability.
     """
     keys = ["carrier", "origin", "dest", "month", "weekday"]
-    flights = _calendar(clean_extract(spark, source)).where(
+    flights = _calendar(clean_extract(spark, source, columns=["carrier", "origin", "dest", "flight_date", "arr_delay"])).where(
         F.col("carrier").isNotNull() & F.col("flight_date").isNotNull()
         & is_valid_airport("origin") & is_valid_airport("dest") & F.col("arr_delay").isNotNull()
     )
@@ -125,30 +125,29 @@ def on_time_arrival_classifier(spark: SparkSession, source: str, last_training_y
 def arrival_delay_regression(spark: SparkSession, source: str, last_training_year: int = 2006) -> DataFrame:
     """Predicted arrival delay (minutes) per carrier, route, month, weekday and departure hour.
 
-    A weighted least-squares model on one-hot features is fitted on the
-    mean delay of each feature combination of the training years (weights
-    are flight counts, which gives the same fit as individual flights).
-    Output: one row per combination seen after the training years, with
-    its flights, actual mean delay and the prediction.
+    A least-squares model on one-hot features is fitted on the flights of
+    the training years (normal equations: one pass over the data).  With
+    the departure hour among the features almost every flight is its own
+    combination, so training rows are not grouped first.  Output: one row
+    per combination seen after the training years, with its flights, actual
+    mean delay and the prediction.
     """
     keys = ["carrier", "origin", "dest", "month", "weekday", "hour"]
-    flights = _calendar(clean_extract(spark, source)).withColumn("hour", clock_hour("dep_time")).where(
+    numeric = ["month", "weekday", "hour"]
+    flights = _calendar(clean_extract(
+        spark, source, columns=["carrier", "origin", "dest", "flight_date", "dep_time", "arr_delay"]
+    )).withColumn("hour", clock_hour("dep_time") + 1).where(
         F.col("carrier").isNotNull() & F.col("flight_date").isNotNull() & F.col("hour").isNotNull()
         & is_valid_airport("origin") & is_valid_airport("dest") & F.col("arr_delay").isNotNull()
-    ).withColumn("hour", F.col("hour") + 1)
-    numeric = ["month", "weekday", "hour"]
-    # One scan: flights and mean delay per period (training or later) and feature combination.
-    groups = materialize(_with_codes(flights.groupBy(
-        (F.col("year") <= last_training_year).alias("training"), *keys
-    ).agg(F.count(F.lit(1)).alias("n"), F.avg("arr_delay").alias("target")), numeric))
-    train = groups.where("training").withColumn("w", F.col("n").cast("double"))
+    )
+    # One scan: the few columns the model needs, kept for the fit and the scoring.
+    rows = materialize(_with_codes(flights.select(*keys, "year", "arr_delay"), numeric))
     pipeline = Pipeline(stages=[*_features(numeric),
-                                LinearRegression(featuresCol="features", labelCol="target", weightCol="w",
-                                                 regParam=0.01, elasticNetParam=0.0)])
-    model = pipeline.fit(train)
-    test = groups.where(~F.col("training")).select(
-        *keys, *[f"{c}_code" for c in numeric],
-        F.col("n").alias("test_flights"), F.col("target").alias("mean_arr_delay"),
+                                LinearRegression(featuresCol="features", labelCol="arr_delay",
+                                                 regParam=0.01, elasticNetParam=0.0, solver="normal")])
+    model = pipeline.fit(rows.where(F.col("year") <= last_training_year))
+    test = rows.where(F.col("year") > last_training_year).groupBy(*keys, *[f"{c}_code" for c in numeric]).agg(
+        F.count(F.lit(1)).alias("test_flights"), F.avg("arr_delay").alias("mean_arr_delay")
     )
     scored = model.transform(test)
     return scored.select(

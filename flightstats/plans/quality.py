@@ -187,7 +187,9 @@ def flight_number_daily_legs(spark: SparkSession, source: str) -> DataFrame:
     from (leg, count) pairs sorted by departure time (missing last), origin
     and destination.
     """
-    flights = clean_extract(spark, source).where(
+    flights = clean_extract(
+        spark, source, columns=["carrier", "flight_num", "flight_date", "origin", "dest", "dep_time", "cancelled"]
+    ).where(
         F.col("carrier").isNotNull() & F.col("flight_num").isNotNull() & F.col("flight_date").isNotNull()
         & is_valid_airport("origin") & is_valid_airport("dest") & _not_cancelled()
     )

@@ -138,7 +138,8 @@ def top_carriers_by_origin_distinct_counts(spark: SparkSession, source: str, k:
 def top_carriers_by_origin_per_year(spark: SparkSession, source: str, k: int = 10,
                                     tolerance: float = 1) -> DataFrame:
     """Per (year, origin), the k carriers with the most on-time departures."""
-    flights = clean_extract(spark, source).withColumn("year", F.year("flight_date"))
+    flights = clean_extract(spark, source, columns=["flight_date", "origin", "carrier", "dep_delay"]).withColumn(
+        "year", F.year("flight_date"))
     on_time = require_present(on_time_departures(flights, tolerance), ["year", "origin", "carrier"])
     counts = count_by(on_time, "year", "origin", "carrier")
     ranked = top_k_per_group(counts, ["year", "origin"], "carrier", k)
@@ -168,14 +169,14 @@ def airport_traffic(flights: DataFrame) -> DataFrame:
 
 def airport_traffic_by_year(spark: SparkSession, source: str) -> DataFrame:
     """Departures, arrivals and total movements of each airport in each year."""
-    return airport_traffic(clean_extract(spark, source)).select(
+    return airport_traffic(clean_extract(spark, source, columns=["flight_date", "origin", "dest"])).select(
         F.col("year").cast("int"), "airport", "departures", "arrivals", "movements"
     )
 
 
 def busiest_airports_per_year(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     """Per year, the k airports with the most departures plus arrivals."""
-    traffic = airport_traffic(clean_extract(spark, source))
+    traffic = airport_traffic(clean_extract(spark, source, columns=["flight_date", "origin", "dest"]))
     ranked = top_k_per_group(traffic, "year", "airport", k, count_col="movements")
     return ranked.select(F.col("year").cast("int"), "airport", "movements", "rank")
 
