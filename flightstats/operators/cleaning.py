@@ -12,7 +12,6 @@ from flightstats.functions import (
     clean_text,
     is_header_value,
     label,
-    missing_to_null,
     parse_date,
     parse_decimal,
     parse_int,
@@ -131,11 +130,6 @@ def clean_records(fields: DataFrame, keep: Iterable[str] | None = None,
     )
 
 
-def missing_flags(fields: DataFrame) -> DataFrame:
-    """Per field, whether it is missing under the cleaning rules (for validation)."""
-    return fields.select(*[missing_to_null(c).isNull().alias(f"{c}_missing") for c in fields.columns])
-
-
 def settle(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Compute the named columns once per row before later steps use them.
 

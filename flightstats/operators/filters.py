@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightstats.functions import as_column, clean_text, is_header_value, is_valid_airport
+from flightstats.functions import as_column, is_header_value, is_valid_airport
 
 
 def drop_header_rows(df: DataFrame, col: str = "airline_id") -> DataFrame:

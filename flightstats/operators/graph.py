@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightstats.operators.persist import materialize
 from flightstats.session import checkpoint_root
 
 CHECKPOINT_EVERY = 4
@@ -23,23 +24,6 @@ def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
-def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
-    """Compute ``df`` once and keep it.
-
-    The result is cached; with ``reliable`` it is also checkpointed to the
-    shared checkpoint folder (written from the cache, so it is computed
-    only once) and its lineage is cut.
-    """
-    df = df.persist()
-    if reliable:
-        checkpoint_root(_spark(df))
-        kept = df.checkpoint(eager=True)
-        df.unpersist()
-        return kept
-    df.count()
-    return df
-
-
 class _RoundState:
     """Holds the current state of an iteration and releases the previous one.
 

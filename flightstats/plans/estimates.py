@@ -18,11 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightstats.functions import is_valid_airport
 from flightstats.operators.aggregates import airport_movements, count_by
 from flightstats.operators.cleaning import clean_records
 from flightstats.operators.filters import within
-from flightstats.operators.graph import materialize
-from flightstats.functions import is_valid_airport
+from flightstats.operators.persist import materialize
 from flightstats.plans.inputs import clean_extract, clean_raw
 from flightstats.schema import TAIL_NUMBER_POSITION
 from flightstats.sources.tables import load_table

@@ -58,17 +58,3 @@ def clean_raw(spark: SparkSession, source: str, extra: Iterable[tuple[str, int]]
               spread: bool = False) -> DataFrame:
     """Clean flights of the stored raw lines, with file id and line number."""
     return clean_raw_lines(load_table(spark, source, "ontime_raw", spread=spread), extra)
-
-
-def listed_raw(spark: SparkSession, source: str) -> DataFrame:
-    """Raw lines of files listed in the manifest, with the file's manifest columns.
-
-    The manifest has one row per delivered file, a few hundred per year of
-    data, so it is broadcast when its measured size allows and shuffled
-    otherwise (see :func:`flightstats.operators.joins.join_small`).
-    """
-    from flightstats.operators.joins import join_small
-
-    raw = load_table(spark, source, "ontime_raw")
-    files = load_table(spark, source, "ontime_files")
-    return join_small(raw, files, "file_id", "inner")

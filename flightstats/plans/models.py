@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flightstats.functions import clock_hour, is_valid_airport
 from flightstats.operators.filters import within
-from flightstats.operators.graph import materialize
+from flightstats.operators.persist import materialize
 from flightstats.plans.inputs import clean_extract
 
 TEXT_FEATURES = ("carrier", "origin", "dest")
