@@ -27,9 +27,9 @@ def _spark(df: DataFrame) -> SparkSession:
 class _RoundState:
     """Holds the current state of an iteration and releases the previous one.
 
-    ``advance`` caches the next state and, in the same Spark job, counts
-    its rows flagged by ``watch``; that count is the only number the loop
-    needs.  Every ``CHECKPOINT_EVERY`` rounds the state is also
+    ``advance`` caches the next state and, in the same Spark job, computes
+    the aggregates the loop needs to decide (a count of changed rows, a sum
+    of score changes).  Every ``CHECKPOINT_EVERY`` rounds the state is also
     checkpointed.
     """
 
@@ -37,11 +37,11 @@ class _RoundState:
         self.df = materialize(df, reliable=True)
         self.round = 0
 
-    def advance(self, df: DataFrame, watch: str) -> int:
+    def advance(self, df: DataFrame, *stats):
         self.round += 1
         old = self.df
         df = df.persist()
-        flagged = df.where(F.col(watch)).count()
+        row = df.agg(*stats).first()
         if self.round % CHECKPOINT_EVERY == 0:
             checkpoint_root(_spark(df))
             kept = df.checkpoint(eager=True)
@@ -49,7 +49,7 @@ class _RoundState:
             df = kept
         self.df = df
         old.unpersist()
-        return flagged
+        return row
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -73,12 +73,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         offers = undirected.join(labels.select(F.col("node").alias("b"), "label"), "b").groupBy(
             F.col("a").alias("node")
         ).agg(F.min("label").alias("offer"))
-        changed = state.advance(labels.join(offers, "node", "left").select(
+        stats = state.advance(labels.join(offers, "node", "left").select(
             "node",
             F.least("label", F.coalesce("offer", "label")).alias("label"),
             F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
-        ), watch="changed")
-        if changed == 0:
+        ), F.count_if("changed").alias("changed"))
+        if stats.changed == 0:
             break
     return state.df.select("node", F.col("label").alias("component"))
 
@@ -104,7 +104,7 @@ def reachable_hops(edges: DataFrame, start: str, nodes: DataFrame, src: str = "s
         new = reached.join(visited.select("node"), "node", "left_anti")
         frontier_hop += 1
         grown = visited.unionByName(new.withColumn("hops", F.lit(frontier_hop)))
-        if state.advance(grown.withColumn("_new", F.col("hops") == frontier_hop), watch="_new") == 0:
+        if state.advance(grown, F.count_if(F.col("hops") == frontier_hop).alias("new")).new == 0:
             break
     return state.df.select("node", F.col("hops").cast("int"))
 
@@ -130,22 +130,23 @@ def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     n = state.df.count()
     if n == 0:
         return state.df.select("node", "score")
-    state = _RoundState(state.df.withColumn("score", F.lit(1.0 / n)).withColumn("delta", F.lit(None).cast("double")))
+    state = _RoundState(state.df.withColumn("score", F.lit(1.0 / n)))
+    dangling_of = F.sum(F.when(~F.col("sends"), F.col("score")).otherwise(0.0)).alias("dangling")
+    dangling = state.df.agg(dangling_of).first().dangling or 0.0
     for _ in range(max_rounds):
         scores = state.df
-        stats = scores.agg(
-            F.sum(F.when(~F.col("sends"), F.col("score")).otherwise(0.0)).alias("dangling"),
-            F.sum("delta").alias("change"),
-        ).first()
-        if stats.change is not None and stats.change < tol:
-            break
-        spread = (1.0 - damping) / n + damping * (stats.dangling or 0.0) / n
+        spread = (1.0 - damping) / n + damping * dangling / n
         flow = links.join(scores.select(F.col("node").alias("src"), "score"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("score") * F.col("p")).alias("flow"))
         new_score = F.lit(spread) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))
-        state.advance(scores.join(flow, "node", "left").select(
-            "node", "sends", new_score.alias("score"),
-            F.abs(new_score - F.col("score")).alias("delta"), F.lit(False).alias("_none"),
-        ), watch="_none")
+        stats = state.advance(
+            scores.join(flow, "node", "left").select(
+                "node", "sends", new_score.alias("score"), F.abs(new_score - F.col("score")).alias("delta")
+            ),
+            F.sum("delta").alias("change"), dangling_of,
+        )
+        dangling = stats.dangling or 0.0
+        if stats.change < tol:
+            break
     return state.df.select("node", "score")

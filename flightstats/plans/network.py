@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flightstats.functions import is_valid_airport
 from flightstats.operators.graph import connected_components, pagerank, reachable_hops
+from flightstats.operators.persist import materialize
 from flightstats.plans.inputs import clean_extract
 
 
@@ -32,7 +33,9 @@ def airport_hops_from_origin(spark: SparkSession, source: str, start: str | None
 
     Without ``start`` the busiest airport (most departures plus arrivals) is used.
     """
-    flights = clean_extract(spark, source)
+    # The three columns used are read and cleaned once, then reused for the
+    # start airport, the edge list and the known airports.
+    flights = materialize(clean_extract(spark, source, columns=["origin", "dest", "cancelled"]))
     if start is None:
         from flightstats.plans.rankings import rank_airports
 
@@ -50,6 +53,7 @@ def airport_hops_from_origin(spark: SparkSession, source: str, start: str | None
         .where(F.col("node") == start)
     )
     hops = reachable_hops(legs, start, known)
+    flights.unpersist()
     return hops.select(F.col("node").alias("airport"), "hops")
 
 
