@@ -110,29 +110,34 @@ def _stored_edges(source, where="TRUE"):
     return [(o, d) for o, d, _ in duckdb_rows(source, sql)[1]]
 
 
-def test_route_components_on_stored_tables(spark, small_source):
-    edges = _stored_edges(small_source)
+@pytest.fixture(params=["small", "odd"])
+def stored(request, small_source, odd_source):
+    return small_source if request.param == "small" else odd_source
+
+
+def test_route_components_on_stored_tables(spark, stored):
+    edges = _stored_edges(stored)
     want = brute_components(edges)
-    got = {r.airport: (r.component, r.size) for r in network.route_network_components(spark, small_source).collect()}
+    got = {r.airport: (r.component, r.size) for r in network.route_network_components(spark, stored).collect()}
     assert got == want
 
 
-def test_airport_hops_on_stored_tables(spark, small_source):
-    edges = _stored_edges(small_source, "coalesce(cancelled <> 1, true)")
-    all_edges = _stored_edges(small_source)
+def test_airport_hops_on_stored_tables(spark, stored):
+    edges = _stored_edges(stored, "coalesce(cancelled <> 1, true)")
+    all_edges = _stored_edges(stored)
     start = max(sorted({v for e in all_edges for v in e}),
                 key=lambda v: sum(1 for e in all_edges for x in e if x == v))
-    got = {r.airport: r.hops for r in network.airport_hops_from_origin(spark, small_source, start).collect()}
+    got = {r.airport: r.hops for r in network.airport_hops_from_origin(spark, stored, start).collect()}
     assert got == brute_hops(edges, start)
 
 
-def test_airport_pagerank_on_stored_tables(spark, small_source):
-    edges = _stored_edges(small_source)
+def test_airport_pagerank_on_stored_tables(spark, stored):
+    edges = _stored_edges(stored)
     counts = defaultdict(float)
     for e in edges:
         counts[e] += 1
     want = brute_pagerank([(a, b, w) for (a, b), w in counts.items()])
-    got = {r.airport: r.score for r in network.airport_pagerank(spark, small_source).collect()}
+    got = {r.airport: r.score for r in network.airport_pagerank(spark, stored).collect()}
     assert set(got) == set(want)
     for node, score in want.items():
         assert got[node] == pytest.approx(score, abs=1e-10)
