@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightstats.functions import is_valid_airport, label
 from flightstats.operators.aggregates import airport_movements, count_by
-from flightstats.operators.filters import on_time_arrivals, on_time_departures, require_present
+from flightstats.operators.filters import on_time_arrivals, on_time_departures, require_present, within
 from flightstats.operators.ranking import top_k, top_k_per_group
 from flightstats.plans.inputs import clean_extract
 
@@ -213,8 +213,6 @@ def ranking_contributions(flights: DataFrame, tolerance: float = 1) -> DataFrame
     item are kept as separate code columns (``g1``, ``g2``, ``i1``, ``i2``)
     so ties are broken on the codes themselves, not on a joined label.
     """
-    from flightstats.operators.filters import within
-
     combos = flights.groupBy(
         "origin", "dest", "carrier",
         within("dep_delay", tolerance).alias("dep_ok"),
