@@ -94,3 +94,14 @@ def test_top_airports_from_stream_state(spark, small_source, scratch):
     run(jobs._start(stream, out, cp))
     got = jobs.ranked_airports_from_changes(spark.read.schema(stream.schema).parquet(out))
     assert_same_rows(got, small_source, reference_sql("top_airports"))
+
+
+def test_clean_stream_on_odd_rows_matches_batch(spark, odd_source, scratch):
+    schema, files = split_table(spark, odd_source, "ontime_raw", scratch, parts=3)
+    landing, out, cp = (os.path.join(scratch, p) for p in ("landing", "out", "cp"))
+    feed(files, landing)
+    stream = jobs.clean_flights_stream(stream_folder(spark, landing, schema, max_files_per_trigger=2))
+    run(jobs._start(stream, out, cp))
+    got = spark.read.schema(stream.schema).parquet(out)
+    want = extraction.clean_flights(spark, odd_source)
+    assert normalise([tuple(r) for r in got.collect()]) == normalise([tuple(r) for r in want.collect()])
