@@ -26,7 +26,7 @@ from flightstats.operators.joins import join_small
 from flightstats.operators.merge import latest_per_key
 from flightstats.plans.extraction import restrict_to_files
 from flightstats.plans.inputs import clean_raw_lines
-from flightstats.schema import FLIGHT_FIELDS
+from flightstats.schema import FLIGHT_FIELDS, FLIGHTS_DDL
 from flightstats.session import fresh_work_dir
 from flightstats.sources.tables import load_table
 from flightstats.sources.versions import latest_version_path, next_version_path, numbered_children
@@ -131,10 +131,7 @@ def read_incremental_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows of every finished run of an incrementally cleaned table."""
     done = _processed_files(spark, table)
     if done is None:
-        return spark.createDataFrame([], ", ".join(
-            ["file_id bigint", "line_no bigint", "airline_id int", "carrier string", "flight_num string",
-             "flight_date date", "origin string", "dest string", "dep_time string", "dep_delay double",
-             "arr_time string", "arr_delay double", "cancelled double"]))
+        return spark.createDataFrame([], f"file_id bigint, line_no bigint, {FLIGHTS_DDL}")
     folders = sorted(r.data for r in done.select("data").distinct().collect())
     return spark.read.parquet(*[f"{table}/data/{name}" for name in folders])
 
