@@ -79,6 +79,7 @@ JOBS: dict[str, Job] = {
     "raw_lines_for_periods": extraction.raw_lines_for_periods,
     "read_extracted_records": extraction.read_extracted_records,
     "punctual_legs": extraction.punctual_legs,
+    "punctual_legs_by_route_and_day": extraction.punctual_legs_by_route_and_day,
     "punctual_legs_between_airports": extraction.punctual_legs_between_airports,
     "top_airports": rankings.top_airports,
     "top_airports_distinct_counts": rankings.top_airports_distinct_counts,

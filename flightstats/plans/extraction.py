@@ -117,6 +117,17 @@ def punctual_legs(spark: SparkSession, source: str, year: int = 2008, tolerance:
     return legs(clean_raw(spark, source), year, tolerance)
 
 
+def punctual_legs_by_route_and_day(spark: SparkSession, source: str, year: int = 2008,
+                                   tolerance: float = 30) -> DataFrame:
+    """Punctual legs of one year counted per route label and day.
+
+    A daily view of schedule reliability per directed route; the legs are
+    those of :func:`punctual_legs`, counted with map-side partial counts.
+    """
+    daily = legs(clean_raw(spark, source), year, tolerance).groupBy("route", "flight_date")
+    return daily.agg(F.count(F.lit(1)).alias("legs"))
+
+
 def busiest_airports(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     """The k busiest airports of the extracted records, as an ``airport`` column."""
     return top_airports(spark, source, k).select("airport")
