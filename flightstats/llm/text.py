@@ -41,3 +41,19 @@ def tokenizer_file(path: str | None, name: str = "byte_bpe_50k.json") -> str:
 def held_out(doc_id: str | Column, parts: int, part: int) -> Column:
     """Whether crc32 of the id's text leaves ``part`` when divided by ``parts``."""
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % parts == part
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, per_class: int,
+                    chars: int = 20_000) -> list[tuple[str, int]]:
+    """Texts and 0/1 labels to fit a classifier on, collected to the driver.
+
+    At most ``per_class`` rows of each label for which ``learn`` holds,
+    chosen by a hash of their id, and ``chars`` characters of each text, so
+    the sample stays below ``2 * per_class * chars`` characters at any scale.
+    """
+    known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & learn)
+    known = known.groupBy("doc_id").agg(F.max(label).alias("label"))
+    chosen = [known.where(F.col("label") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for v in (0, 1)]
+    sample = F.broadcast(chosen[0].union(chosen[1]))  # at most 2 * per_class ids
+    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", F.substring("text", 1, chars), "label")
+    return [(text or "", value) for _, text, value in sorted(rows.collect(), key=lambda r: (hash(r[0]), r[0]))]
