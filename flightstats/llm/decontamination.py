@@ -4,8 +4,8 @@ Documents and items become hashes of five-word shingles.  For every item
 size, windows of that many shingles get SimHash fingerprints; a multi-index
 finds all items whose fingerprint lies within a radius, and the exact weighted
 similarity of the shingles (each counted as often as it occurs) decides.
-Only windows that hold a shingle of some item are looked at, since all others
-have similarity zero.
+Windows with fewer shingles of any items than the wanted similarity takes are
+left out beforehand, since none of them can reach it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightstats.llm.hamming import MultiIndex
+from flightstats.llm.hamming import RadiusIndex
 from flightstats.llm.simhash import bits_of, majority, shingle_hashes
 from flightstats.llm.text import load_documents, small_batches
 from flightstats.sources.tables import load_table
@@ -28,7 +28,7 @@ SIMILAR = 0.8
 # Two windows with similarity 0.8 differ in about 10 of 64 bits, with a spread of 3.
 RADIUS = 22
 INDEX_BLOCKS = 5
-ITEM_BLOCK = 5_000
+ITEM_BLOCK = 1_000
 
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -40,18 +40,18 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 class ItemIndex:
     """Shingles and fingerprints of benchmark items, by their number of shingles."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], radius: int = RADIUS):
         hashed = [(i, shingle_hashes(t, WORDS)) for i, t in items if t and len(t.encode().split()) >= WORDS]
         self.known = np.unique(np.concatenate([h for _, h in hashed] or [np.empty(0, np.uint64)]))
         self.filter = np.zeros(1 << 20, bool)  # by the lowest 20 bits
         self.filter[self.known & np.uint64((1 << 20) - 1)] = True
-        self.sizes: dict[int, tuple[list, MultiIndex]] = {}
+        self.sizes: dict[int, tuple[list, RadiusIndex]] = {}
         for size in sorted({len(h) for _, h in hashed}):
             own = [(i, h) for i, h in hashed if len(h) == size]
             prints = np.array([majority(bits_of(h).sum(axis=0, dtype=np.int64), size) for _, h in own], np.uint64)
-            self.sizes[size] = own, MultiIndex(prints, INDEX_BLOCKS)
+            self.sizes[size] = own, RadiusIndex(prints, INDEX_BLOCKS, radius)
 
-    def matches(self, text: str | None, similar: float, radius: int) -> dict[int, tuple[float, int]]:
+    def matches(self, text: str | None, similar: float = SIMILAR) -> dict[int, tuple[float, int]]:
         """Item ids found in a text, each with its best similarity and the word its window starts at."""
         hashes = shingle_hashes(text, WORDS)
         hit = np.flatnonzero(self.filter[hashes & np.uint64((1 << 20) - 1)])
@@ -71,9 +71,13 @@ class ItemIndex:
             for size, (items, index) in self.sizes.items():
                 # A text shorter than the item is one window by itself.
                 width = min(size, len(part))
-                starts = np.flatnonzero(counts[width:] - counts[:-width])
+                # Of two windows of equal size this share of shingles is common at the wanted similarity.
+                needed = 2 * similar / (1 + similar) * width - 1e-9 if width == size else 1
+                starts = np.flatnonzero(counts[width:] - counts[:-width] >= needed)
+                if not len(starts):
+                    continue
                 prints = majority(votes[starts + width] - votes[starts], width)
-                for window, n in zip(*index.within(prints, radius)):
+                for window, n in zip(*index.within(prints)):
                     start = int(starts[window])
                     item, wanted = items[n]
                     share = weighted_similarity(part[start:start + width], wanted)
@@ -99,10 +103,10 @@ def find_items(docs: DataFrame, items: DataFrame, similar: float = SIMILAR, radi
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not index:
-                index.append(ItemIndex(own))
+                index.append(ItemIndex(own, radius))
             for batch in batches:
                 rows = [(key, item, *best) for key, text in zip(batch["doc_id"].to_pylist(), batch["text"])
-                        for item, best in index[0].matches(text.as_py(), similar, radius).items()]
+                        for item, best in index[0].matches(text.as_py(), similar).items()]
                 types = (pa.int64(), pa.int64(), pa.float64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], t) for n, t in enumerate(types)],
                                                  ["doc_id", "item_id", "similarity", "first_word"])

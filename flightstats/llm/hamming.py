@@ -17,6 +17,11 @@ def flips(width: int, radius: int) -> np.ndarray:
     return np.array(masks, np.int64)
 
 
+def block_values(codes: np.ndarray, at: np.uint64, width: int) -> np.ndarray:
+    """The ``width`` bits from bit ``at`` on of each code."""
+    return ((codes >> at) & np.uint64((1 << width) - 1)).astype(np.int64)
+
+
 class MultiIndex:
     """64-bit codes, indexed by the value of each of several blocks of bits."""
 
@@ -26,16 +31,12 @@ class MultiIndex:
         self.blocks = [(np.uint64(a), b - a) for a, b in zip(edges, edges[1:])]
         self.tables = []
         for at, width in self.blocks:
-            values = self._value(self.codes, at, width)
+            values = block_values(self.codes, at, width)
             starts = np.zeros((1 << width) + 1, np.int64)
             starts[1:] = np.cumsum(np.bincount(values, minlength=1 << width))
             self.tables.append((starts, np.argsort(values, kind="stable")))
         self.masks: dict[tuple[int, int], np.ndarray] = {}
 
-    @staticmethod
-    def _value(codes: np.ndarray, at: np.uint64, width: int) -> np.ndarray:
-        return ((codes >> at) & np.uint64((1 << width) - 1)).astype(np.int64)
-
     def at_radius(self, queries: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (query, code) of positions that differ by exactly ``radius`` bits in some block."""
         found = []
@@ -44,7 +45,7 @@ class MultiIndex:
                 continue
             if (width, radius) not in self.masks:
                 self.masks[width, radius] = flips(width, radius)
-            values = self._value(queries, at, width)[:, None] ^ self.masks[width, radius]
+            values = block_values(queries, at, width)[:, None] ^ self.masks[width, radius]
             low, count = starts[values].ravel(), (starts[values + 1] - starts[values]).ravel()
             hit = np.flatnonzero(count)
             low, count = low[hit], count[hit]
@@ -56,14 +57,6 @@ class MultiIndex:
         pairs = np.unique(np.concatenate([q for q, _ in found]) * len(self.codes) + np.concatenate([c for _, c in found]))
         return pairs // len(self.codes), pairs % len(self.codes)
 
-    def within(self, queries: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (query, code) that differ in at most ``bits`` bits."""
-        parts = [self.at_radius(queries, r) for r in range(bits // len(self.blocks) + 1)]
-        pairs = np.unique(np.concatenate([q * len(self.codes) + c for q, c in parts]))
-        query, code = pairs // len(self.codes), pairs % len(self.codes)
-        near = np.bitwise_count(queries[query] ^ self.codes[code]) <= bits
-        return query[near], code[near]
-
     def nearest(self, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per query the codes that can be among the k nearest, and their distances.
 
@@ -93,3 +86,32 @@ class MultiIndex:
                 best[q] = codes, far
             open_, radius = np.array(left, np.int64), radius + 1
         return best
+
+
+class RadiusIndex:
+    """64-bit codes, stored under every block value near theirs, so that a query looks up its own values only."""
+
+    def __init__(self, codes: np.ndarray, blocks: int, bits: int):
+        self.codes, self.bits = codes.astype(np.uint64), bits
+        edges = [64 * b // blocks for b in range(blocks + 1)]
+        self.tables = []
+        for at, end in zip(edges, edges[1:]):
+            width = end - at
+            masks = np.concatenate([flips(width, r) for r in range(min(width, bits // blocks) + 1)])
+            values = (block_values(self.codes, np.uint64(at), width)[:, None] ^ masks).ravel()
+            order = np.argsort(values, kind="stable")
+            starts = np.searchsorted(values[order], np.arange((1 << width) + 1)).astype(np.int32)
+            self.tables.append((np.uint64(at), width, starts, (order // len(masks)).astype(np.int32)))
+
+    def within(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs (query, code) of positions that differ in at most ``bits`` bits."""
+        pairs = []
+        for at, width, starts, owners in self.tables:
+            values = block_values(queries, at, width)
+            low, count = starts[values], starts[values + 1] - starts[values]
+            ends = np.cumsum(count)
+            steps = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - count, count)
+            pairs.append(np.repeat(np.arange(len(queries)), count) * len(self.codes) + owners[np.repeat(low, count) + steps])
+        query, code = np.divmod(np.unique(np.concatenate(pairs)), max(1, len(self.codes)))
+        near = np.bitwise_count(queries[query] ^ self.codes[code]) <= self.bits
+        return query[near], code[near]

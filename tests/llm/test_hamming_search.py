@@ -7,14 +7,14 @@ import random
 import numpy as np
 
 from flightstats.llm import code_search, decontamination
-from flightstats.llm.hamming import MultiIndex
+from flightstats.llm.hamming import RadiusIndex
 
 
 def test_index_finds_all_within_a_radius():
     rng = np.random.default_rng(6)
     codes = rng.integers(0, 1 << 63, 300, np.uint64)
     queries = codes[:40] ^ np.array([sum(1 << int(b) for b in rng.choice(60, n % 23, False)) for n in range(40)], np.uint64)
-    got = set(zip(*(p.tolist() for p in MultiIndex(codes, 5).within(queries, 22))))
+    got = set(zip(*(p.tolist() for p in RadiusIndex(codes, 5, 22).within(queries))))
     assert got == {(q, c) for q in range(40) for c in range(300) if int(queries[q] ^ codes[c]).bit_count() <= 22}
 
 
