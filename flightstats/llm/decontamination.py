@@ -55,8 +55,10 @@ class ItemIndex:
         """Item ids found in a text, each with its best similarity and the word its window starts at."""
         hashes = shingle_hashes(text, WORDS)
         hit = np.flatnonzero(self.filter[hashes & np.uint64((1 << 20) - 1)])
-        hit = hit[np.isin(hashes[hit], self.known)]
         found: dict[int, tuple[float, int]] = {}
+        if len(hit):
+            place = np.minimum(np.searchsorted(self.known, hashes[hit]), len(self.known) - 1)
+            hit = hit[self.known[place] == hashes[hit]]
         if not len(hit):
             return found
         reach = max(self.sizes)
