@@ -13,8 +13,8 @@ Four differing bits over three segments leave either
 
 So every pair within four bits shares a key, and the distance is checked on
 the fingerprints themselves.  Groups are found without listing their pairs:
-each key first links its members to its first one, and only members that are
-still in different groups are then compared with each other.
+each key first links its members to its first one and to their neighbours, and
+only members that are still in different groups are then compared.
 """
 
 from __future__ import annotations
@@ -113,23 +113,30 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the keys cover at most {MAX_BITS} differing bits")
-    close = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_bits
-    member = F.struct("node", "fingerprint")
+    def close(a: Column, b: Column) -> Column:
+        return F.bit_count(a["fingerprint"].bitwiseXOR(b["fingerprint"])) <= max_bits
+
+    # Each member is compared with the first of its key and the two before it:
+    # all pairs of up to four members, and a star over larger keys.
     key = Window.partitionBy("key")
+    order = key.orderBy("a")
     shared = materialize(
-        prints.select(member.alias("a"), F.explode(golay_keys("fingerprint")).alias("key"))
-        .select("a", "key", F.min("a").over(key).alias("b"), F.count("a").over(key).alias("members"))
-        .where("members > 1 and (members > 2 or a != b)"), reliable=True)
-    edge = [F.col("a.node").alias("src"), F.col("b.node").alias("dst")]
-    stars = materialize(shared.where("a != b").where(close).select(*edge).distinct(), reliable=True)
+        prints.select(F.struct("node", "fingerprint").alias("a"), F.explode(golay_keys("fingerprint")).alias("key"))
+        .select("a", "key", F.count("a").over(key).alias("members"),
+                F.array(F.min("a").over(key), F.lag("a").over(order), F.lag("a", 2).over(order)).alias("others"))
+        .where("members > 1")
+        .withColumn("others", F.filter("others", lambda o: o.isNotNull() & (o != F.col("a")) & close(F.col("a"), o)))
+        .where("members > 4 or size(others) > 0"), reliable=True)
+    stars = materialize(shared.select(F.col("a.node").alias("src"), F.explode("others").alias("b")).select(
+        "src", F.col("b.node").alias("dst")).distinct(), reliable=True)
     groups = connected_components(stars)
-    left = shared.where("members > 2").select("key", "a").join(
+    left = shared.where("members > 4").select("key", "a").join(
         groups.withColumnRenamed("node", "linked"), F.col("a.node") == F.col("linked"), "left"
     ).select("key", "a", F.coalesce("component", "a.node").alias("own"))
     other = left.select("key", F.col("a").alias("b"), F.col("own").alias("its"))
     bridges = materialize(
-        left.join(other, "key").where(F.col("own") < F.col("its")).where(close).select(*edge).distinct(),
-        reliable=True)
+        left.join(other, "key").where(F.col("own") < F.col("its")).where(close(F.col("a"), F.col("b")))
+        .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct(), reliable=True)
     return connected_components(stars.union(bridges)) if not bridges.isEmpty() else groups
 
 
