@@ -52,8 +52,7 @@ class _RoundState:
         return row
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node of its undirected component.
 
     Min-label propagation: each round every node takes the smallest label
@@ -68,7 +67,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         undirected.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
         .withColumn("changed", F.lit(True))
     )
-    for _ in range(max_rounds):
+    while True:
         labels = state.df
         offers = undirected.join(labels.select(F.col("node").alias("b"), "label"), "b").groupBy(
             F.col("a").alias("node")
@@ -83,8 +82,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     return state.df.select("node", F.col("label").alias("component"))
 
 
-def reachable_hops(edges: DataFrame, start: str, nodes: DataFrame, src: str = "src", dst: str = "dst",
-                   max_rounds: int = 100_000) -> DataFrame:
+def reachable_hops(edges: DataFrame, start: str, nodes: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Fewest directed edges from ``start`` to every reachable node (breadth-first).
 
     ``nodes`` lists the known nodes (``node`` column); ``start`` is only
@@ -97,7 +95,7 @@ def reachable_hops(edges: DataFrame, start: str, nodes: DataFrame, src: str = "s
     if state.df.limit(1).count() == 0:
         return state.df.select("node", F.col("hops").cast("int"))
     frontier_hop = 0
-    for _ in range(max_rounds):
+    while True:
         visited = state.df.select("node", "hops")
         frontier = visited.where(F.col("hops") == frontier_hop).select("node")
         reached = frontier.join(links, "node").select(F.col("next").alias("node")).distinct()
@@ -117,7 +115,8 @@ def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     its score evenly over all nodes, as the random jump does.  Iterates
     ``score' = (1 - d)/N + d * (sum of score(a) * w(a, v) / out(a) + dangling/N)``
     from the uniform vector until the L1 change is below ``tol``.  Returns
-    ``node, score`` with scores summing to 1.
+    ``node, score`` with scores summing to 1; raises an error if ``max_rounds``
+    do not suffice.
     """
     out = weights.groupBy("src").agg(F.sum("w").alias("out"))
     links = materialize(
@@ -148,5 +147,5 @@ def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         )
         dangling = stats.dangling or 0.0
         if stats.change < tol:
-            break
-    return state.df.select("node", "score")
+            return state.df.select("node", "score")
+    raise RuntimeError(f"PageRank still changes by {stats.change:g} after {max_rounds} rounds")

@@ -18,17 +18,15 @@ def extract_records(spark: SparkSession, source: str) -> DataFrame:
 
 
 def clean_extract(spark: SparkSession, source: str, keep: Sequence[str] = (),
-                  spread: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
+                  columns: Sequence[str] | None = None) -> DataFrame:
     """Clean flights of the extracted records: headers dropped, fields typed.
 
     Quoted and cleaned spellings read alike.  Only the columns a job uses
     are read from storage.  With ``columns`` only those fields are returned,
     each computed once per row (see ``settle``), which pays off when a job
-    derives several values from one field.  ``spread`` lets an
-    under-partitioned scan be spread over all cores before the cleaning
-    (see ``load_table``).
+    derives several values from one field.
     """
-    flights = clean_records(load_table(spark, source, "ontime_extract", spread=spread), keep=list(keep))
+    flights = clean_records(load_table(spark, source, "ontime_extract"), keep=list(keep))
     if columns is not None:
         flights = settle(flights, [*keep, *columns])
     return flights
@@ -54,7 +52,6 @@ def clean_raw_lines(raw: DataFrame, extra: Iterable[tuple[str, int]] = (),
     return clean_records(fields, keep=list(keep), extra_text=[name for name, _ in extra])
 
 
-def clean_raw(spark: SparkSession, source: str, extra: Iterable[tuple[str, int]] = (),
-              spread: bool = False) -> DataFrame:
+def clean_raw(spark: SparkSession, source: str, extra: Iterable[tuple[str, int]] = ()) -> DataFrame:
     """Clean flights of the stored raw lines, with file id and line number."""
-    return clean_raw_lines(load_table(spark, source, "ontime_raw", spread=spread), extra)
+    return clean_raw_lines(load_table(spark, source, "ontime_raw"), extra)

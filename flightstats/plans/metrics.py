@@ -146,11 +146,16 @@ def arrival_delay_quantiles_by_carrier_year(spark: SparkSession, source: str) ->
 
 
 def delay_histogram_by_carrier(spark: SparkSession, source: str, width: int = 15) -> DataFrame:
-    """Histogram of arrival delays in ``width``-minute buckets per carrier."""
+    """Histogram of arrival delays in ``width``-minute buckets per carrier.
+
+    Delays beyond what the integer columns can name count in the outermost bucket.
+    """
     flights = clean_extract(spark, source).where(
         F.col("carrier").isNotNull() & F.col("arr_delay").isNotNull()
     )
-    bucketed = flights.select("carrier", F.floor(F.col("arr_delay") / width).cast("int").alias("bucket"))
+    last = (2**31 - 1) // width
+    bucket = F.greatest(F.lit(-last), F.least(F.lit(last), F.floor(F.col("arr_delay") / width)))
+    bucketed = flights.select("carrier", bucket.cast("int").alias("bucket"))
     counts = bucketed.groupBy("carrier", "bucket").agg(F.count(F.lit(1)).alias("flights"))
     return counts.select("carrier", "bucket", (F.col("bucket") * width).cast("int").alias("lower_minutes"),
                          "flights")
@@ -256,17 +261,21 @@ def carrier_route_entry_exit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def route_delay_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Least-squares slope of the yearly mean arrival delay of each route, in minutes per year."""
+    """Least-squares slope of the yearly mean arrival delay of each route, in minutes per year.
+
+    ``mean_delay`` is the mean over all of the route's arrival delays, those
+    of flights without a usable date included.
+    """
     flights = clean_extract(spark, source, columns=["origin", "dest", "flight_date", "arr_delay"]).where(
         is_valid_airport("origin") & is_valid_airport("dest")
-        & F.col("flight_date").isNotNull() & F.col("arr_delay").isNotNull()
+        & F.col("arr_delay").isNotNull()
     )
     yearly = flights.groupBy("origin", "dest", F.year("flight_date").cast("double").alias("year")).agg(
         F.avg("arr_delay").alias("mean"), F.sum("arr_delay").alias("total"), F.count(F.lit(1)).alias("n")
     )
     trend = yearly.groupBy("origin", "dest").agg(
-        F.count(F.lit(1)).alias("years"),
-        (F.covar_pop("year", "mean") / F.var_pop("year")).alias("slope"),
+        F.count("year").alias("years"),
+        F.try_divide(F.covar_pop("year", "mean"), F.var_pop("year")).alias("slope"),
         (F.sum("total") / F.sum("n")).alias("mean_delay"),
     )
     return trend.where(F.col("years") >= 2)

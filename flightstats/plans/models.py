@@ -126,9 +126,8 @@ def arrival_delay_regression(spark: SparkSession, source: str, last_training_yea
     """Predicted arrival delay (minutes) per carrier, route, month, weekday and departure hour.
 
     A least-squares model on one-hot features is fitted on the flights of
-    the training years (normal equations: one pass over the data).  With
-    the departure hour among the features almost every flight is its own
-    combination, so training rows are not grouped first.  Output: one row
+    the training years: flights are grouped by feature combination first, and
+    the fit weighs each group's mean delay by its flights.  Output: one row
     per combination seen after the training years, with its flights, actual
     mean delay and the prediction.
     """
@@ -140,16 +139,15 @@ def arrival_delay_regression(spark: SparkSession, source: str, last_training_yea
         F.col("carrier").isNotNull() & F.col("flight_date").isNotNull() & F.col("hour").isNotNull()
         & is_valid_airport("origin") & is_valid_airport("dest") & F.col("arr_delay").isNotNull()
     )
-    # One scan: the few columns the model needs, kept for the fit and the scoring.
-    rows = materialize(_with_codes(flights.select(*keys, "year", "arr_delay"), numeric))
+    # One scan: a row per combination and period, kept for the fit and the scoring.
+    groups = flights.groupBy(*keys, (F.col("year") <= last_training_year).alias("training")).agg(
+        F.count(F.lit(1)).alias("test_flights"), F.avg("arr_delay").alias("mean_arr_delay"))
+    rows = materialize(_with_codes(groups.withColumn("weight", F.col("test_flights").cast("double")), numeric))
     pipeline = Pipeline(stages=[*_features(numeric),
-                                LinearRegression(featuresCol="features", labelCol="arr_delay",
-                                                 regParam=0.01, elasticNetParam=0.0, solver="normal")])
-    model = pipeline.fit(rows.where(F.col("year") <= last_training_year))
-    test = rows.where(F.col("year") > last_training_year).groupBy(*keys, *[f"{c}_code" for c in numeric]).agg(
-        F.count(F.lit(1)).alias("test_flights"), F.avg("arr_delay").alias("mean_arr_delay")
-    )
-    scored = model.transform(test)
+                                LinearRegression(featuresCol="features", labelCol="mean_arr_delay", weightCol="weight",
+                                                 regParam=0.01, elasticNetParam=0.0, solver="l-bfgs")])
+    model = pipeline.fit(rows.where("training"))
+    scored = model.transform(rows.where("not training"))
     return scored.select(
         "carrier", "origin", "dest", F.col("month").cast("int"), F.col("weekday").cast("int"),
         (F.col("hour") - 1).cast("int").alias("hour"), "test_flights", "mean_arr_delay",

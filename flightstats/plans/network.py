@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from flightstats.functions import is_valid_airport
 from flightstats.operators.graph import connected_components, pagerank, reachable_hops
 from flightstats.operators.persist import materialize
+from flightstats.operators.ranking import top_k
 from flightstats.plans.inputs import clean_extract
-from flightstats.plans.rankings import rank_airports
 
 
 def _valid_legs(spark: SparkSession, source: str) -> DataFrame:
@@ -34,11 +34,12 @@ def airport_hops_from_origin(spark: SparkSession, source: str, start: str | None
 
     Without ``start`` the busiest airport (most departures plus arrivals) is used.
     """
-    # The three columns used are read and cleaned once, then reused for the
-    # start airport, the edge list and the known airports.
-    flights = materialize(clean_extract(spark, source, columns=["origin", "dest", "cancelled"]))
+    # One row per route and cancellation holds all that the steps below need.
+    flights = materialize(clean_extract(spark, source, columns=["origin", "dest", "cancelled"])
+                          .groupBy("origin", "dest", "cancelled").agg(F.count(F.lit(1)).alias("n")))
+    ends = flights.select(F.explode(F.array("origin", "dest")).alias("airport"), "n").where(is_valid_airport("airport"))
     if start is None:
-        best = rank_airports(flights, 1).first()
+        best = top_k(ends.groupBy("airport").agg(F.sum("n").alias("flights")), "airport", 1).first()
         if best is None:
             return spark.createDataFrame([], "airport string, hops int")
         start = best.airport
@@ -46,11 +47,7 @@ def airport_hops_from_origin(spark: SparkSession, source: str, start: str | None
         is_valid_airport("origin") & is_valid_airport("dest")
         & ~F.coalesce(F.col("cancelled") == 1, F.lit(False))
     ).select(F.col("origin").alias("src"), F.col("dest").alias("dst")).distinct()
-    known = (
-        flights.select(F.col("origin").alias("node")).where(is_valid_airport("node"))
-        .union(flights.select(F.col("dest").alias("node")).where(is_valid_airport("node")))
-        .where(F.col("node") == start)
-    )
+    known = ends.select(F.col("airport").alias("node")).where(F.col("node") == start)
     hops = reachable_hops(legs, start, known)
     flights.unpersist()
     return hops.select(F.col("node").alias("airport"), "hops")

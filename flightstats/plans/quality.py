@@ -79,12 +79,13 @@ def quarantine_raw_lines(spark: SparkSession, source: str) -> DataFrame:
 def raw_file_quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Per raw file: lines, header, blank and short lines, and extra copies of lines.
 
-    Lines are first grouped per (file, line text), which both counts the
-    distinct lines and combines repeats before the per-file totals.
+    Lines are first grouped per (file, hash of the line), which both counts the
+    distinct lines and combines repeats before the per-file totals; the
+    lines themselves are not shuffled.
     """
     checks = _raw_line_checks(load_table(spark, source, "ontime_raw"))
     short = ~F.col("is_header") & ~F.col("is_blank") & F.col("is_short")
-    per_text = checks.groupBy("file_id", "line").agg(
+    per_text = checks.groupBy("file_id", F.sha2("line", 256).alias("text")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("is_header")).alias("header"),
         F.count_if(~F.col("is_header") & F.col("is_blank")).alias("blank"),

@@ -8,6 +8,7 @@ after splitting at every comma); writers render exactly one line per row.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,16 +34,32 @@ def read_raw_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
-def period_paths(root: str, periods: Iterable[tuple[int, int]]) -> list[str]:
-    """Glob patterns for archive files named ``…_<year>_<month>.csv``."""
-    root = root.rstrip("/")
-    return [f"{root}/*_{year}_{month}.csv" for year, month in sorted(set(periods))]
+def archive_files(spark: SparkSession, root: str, periods: Iterable[tuple[int, int]] | None = None) -> list[str]:
+    """Files below ``root``, at any depth, whose name ends in ``_<year>_<month>.csv`` of a chosen month.
+
+    Only names are read.  Months without a file are absent; re-issued files
+    in subfolders are included.
+    """
+    wanted = None if periods is None else set(periods)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    listing = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    chosen = []
+    while listing.hasNext():
+        path = listing.next().getPath().toString()
+        period = re.search(r"_(\d{4})_([1-9]\d?)\.csv$", path)
+        if period and (wanted is None or (int(period[1]), int(period[2])) in wanted):
+            chosen.append(path)
+    return sorted(chosen)
 
 
 def read_raw_text_for_periods(spark: SparkSession, root: str,
-                              periods: Iterable[tuple[int, int]]) -> DataFrame:
-    """Scan only the chosen months of an archive; other files are never listed."""
-    return read_raw_text(spark, period_paths(root, periods))
+                              periods: Iterable[tuple[int, int]] | None = None) -> DataFrame:
+    """Lines of the archive's files of the chosen months (default: all); other files stay unread."""
+    paths = archive_files(spark, root, periods)
+    if not paths:
+        return spark.createDataFrame([], "file_name string, line string, tokens array<string>")
+    return read_raw_text(spark, paths)
 
 
 def read_flight_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -102,15 +119,14 @@ def write_ranked_report(df: DataFrame, path: str, columns: Sequence[str],
                         order_by: Sequence[Column | str], single_file: bool = True) -> str:
     """Write one ordered tab-separated report.
 
-    The sort is a range-partitioned global sort; with ``single_file`` the
-    sorted partitions are concatenated in order into one file, which is
-    meant for bounded reports such as a top ten.  Larger reports keep one
+    With ``single_file`` all rows are sorted within one task, which is meant
+    for bounded reports such as a top ten.  Larger reports keep one
     part file per range, still globally ordered by file name.
     """
     line = F.concat_ws("\t", *[_as_text(F.col(c)) for c in columns])
-    out = df.orderBy(*[as_column(c) for c in order_by]).select(line.alias("value"))
-    if single_file:
-        out = out.coalesce(1)
+    order = [as_column(c) for c in order_by]
+    out = df.repartition(1).sortWithinPartitions(*order) if single_file else df.orderBy(*order)
+    out = out.select(line.alias("value"))
     target = next_version_path(df.sparkSession, path)
     out.write.mode("errorifexists").text(target)
     return target
