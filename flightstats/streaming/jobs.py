@@ -97,26 +97,32 @@ def late_file_stream(files: DataFrame, grace_days: int = 60) -> DataFrame:
                           maxes=["last_received"])
 
 
-def daily_on_time_stream(raw: DataFrame, files: DataFrame, max_days_late: int = 90,
-                         tolerance: float = 1) -> DataFrame:
-    """Changed daily arrival and on-time arrival totals per carrier after each micro-batch.
-
-    Each streamed line is looked up in the static manifest; lines of
-    unlisted files, and lines whose file arrived more than ``max_days_late``
-    days after midnight UTC of the flight date, are dropped.  The test uses
-    only the row itself and its file, so it does not depend on the order
-    in which lines arrive.
+def daily_on_time_stream(raw: DataFrame, tolerance: float = 1) -> DataFrame:
+    """Changed daily arrival and on-time arrival totals per carrier and file after each micro-batch.
+
+    Whether a file came too late is decided when the totals are read, by the
+    manifest as it is then (see ``daily_totals_from_changes``), so files that
+    are delivered and listed after the start count as well.
     """
-    manifest = files.select("file_id", F.unix_micros("received_at").alias("received_us"))
-    flights = clean_raw_lines(join_small(raw, manifest, "file_id"), keep=["file_id", "line_no", "received_us"])
-    limit_us = (F.unix_date("flight_date") + max_days_late).cast("long") * SECONDS_PER_DAY * 1_000_000
-    kept = flights.where(
+    kept = clean_raw_lines(raw).where(
         F.col("carrier").isNotNull() & F.col("flight_date").isNotNull() & F.col("arr_delay").isNotNull()
-        & (F.col("received_us") <= limit_us)
     )
-    counted = kept.select("carrier", "flight_date", F.lit(1).alias("flights"),
+    counted = kept.select("carrier", "file_id", "flight_date", F.lit(1).alias("flights"),
                           within("arr_delay", tolerance).cast("int").alias("on_time"))
-    return running_daily_totals(counted, ["carrier"], "flight_date", sums=["flights", "on_time"])
+    return running_daily_totals(counted, ["carrier", "file_id"], "flight_date", sums=["flights", "on_time"])
+
+
+def daily_totals_from_changes(changes: DataFrame, files: DataFrame, max_days_late: int = 90) -> DataFrame:
+    """Current daily totals per carrier from the change table of ``daily_on_time_stream``.
+
+    Flights of unlisted files, and of files received more than
+    ``max_days_late`` days after midnight UTC of the flight date, are left out.
+    """
+    totals = latest_totals(changes, ["carrier", "file_id", "flight_date"])
+    listed = join_small(totals, files.select("file_id", F.unix_micros("received_at").alias("received_us")), "file_id")
+    limit_us = (F.unix_date("flight_date") + max_days_late).cast("long") * SECONDS_PER_DAY * 1_000_000
+    return listed.where(F.col("received_us") <= limit_us).groupBy("carrier", "flight_date").agg(
+        F.sum("flights").alias("flights"), F.sum("on_time").alias("on_time"))
 
 
 # --- Starting the streams over stored tables -------------------------------
@@ -133,6 +139,34 @@ def start_quarantine(spark: SparkSession, source: str, output: str, checkpoint:
     return _start(quarantine_stream(raw), output, checkpoint, **trigger)
 
 
+def start_on_time_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
+    """On-time departure totals; read them with ``latest_totals(changes, ["origin", "carrier"])``."""
+    records = stream_table(spark, source, "ontime_extract", max_files_per_trigger)
+    return _start(on_time_counts_stream(records), output, checkpoint, **trigger)
+
+
+def start_airport_movements(spark: SparkSession, source: str, output: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
+    """Airport movement totals; rank them with ``ranked_airports_from_changes(changes)``."""
+    records = stream_table(spark, source, "ontime_extract", max_files_per_trigger)
+    return _start(airport_movement_totals_stream(records), output, checkpoint, **trigger)
+
+
+def start_late_file_monitor(spark: SparkSession, source: str, output: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
+    """File counts per reported month; read them with ``late_files_from_changes(changes)``."""
+    files = stream_table(spark, source, "ontime_files", max_files_per_trigger)
+    return _start(late_file_stream(files), output, checkpoint, **trigger)
+
+
+def start_daily_on_time(spark: SparkSession, source: str, output: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
+    """Daily totals per carrier and file; read them with ``daily_totals_from_changes(changes, files)``."""
+    raw = stream_table(spark, source, "ontime_raw", max_files_per_trigger)
+    return _start(daily_on_time_stream(raw), output, checkpoint, **trigger)
+
+
 # --- Jobs: run the stream over everything available ------------------------
 
 def streaming_clean_flights(spark: SparkSession, source: str) -> DataFrame:
@@ -169,7 +203,12 @@ def streaming_late_file_monitor(spark: SparkSession, source: str, grace_days: in
     """Per reported month: files, late files and the latest receipt, from a stream of the manifest."""
     changes = _run_to_end(spark, late_file_stream(stream_table(spark, source, "ontime_files"), grace_days),
                           "stream-late-files")
-    totals = latest_totals(changes, ["period_year", "period_month"])
+    return late_files_from_changes(changes)
+
+
+def late_files_from_changes(changes: DataFrame) -> DataFrame:
+    """Current file counts per reported month from the change table of ``late_file_stream``."""
+    totals = latest_totals(changes, ["period_year", "period_month"], maxes=["last_received"])
     return totals.select(
         "period_year", "period_month", "files", "late_files",
         F.timestamp_micros("last_received").alias("last_received"),
@@ -178,9 +217,5 @@ def streaming_late_file_monitor(spark: SparkSession, source: str, grace_days: in
 
 def streaming_daily_on_time_by_carrier(spark: SparkSession, source: str, max_days_late: int = 90) -> DataFrame:
     """Daily arrivals and on-time arrivals per carrier from streamed raw lines, too-late rows dropped."""
-    stream = daily_on_time_stream(stream_table(spark, source, "ontime_raw"),
-                                  load_table(spark, source, "ontime_files"), max_days_late)
-    changes = _run_to_end(spark, stream, "stream-daily-on-time")
-    return latest_totals(changes, ["carrier", "flight_date"])
-
-
+    changes = _run_to_end(spark, daily_on_time_stream(stream_table(spark, source, "ontime_raw")), "stream-daily-on-time")
+    return daily_totals_from_changes(changes, load_table(spark, source, "ontime_files"), max_days_late)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 DAYS_PER_YEAR = 366
+PARTS = 64  # states that the totals of one key are spread over
 
 
 def _update_totals(keys: Sequence[str], sums: Sequence[str], maxes: Sequence[str]):
@@ -43,11 +44,15 @@ def running_totals(stream: DataFrame, keys: Sequence[str], sums: Sequence[str] =
                    maxes: Sequence[str] = ()) -> DataFrame:
     """Per key, running sums of integer columns and maxima of long columns.
 
-    Every micro-batch emits one row per key it touched, with the new totals
-    and an update number ``seq``; the state survives restarts in the query
-    checkpoint.  The output is append-only, so it goes to a file sink.
+    A key's rows go to one of ``PARTS`` states by the input task they come
+    from (column ``part``), so a busy key does not meet in one task.  Every
+    micro-batch emits one row per key and part it touched, with the new
+    totals and an update number ``seq``; ``latest_totals`` adds the parts up.
+    The state survives restarts in the query checkpoint.  The output is
+    append-only, so it goes to a file sink.
     """
-    keys, sums, maxes = list(keys), list(sums), list(maxes)
+    keys, sums, maxes = [*keys, "part"], list(sums), list(maxes)
+    stream = stream.withColumn("part", F.spark_partition_id() % PARTS)
     fields = {f.name: f for f in stream.schema.fields}
     out = StructType([fields[k] for k in keys])
     for c in sums:
@@ -67,12 +72,17 @@ def running_totals(stream: DataFrame, keys: Sequence[str], sums: Sequence[str] =
     )
 
 
-def latest_totals(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Current totals from a change table: the row with the highest update number per key."""
+def latest_totals(changes: DataFrame, keys: Sequence[str], maxes: Sequence[str] = ()) -> DataFrame:
+    """Current totals from a change table.
+
+    Of each key's parts the row with the highest update number counts; the
+    parts are added up, or for the columns in ``maxes`` the highest is taken.
+    """
     keys = list(keys)
-    values = [c for c in changes.columns if c not in keys and c != "seq"]
-    best = F.max(F.struct("seq", *values)).alias("_v")
-    return changes.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    parts = [c for c in changes.columns if c == "part"]
+    values = [c for c in changes.columns if c not in (*keys, *parts, "seq")]
+    best = changes.groupBy(*keys, *parts).agg(F.max(F.struct("seq", *values)).alias("_v"))
+    return best.groupBy(*keys).agg(*[(F.max if c in maxes else F.sum)(f"_v.{c}").alias(c) for c in values])
 
 
 def _update_daily_totals(keys: Sequence[str], date_col: str, sums: Sequence[str]):

@@ -104,6 +104,12 @@ def test_raw_text_and_period_scan(spark, scratch):
     assert every.count() == 6
     chosen = read_raw_text_for_periods(spark, root, [(2008, 1), (2008, 2)])
     assert sorted(r.line for r in chosen.collect()) == ["", "", "a,b,2008-1,", "a,b,2008-2,"]
+    os.makedirs(os.path.join(root, "reissue"))
+    with open(os.path.join(root, "reissue", "ontime_2008_1.csv"), "w", encoding="utf-8") as handle:
+        handle.write("again\n")
+    absent = read_raw_text_for_periods(spark, root, [(2008, 1), (2008, 3)])
+    assert sorted(r.line for r in absent.collect()) == ["", "a,b,2008-1,", "again"]
+    assert read_raw_text_for_periods(spark, root, [(1999, 8)]).count() == 0
     sizes = sorted(len(r.tokens) for r in chosen.collect())
     assert sizes == [1, 1, 4, 4]
 

@@ -74,18 +74,42 @@ def test_running_counts_survive_a_restart(spark, small_source, scratch):
     assert_same_rows(got, small_source, reference_sql("streaming_on_time_counts_by_origin_carrier"))
 
 
-def test_daily_totals_drop_too_late_rows_in_any_order(spark, medium_source, scratch):
-    schema, files = split_table(spark, medium_source, "ontime_raw", scratch, parts=5)
-    landing, out, cp = (os.path.join(scratch, p) for p in ("landing", "out", "cp"))
+def test_daily_totals_count_files_delivered_and_listed_after_the_start(spark, medium_source, scratch):
+    _, files = split_table(spark, medium_source, "ontime_raw", scratch, parts=5)
+    folder, out, cp = (os.path.join(scratch, p) for p in ("source", "out", "cp"))
+    landing = os.path.join(folder, "ontime_raw.parquet")
     manifest = load_table(spark, medium_source, "ontime_files")
-    for chunk in (files[3:], files[:3]):
+    first = manifest.where("file_id % 2 = 0")
+    for chunk, listed in ((files[3:], first), (files[:3], manifest)):
         feed(chunk, landing)
-        stream = jobs.daily_on_time_stream(stream_folder(spark, landing, schema, max_files_per_trigger=2), manifest)
-        run(jobs._start(stream, out, cp))
-    got = latest_totals(spark.read.schema(stream.schema).parquet(out), ["carrier", "flight_date"])
+        run(jobs.start_daily_on_time(spark, folder, out, cp, max_files_per_trigger=2))
+        got = jobs.daily_totals_from_changes(spark.read.parquet(out), listed)
+        assert got.count() > 0
     assert_same_rows(got, medium_source, reference_sql("streaming_daily_on_time_by_carrier"))
 
 
+def test_a_busy_key_is_spread_over_several_states(spark, small_source, scratch):
+    _, files = split_table(spark, small_source, "ontime_extract", scratch)
+    folder, out, cp = (os.path.join(scratch, p) for p in ("source", "out", "cp"))
+    for chunk in (files[:3], files[3:]):
+        feed(chunk, os.path.join(folder, "ontime_extract.parquet"))
+        run(jobs.start_airport_movements(spark, folder, out, cp))
+    changes = spark.read.parquet(out)
+    busiest = jobs.ranked_airports_from_changes(changes).first().airport
+    assert changes.where(changes.airport == busiest).select("part").distinct().count() > 1
+    assert_same_rows(jobs.ranked_airports_from_changes(changes), small_source, reference_sql("top_airports"))
+
+
+def test_late_file_monitor_resumes(spark, small_source, scratch):
+    _, files = split_table(spark, small_source, "ontime_files", scratch, parts=2)
+    folder, out, cp = (os.path.join(scratch, p) for p in ("source", "out", "cp"))
+    for path in files:
+        feed([path], os.path.join(folder, "ontime_files.parquet"))
+        run(jobs.start_late_file_monitor(spark, folder, out, cp))
+    got = jobs.late_files_from_changes(spark.read.parquet(out))
+    assert_same_rows(got, small_source, reference_sql("streaming_late_file_monitor"))
+
+
 def test_top_airports_from_stream_state(spark, small_source, scratch):
     schema, files = split_table(spark, small_source, "ontime_extract", scratch, parts=3)
     landing, out, cp = (os.path.join(scratch, p) for p in ("landing", "out", "cp"))
