@@ -1,7 +1,11 @@
 """Command line: list the jobs, or run one on a source folder and save its result.
 
     python -m flightstats list
-    python -m flightstats run NAME --source FOLDER --out FOLDER [--format parquet|csv] [--master URL]
+    python -m flightstats run NAME --source FOLDER --out FOLDER [--format parquet|csv|json|report] [--master URL]
+    python -m flightstats reports --archive FOLDER --out FOLDER [--records] [--master URL]
+
+``reports`` goes from the archive's own text files to the six ranking
+reports.  Reports are tab-separated text; a rerun adds a new version.
 """
 
 from __future__ import annotations
@@ -9,6 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from flightstats.plans.archive import RANKING_COLUMNS, archive_to_reports, write_ranking
 from flightstats.plans.catalog import JOBS
 
 
@@ -19,10 +24,17 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("name", choices=sorted(JOBS))
     run.add_argument("--source", required=True, help="folder holding <table>.parquet datasets")
-    run.add_argument("--out", required=True, help="output folder (must not exist yet)")
-    run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    run.add_argument("--out", required=True, help="output folder (must not exist yet, except for reports)")
+    run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "report"])
     run.add_argument("--master", default=None, help="Spark master; default: the environment's")
+    reports = sub.add_parser("reports", help="text files to the flights table and six ranking reports")
+    reports.add_argument("--archive", required=True, help="folder of monthly text files")
+    reports.add_argument("--records", action="store_true", help="the files hold extracted eleven-field records")
+    reports.add_argument("--out", required=True, help="output folder; a rerun adds new versions")
+    reports.add_argument("--master", default=None, help="Spark master; default: the environment's")
     args = parser.parse_args(argv)
+    if args.command == "run" and args.format == "report" and args.name not in RANKING_COLUMNS:
+        parser.error(f"a report needs one of {', '.join(RANKING_COLUMNS)}")
 
     if args.command == "list":
         for name in sorted(JOBS):
@@ -35,7 +47,13 @@ def main(argv: list[str] | None = None) -> int:
     from flightstats.session import build_session
 
     spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
+    if args.command == "reports":
+        archive_to_reports(spark, args.archive, args.out, args.records)
+        return 0
     result = JOBS[args.name](spark, args.source)
+    if args.format == "report":
+        write_ranking(result, args.name, args.out)
+        return 0
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", "true").csv(args.out)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from flightstats.plans import (
+    corrections,
     countfiles,
     estimates,
     extraction,
@@ -16,6 +17,7 @@ from flightstats.plans import (
     network,
     quality,
     rankings,
+    service,
 )
 from flightstats.streaming import jobs as streaming
 
@@ -40,6 +42,11 @@ JOBS: dict[str, Job] = {
     "route_network_components": network.route_network_components,
     "airport_hops_from_origin": network.airport_hops_from_origin,
     "airport_pagerank": network.airport_pagerank,
+    "repair_shifted_flights": corrections.repair_shifted_flights,
+    "flight_revisions": corrections.flight_revisions,
+    "route_service_periods": service.route_service_periods,
+    "departures_forecast_by_origin": service.departures_forecast_by_origin,
+    "one_stop_itineraries": service.one_stop_itineraries,
     "quarantine_raw_lines": quality.quarantine_raw_lines,
     "raw_file_quality_report": quality.raw_file_quality_report,
     "validate_extract_records": quality.validate_extract_records,

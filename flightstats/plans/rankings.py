@@ -242,8 +242,8 @@ def ranking_contributions(flights: DataFrame, tolerance: float = 1) -> DataFrame
     )
 
 
-def all_rankings_report(spark: SparkSession, source: str, k: int = 10, tolerance: float = 1) -> DataFrame:
-    """The six rankings with default parameters as one table, from a single scan.
+def rank_all(flights: DataFrame, k: int = 10, tolerance: float = 1) -> DataFrame:
+    """The six rankings as ``report, g1, g2, i1, i2, flights, rank``, from a single scan.
 
     One scan counts flights per (origin, dest, carrier, on-time flags)
     with map-side partial aggregation, so hot airports never gather raw
@@ -251,11 +251,15 @@ def all_rankings_report(spark: SparkSession, source: str, k: int = 10, tolerance
     per (report, group, item), and one windowed rank cuts every
     (report, group) to k.
     """
-    flights = clean_extract(spark, source)
     counts = ranking_contributions(flights, tolerance).groupBy("report", "g1", "g2", "i1", "i2").agg(
         F.sum("n").cast("bigint").alias("flights")
     )
-    ranked = top_k_per_group(counts, ["report", "g1", "g2"], ["i1", "i2"], k)
+    return top_k_per_group(counts, ["report", "g1", "g2"], ["i1", "i2"], k)
+
+
+def all_rankings_report(spark: SparkSession, source: str, k: int = 10, tolerance: float = 1) -> DataFrame:
+    """The six rankings with default parameters as one table, group and item as labels."""
+    ranked = rank_all(clean_extract(spark, source), k, tolerance)
     grp = (
         F.when(F.col("report") == "top_carriers_by_route", label("g1", "g2"))
         .otherwise(F.col("g1"))
