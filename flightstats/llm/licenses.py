@@ -7,39 +7,28 @@ smallest hash of one of several hash functions (one-row MinHash bands); the
 number of bands follows from the wanted chance to meet.  Every meeting is
 then checked exactly: the share of the template's shingles in the window.
 
-Only windows that hold at least one shingle of some template are hashed; the
-others contain nothing of any template.
+Only windows that hold at least one shingle of some template of their size are
+hashed; the others contain nothing of any such template.  Wordings of fewer
+than five words, such as ``SPDX-License-Identifier: MIT``, have no shingle and
+are not found.
 """
 
 from __future__ import annotations
 
+import json
 import math
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightstats.llm.license_notices import NOTICES
 from flightstats.llm.text import load_documents
 
 WORDS = 5
 CONTAINED = 0.8
 MISSED = 1e-4  # chance that a contained template meets no band
 
-# Short notices by which documents and source files name their licence.
-NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-)
-
 
 def bands_for(contained: float, missed: float = MISSED) -> int:
     """Bands so that a template contained to this share is met but for the chance ``missed``.
@@ -80,23 +69,31 @@ def find_licenses(docs: DataFrame, notices=NOTICES, contained: float = CONTAINED
     rows give one.
     """
     spark = docs.sparkSession
-    known = spark.range(1).select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("template"), F.lit(name).alias("license"), F.lit(text).alias("notice"))
-        for n, (name, text) in enumerate(notices)])).alias("t")).select("t.*")
+    table = json.dumps([[n, name, text] for n, (name, text) in enumerate(notices)])
+    known = spark.range(1).select(F.explode(F.from_json(F.lit(table), "array<array<string>>")).alias("t")).select(
+        F.col("t")[0].cast("int").alias("template"), F.col("t")[1].alias("license"), F.col("t")[2].alias("notice"))
     known = known.withColumn("wanted", F.array_distinct(shingles("notice"))).drop("notice").where(F.size("wanted") > 0)
     rows = known.collect()  # the notices given by the caller
     if not rows:
         raise ValueError(f"notices need at least {WORDS} words")
-    every = F.array(*[F.lit(h) for h in sorted({h for r in rows for h in r.wanted})])
-    sizes = F.array(*[F.lit(n) for n in sorted({len(r.wanted) for r in rows})])
+    by_size = defaultdict(set)
+    for row in rows:
+        by_size[len(row.wanted)].update(row.wanted)
+
+    def literal(hashes: set[int]) -> str:
+        return f"array({', '.join(f'{h}L' for h in sorted(hashes))})"
+
+    every = F.expr(literal(set().union(*by_size.values())))
+    # Each size comes with the shingles of its own templates: texts without any of them need no windows of that size.
+    sizes = F.expr(f"array({', '.join(f'struct({n} AS size, {literal(own)} AS own)' for n, own in sorted(by_size.items()))})")
     bands = bands_for(contained)
 
     hashed = docs.select(F.col(id_col).alias("id"), shingles(text_col).alias("hashes")).where(F.arrays_overlap("hashes", every))
-    windows = hashed.select("id", "hashes", F.explode(sizes).alias("size")).select(
-        "id", "size", F.posexplode(F.transform(
+    windows = hashed.select("id", "hashes", F.explode(F.filter(sizes, lambda s: F.arrays_overlap("hashes", s["own"]))).alias("s")).select(
+        "id", "hashes", "s.size", "s.own").select("id", "size", "own", F.posexplode(F.transform(
             F.sequence(F.lit(1), F.size("hashes"), F.col("size")),
             lambda at: F.slice("hashes", at, F.col("size") * 2))).alias("nth", "window")
-    ).where(F.arrays_overlap("window", every))
+    ).where(F.arrays_overlap("window", "own")).drop("own")
     met = windows.withColumn("key", F.explode(F.array_distinct(band_keys(F.col("window"), bands)))).join(
         F.broadcast(known.withColumn("size", F.size("wanted")).withColumn("key", F.explode(band_keys(F.col("wanted"), bands)))),
         ["size", "key"])
