@@ -162,12 +162,29 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, max_bits: int = MAX_B
 
 
 def keep_first_of_groups(docs: DataFrame, words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group, once."""
-    groups = near_duplicate_groups(docs, words, max_bits)
-    firsts = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies"))
-    kept = docs.join(firsts, "doc_id").select(*[docs[c] for c in docs.columns], "copies")
-    once = kept.where("copies = 1").drop("copies")
-    return once.unionByName(kept.where("copies > 1").drop("copies").dropDuplicates(["doc_id"]))
+    """Exactly one row of every near-duplicate group: one with its smallest id, or without id if none has one.
+
+    Groups are formed by fingerprint, so rows without an id and different
+    texts under one id count like all others.
+    """
+    printed = fingerprints(F.col("text"), words).alias("fingerprint")
+    firsts = materialize(
+        docs.select("doc_id", printed).groupBy("fingerprint", "doc_id").agg(F.count("*").alias("copies"))
+        .groupBy("fingerprint").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "copies")).alias("first")),
+        reliable=True)
+    groups = link_fingerprints(firsts.select("fingerprint", F.col("fingerprint").alias("node")), max_bits)
+    chosen = materialize(
+        firsts.join(groups, F.col("fingerprint") == F.col("node"), "left")
+        .groupBy(F.coalesce("component", "fingerprint").alias("group"))
+        .agg(F.min(F.struct("first.unnamed", "first.doc_id", "fingerprint", "first.copies")).alias("c")).select("c.*"),
+        reliable=True)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), printed)
+    kept = rows.join(chosen, (rows["fingerprint"] == chosen["fingerprint"]) & rows["row.doc_id"].eqNullSafe(chosen["doc_id"])).select(
+        "row", rows["fingerprint"], "copies")
+    once = kept.where("copies = 1").select("row.*")
+    if chosen.where("copies > 1").isEmpty():
+        return once
+    return once.unionByName(kept.where("copies > 1").dropDuplicates(["fingerprint"]).select("row.*"))
 
 
 def document_groups(spark: SparkSession, source: str) -> DataFrame:

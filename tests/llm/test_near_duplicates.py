@@ -75,3 +75,10 @@ def test_one_document_of_each_group_stays(spark):
                                  "doc_id long, text string")
     assert sorted(nd.keep_first_of_groups(docs).collect()) == [(1, "a b c"), (2, "other words here")]
     assert nd.keep_first_of_groups(docs.limit(0)).count() == 0
+
+
+def test_rows_without_id_and_texts_that_share_an_id_stay(spark):
+    texts = ["a text of its own", "another one without id", "first text of seven", "quite different words here"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3])]
+    kept = nd.keep_first_of_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])], key=str)
