@@ -14,8 +14,9 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstats.llm.hamming import RadiusIndex
@@ -88,6 +89,14 @@ class ItemIndex:
         return found
 
 
+def item_blocks(items: DataFrame, block: int = ITEM_BLOCK) -> Iterator[list[tuple[int, str]]]:
+    """Ids and texts of the items in lists of about ``block``; at least one list."""
+    items = items.select("item_id", "text").where("item_id is not null and text is not null").distinct()
+    blocks = max(1, -(-items.count() // block))
+    for n in range(blocks):
+        yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == n).collect()]
+
+
 def find_items(docs: DataFrame, items: DataFrame, similar: float = SIMILAR, radius: int = RADIUS,
                block: int = ITEM_BLOCK) -> DataFrame:
     """Benchmark items in documents: ``doc_id, item_id, similarity, first_word``.
@@ -97,9 +106,6 @@ def find_items(docs: DataFrame, items: DataFrame, similar: float = SIMILAR, radi
     and ids match nothing.  Items are read in blocks of about ``block``, each
     of which every document is compared with.
     """
-    items = items.select("item_id", "text").where("item_id is not null and text is not null").distinct()
-    blocks = max(1, -(-items.count() // block))
-
     def search(own: list[tuple[int, str]]) -> DataFrame:
         index: list[ItemIndex] = []
 
@@ -117,15 +123,31 @@ def find_items(docs: DataFrame, items: DataFrame, similar: float = SIMILAR, radi
             find, "doc_id long, item_id long, similarity double, first_word long")
 
     found = None
-    for n in range(blocks):
-        part = search([tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == n).collect()])
+    for own in item_blocks(items, block):
+        part = search(own)
         found = part if found is None else found.union(part)
     return found
 
 
+def holds_item(text: str | Column, items: list[tuple[int, str]]) -> Column:
+    """Whether a text holds any of the items; false for null."""
+    index: list[ItemIndex] = []
+
+    @F.pandas_udf("boolean")
+    def holds(texts: pd.Series) -> pd.Series:
+        if not index:
+            index.append(ItemIndex(items))
+        return pd.Series([bool(index[0].matches(t)) for t in texts], dtype=bool)
+
+    return holds(text)
+
+
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents that hold no benchmark item.  Rows without an id are kept."""
-    return docs.join(find_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item, decided by each row's own text."""
+    docs = small_batches(docs)
+    for own in item_blocks(items):
+        docs = docs.where(~holds_item("text", own))
+    return docs
 
 
 def leaked_items(spark: SparkSession, source: str) -> DataFrame:

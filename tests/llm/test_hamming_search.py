@@ -66,3 +66,11 @@ def test_items_are_found_as_by_brute_force(spark):
     assert found == want and len(want) >= 15 and min(want.values()) < 1
     kept = {r.doc_id for r in decontamination.without_items(docs, bench).collect()}
     assert kept == set(range(len(texts))) - {d for d, _ in want}
+
+
+def test_leaks_are_dropped_whatever_the_id(spark):
+    item = "which of these rivers is the longest one in all of the north"
+    docs = spark.createDataFrame([(None, f"before {item} after"), (None, "clean"), (1, item), (1, "clean too"), (2, None)],
+                                 "doc_id long, text string")
+    kept = decontamination.without_items(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(None, "clean"), (1, "clean too"), (2, None)}
