@@ -25,6 +25,7 @@ from flightstats.sources.tables import load_table
 PER_CLASS = 4000
 REJECT = 0.3
 SHORTEST, LONGEST_STEM = 4, 8
+EXACT = 3  # letters of terms that are too short to be looked for in other spellings
 WINDOW = 5
 QUOTED, MISSPELLED = 0.12, 0.5  # share of a hit's weight that is left
 WORDS = re.compile(r"[^\W_]+")
@@ -62,12 +63,9 @@ def fuzzy_weight(trie: dict, word: str) -> float:
     """Highest weight of a whole term within one edit (change, insertion, loss or swap of letters).
 
     States are (trie node, letters read, edits left): the product of the
-    trie with the word's Levenshtein automaton.  The first letter must be right.
+    trie with the word's Levenshtein automaton.
     """
-    first = trie.get(word[:1])
-    if first is None:
-        return 0.0
-    best, states, n = 0.0, [(first, 1, 1)], len(word)
+    best, states, n = 0.0, [(trie, 0, 1)], len(word)
     while states:
         node, at, edits = states.pop()
         if END in node and n - at <= edits and node[END] > best:
@@ -105,7 +103,7 @@ def _contexts(texts: list[str], parts, skip=(), wanted=None) -> dict[str, int]:
     for text in set(texts):
         words = WORDS.findall(text.lower())
         for before, word in zip(["", *words], words):
-            if len(word) >= SHORTEST and word not in skip:
+            if len(word) >= EXACT and word not in skip:
                 for part in parts(word):
                     if wanted is None or part in wanted:
                         seen[part].add(hash(before))
@@ -117,16 +115,17 @@ def _contexts(texts: list[str], parts, skip=(), wanted=None) -> dict[str, int]:
 
 @dataclass
 class ToxicityModel:
-    """A lexicon trie and the near spellings that clean texts use."""
+    """A lexicon trie, the near spellings that clean texts use, and terms of three letters."""
 
     trie: dict
     innocent: frozenset = frozenset()
+    short: dict = field(default_factory=dict)
     remembered: dict = field(default_factory=dict, repr=False)
 
     def word_weight(self, word: str) -> float:
         weight = self.remembered.get(word)
         if weight is None:
-            weight = exact_weight(self.trie, word)
+            weight = self.short.get(word) or exact_weight(self.trie, word)
             if not weight and len(word) >= SHORTEST and word not in self.innocent:
                 weight = MISSPELLED * fuzzy_weight(self.trie, word)
             if len(self.remembered) >= 300_000:
@@ -174,9 +173,10 @@ def fit(sample: list[tuple[str, int]]) -> ToxicityModel:
             weight = n / (n + 1 + 20 * usual.get(part, 0) * share / (1 - share))
             if weight >= 0.8:
                 terms[part] = weight
-    trie = build_trie(terms)
+    short = {term: weight for term, weight in terms.items() if len(term) == EXACT}
+    trie = build_trie({term: weight for term, weight in terms.items() if term not in short})
     plain = {w for t in clean for w in WORDS.findall(t.lower()) if len(w) >= SHORTEST}
-    return ToxicityModel(trie, frozenset(w for w in plain if fuzzy_weight(trie, w)))
+    return ToxicityModel(trie, frozenset(w for w in plain if fuzzy_weight(trie, w)), short)
 
 
 def toxicity_score(text: str | Column, model: ToxicityModel) -> Column:

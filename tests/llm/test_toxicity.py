@@ -21,12 +21,7 @@ def test_automaton_equals_listing_all_edits():
     terms = {"".join(rng.choices("abc", k=rng.randint(3, 6))): rng.random() for _ in range(12)}
     trie = tx.build_trie(terms)
     for word in ("".join(w) for n in range(1, 6) for w in itertools.product("abc", repeat=n)):
-        want = max((v for t, v in terms.items() if t[0] == word[0] and within_one_edit(t, word)), default=0.0)
-        # An edit before the first letter is kept is no match.
-        found = tx.fuzzy_weight(trie, word)
-        assert found <= want
-        if any(t[0] == word[0] and within_one_edit(t[1:], word[1:]) for t in terms):
-            assert found > 0
+        assert tx.fuzzy_weight(trie, word) == max((v for t, v in terms.items() if within_one_edit(t, word)), default=0.0)
         assert tx.exact_weight(trie, word) == terms.get(word, 0.0)
 
 
@@ -45,6 +40,13 @@ def test_quoted_terms_are_no_abuse():
     assert model.score(None) == model.score("") == model.score("fine words") == 0
 
 
+def test_first_letters_and_short_terms():
+    toxic = [f"w{n} blorg v{n} zug" for n in range(40)]
+    model = tx.fit([(t, 1) for t in toxic] + [(f"w{n} fine v{n} day", 0) for n in range(40)])
+    assert all(model.score(word) > 0.3 for word in ("xlorg", "lorg", "bblorg", "lborg", "zug"))
+    assert model.score("zugg") == model.score("xug") == model.score("day") == 0
+
+
 def test_held_out_documents(spark, medium_source):
     scored = tx.score_documents(spark, os.path.join(os.path.dirname(medium_source), "sf0.1"))
     labels = spark.read.parquet(os.path.join(os.path.dirname(medium_source), "sf0.1", "labels.parquet"))
