@@ -161,12 +161,12 @@ def sum_by(keys: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
 
 
 def train(w: dict, places: np.ndarray, counts: np.ndarray, steps: int, rate: float, seed: int = 0, batch: int = 256) -> dict:
-    """Adam over shuffled batches of windows; returns new weights."""
+    """Adam over shuffled batches of windows, each drawn once before any is drawn again; returns new weights."""
     w = {name: value.copy() for name, value in w.items()}
     mean, spread = ({name: np.zeros_like(value) for name, value in w.items()} for _ in range(2))
     rng, order, at = np.random.default_rng(seed), np.empty(0, np.int64), 0
     for step in range(1, steps + 1):
-        if at + batch > len(order):
+        if at >= len(order):
             order, at = rng.permutation(len(places)), 0
         _, g = gradient(w, places[order[at:at + batch]], counts)
         at += batch

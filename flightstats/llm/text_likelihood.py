@@ -1,9 +1,9 @@
 """How likely each document's text is under a language model of the corpus.
 
 Texts are read as lower-case words.  A causal self-attention model over
-subword ids is trained on an eighth of the learning documents, so its data
-grows with the corpus: every partition trains on its own windows and the
-weights are averaged, twice.  Word counts come from all learning documents.
+subword ids is trained on all learning documents: they are brought into parts
+large enough to train on, every part trains on its own windows and the weights
+are averaged, twice.  Word counts come from the same documents.
 A word's probability mixes the model's, read in context, with the word's
 share of the corpus:
 
@@ -32,9 +32,9 @@ from flightstats.llm.text import held_out, load_documents, tokenizer_file
 from flightstats.operators.persist import materialize
 
 FREQUENT = 30_000
-SAMPLE = 8  # one in so many learning documents trains the model
 ROUNDS = 2
-LEAST_STEPS = 1_500  # batches of 256 windows over all partitions, reached by repeating small samples
+BATCH = 256  # windows a step
+LEAST_STEPS = 750  # by each part in each round, reached by repeating the windows of small corpora
 MODEL, COMMON, OTHER = 0.75, 0.10, 0.15
 
 
@@ -47,14 +47,13 @@ def _table(names: str, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns), names.split())
 
 
-def count_words(docs: DataFrame, wanted: frozenset | None = None) -> DataFrame:
-    """``word, n`` over all texts, for all words or the wanted ones; counted within tasks first."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word, n`` over all texts; counted within tasks first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
         for batch in batches:
             for text in batch["text"]:
-                words = words_of(text.as_py())
-                found.update(words if wanted is None else filter(wanted.__contains__, words))
+                found.update(words_of(text.as_py()))
             if len(found) > 200_000:
                 yield _table("word n", pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64()))
                 found.clear()
@@ -111,8 +110,8 @@ def train_model(docs: DataFrame, file: str) -> am.Scorer:
     follows[keys] = n
     follows = follows.reshape(size, size)
     weights = am.new_weights(size, follows.sum(axis=0))
-    windows = max(1.0, float(follows.sum()) / am.SCORED)
-    passes = max(1.0, LEAST_STEPS * 256 / windows) / ROUNDS
+    windows = coded.agg(F.sum(F.ceil((F.octet_length("ids") / 4 + 1) / am.SCORED))).first()[0] or 0
+    parts = coded.repartition(max(1, int(windows) // (ROUNDS * LEAST_STEPS * BATCH)))
     shapes = {name: value.shape for name, value in weights.items()}
     context = coded.sparkSession.sparkContext
     shared = context.broadcast((vocabulary.place, follows))
@@ -122,16 +121,17 @@ def train_model(docs: DataFrame, file: str) -> am.Scorer:
 
         def improve(batches):
             place, corpus = shared.value
-            own = texts(batches, place)
+            own = sorted(v.as_py() for batch in batches for v in batch["ids"])  # the same order in every round
             if own:
-                places = am.windows(own)[0]
-                steps = max(1, round(len(places) * passes / 256))
-                better = am.train(start.value, places, corpus, steps, 0.02 / (1 + turn), seed=turn)
+                places = am.windows([place[np.frombuffer(v, "<u4")] for v in own])[0]
+                places = places[turn::ROUNDS] if len(places) >= ROUNDS else places
+                steps = max(LEAST_STEPS, -(-len(places) // BATCH))
+                better = am.train(start.value, places, corpus, steps, 0.02 / (1 + turn), seed=turn, batch=BATCH)
                 flat = np.concatenate([v.ravel() for v in better.values()]).astype(float)
                 yield _table("at value weight", pa.array(np.arange(len(flat))), pa.array(flat * len(places)),
                              pa.array(np.full(len(flat), float(len(places)))))
 
-        mean = coded.mapInArrow(improve, "at long, value double, weight double").groupBy("at").agg(
+        mean = parts.mapInArrow(improve, "at long, value double, weight double").groupBy("at").agg(
             (F.sum("value") / F.sum("weight")).alias("value")).toPandas().sort_values("at")["value"].to_numpy(np.float32)
         if len(mean):
             cuts = np.cumsum([int(np.prod(s)) for s in shapes.values()])[:-1]
@@ -151,10 +151,8 @@ def text_likelihood(docs: DataFrame, learn: Column, tokenizer_path: str | None =
     file = tokenizer_file(tokenizer_path)
     docs = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     learning = docs.where("learn")
-    sample = learning.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
-    model = train_model(sample, file)
-    common = [bytes(r.word) for r in count_words(sample).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
-    counts = {bytes(r.word): r.n for r in count_words(learning, frozenset(common)).collect()}
+    model = train_model(learning.where("doc_id is not null"), file)
+    counts = {bytes(r.word): r.n for r in count_words(learning).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()}
     ends = learning.count()
     shared = docs.sparkSession.sparkContext.broadcast((model, counts))
     in_common = float(max(1, sum(counts.values())))

@@ -72,3 +72,16 @@ def test_odd_rows(spark):
     rows = tl.text_likelihood(docs, docs.doc_id == 1).collect()
     assert len(rows) == 4 and all(math.isfinite(r.score) and math.isfinite(r.base_score) for r in rows)
     assert tl.text_likelihood(docs.limit(0), docs.doc_id == 1).count() == 0
+
+
+def test_every_window_is_drawn(monkeypatch):
+    drawn, places = [], np.arange(700)
+    monkeypatch.setattr(am, "gradient", lambda w, part, counts: (drawn.extend(part), {})[0:2])
+    am.train({}, places, None, 3, 0.01)
+    assert sorted(drawn) == places.tolist()
+
+
+def test_scores_do_not_depend_on_partitions(spark):
+    docs = spark.createDataFrame([(n, f"made up text {n % 5} of some words") for n in range(40)], "doc_id long, text string")
+    one, many = ({r.doc_id: r.score for r in tl.text_likelihood(d, d.doc_id > 4).collect()} for d in (docs.coalesce(1), docs.repartition(20)))
+    assert all(math.isclose(one[n], many[n], rel_tol=1e-4) for n in one)
