@@ -47,7 +47,7 @@ def as_bytes(ids: Iterable[int]) -> bytes:
     return values.tobytes()
 
 
-class _Recent(dict):
+class Recent(dict):
     """Encodings of recently seen pieces; at most ``2 * size`` are kept."""
 
     def __init__(self, compute, size: int):
@@ -91,7 +91,7 @@ class BytePairTokenizer:
         self.merged = [vocab[left + right] for left, right in merges]
         self.split_special = re.compile("|".join(f"({re.escape(t)})" for t in self.special) or r"(?!)")
         self.library_split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
-        self.recent = _Recent(self._merge, remembered)
+        self.recent = Recent(self._merge, remembered)
 
     def _merge(self, piece: str) -> bytes:
         ids = list(map(self.byte_ids.__getitem__, piece.encode("utf-8")))

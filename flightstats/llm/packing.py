@@ -17,6 +17,7 @@ size, when the rounds are over.
 from __future__ import annotations
 
 import functools
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
@@ -28,40 +29,48 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from flightstats.llm.bpe import as_bytes
+from flightstats.llm.bpe import BEYOND_LATIN, LETTER, NUMBER, SPACE, Recent, as_bytes
 from flightstats.llm.text import load_documents, tokenizer_file
 from flightstats.operators.persist import materialize
 
 CAPACITY = 2048
-PIECES = "doc_id {id}, piece int, start long, length int, ids_crc32 long, part int, nth long"
+PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTER}]+|[{NUMBER}]|[^{SPACE}{LETTER}{NUMBER}]+")
+ROWS = "doc_id {id}, piece int, start long, length int, ids_crc32 long, part int, nth long"
 
 
 class WordTokenizer:
-    """Token ids of texts, for tokenizers whose tokens never hold white space.
+    """Token ids of texts, for the tokenizer that lower-cases words and marks their ends.
 
-    The library encodes each distinct run of other characters once; the ids
-    of a text are those of its runs, in order.
+    Its tokens never hold white space, so the ids of a text are those of its
+    runs of other characters, in order.  Runs of Latin text are split into
+    words, digits and punctuation here, and the library's model merges each
+    such piece; the library encodes all other runs as they are.
     """
 
-    def __init__(self, path: str, remembered: int = 500_000):
-        self.library, self.remembered = Tokenizer.from_file(path), remembered
-        self.known: dict[bytes, bytes] = {}
+    def __init__(self, path: str, remembered: int = 300_000):
+        self.library = Tokenizer.from_file(path)
+        self.merge = self.library.model.tokenize
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()) or "(?!)")
+        self.spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.runs, self.pieces = Recent(self._run, remembered), Recent(self._piece, remembered)
+
+    def _piece(self, piece: str) -> bytes:
+        spelled = piece if piece.isascii() and piece.isprintable() else self.spell(piece)[0][0]
+        return as_bytes([t.id for t in self.merge(spelled)])
+
+    def _run(self, run: bytes) -> bytes:
+        text = run.decode()
+        if text.isascii() and text.isalpha():
+            return self.pieces[text.lower()]
+        if BEYOND_LATIN.search(text) or self.special.search(text):
+            return as_bytes(self.library.encode(text, add_special_tokens=False).ids)
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text.lower())))
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; null and empty texts have none."""
-        words = (text or "").encode("utf-8", "replace").split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            new = list({w for w in words if w not in self.known})
-        if len(self.known) > self.remembered:
-            self.known, new = {}, list(set(words))
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            coded = self.library.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.known.update((w, as_bytes(c.ids)) for w, c in zip(some, coded))
-        return b"".join(map(self.known.__getitem__, words))
+        return b"".join(map(self.runs.__getitem__, (text or "").encode("utf-8", "replace").split()))
 
 
 @functools.lru_cache(maxsize=2)
@@ -141,7 +150,7 @@ def cut_into_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path:
                  pa.array(nths, pa.int64())],
                 ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"])
 
-    return docs.select("doc_id", "text").mapInArrow(pieces, PIECES.format(id=id_type))
+    return docs.select("doc_id", "text").mapInArrow(pieces, ROWS.format(id=id_type))
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, end_id: int = 0,
