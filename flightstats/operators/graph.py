@@ -55,31 +55,41 @@ class _RoundState:
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node of its undirected component.
 
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours, until no label changes.  Returns
-    ``node, component``.
+    Each round draws a random order of the nodes, merges every node into the
+    first one among itself and its neighbours, and keeps only the edges between
+    merged nodes.  About half of a chain's nodes go in a round, and far more of
+    a dense group's, so the rounds grow with the logarithm of the nodes and the
+    edges shrink from one to the next.  Returns ``node, component``.
     """
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    undirected = materialize(
-        pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), reliable=True
-    )
-    state = _RoundState(
-        undirected.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
-        .withColumn("changed", F.lit(True))
-    )
-    while True:
-        labels = state.df
-        offers = undirected.join(labels.select(F.col("node").alias("b"), "label"), "b").groupBy(
-            F.col("a").alias("node")
-        ).agg(F.min("label").alias("offer"))
-        stats = state.advance(labels.join(offers, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
-        ), F.count_if("changed").alias("changed"))
-        if stats.changed == 0:
-            break
-    return state.df.select("node", F.col("label").alias("component"))
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+    nodes = materialize(ends.select(F.explode(F.array("a", "b")).alias("node")).distinct(), reliable=True)
+
+    def between(pairs: DataFrame) -> DataFrame:
+        return materialize(pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+                           reliable=True)
+
+    links, merges = between(ends), []
+    while not links.isEmpty():
+        turn = F.lit(len(merges))
+        order = F.min(F.struct(F.xxhash64("b", turn).alias("draw"), "b")).alias("best")
+        own = F.struct(F.xxhash64("a", turn).alias("draw"), F.col("a").alias("b"))
+        merged = materialize(
+            links.union(links.select("b", "a")).groupBy("a").agg(order)
+            .select("a", F.least("best", own)["b"].alias("into")), reliable=True)
+        merges.append(merged)
+        links = between(
+            links.join(merged.withColumnRenamed("into", "one"), "a")
+            .join(merged.select(F.col("a").alias("b"), F.col("into").alias("other")), "b")
+            .select(F.col("one").alias("a"), F.col("other").alias("b")))
+    if not merges:
+        return nodes.select("node", F.col("node").alias("component"))
+    last = merges.pop()
+    while merges:  # from the last and smallest merge back to the first
+        last = merges.pop().join(last.select(F.col("a").alias("into"), F.col("into").alias("end")), "into", "left").select(
+            "a", F.coalesce("end", "into").alias("into"))
+    found = materialize(nodes.join(last.withColumnRenamed("a", "node"), "node", "left").select(
+        "node", F.coalesce("into", "node").alias("into")), reliable=True)
+    return found.join(found.groupBy("into").agg(F.min("node").alias("component")), "into").select("node", "component")
 
 
 def reachable_hops(edges: DataFrame, start: str, nodes: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -149,3 +159,40 @@ def pagerank(weights: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         if stats.change < tol:
             return state.df.select("node", "score")
     raise RuntimeError(f"PageRank still changes by {stats.change:g} after {max_rounds} rounds")
+
+
+def betweenness(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """How many shortest paths between other nodes pass through each node.
+
+    ``edges`` are directed; repeats and loops don't matter.  For every ordered
+    pair of nodes that a path connects, a node between them scores the share
+    of their shortest paths that it lies on.  All starts are searched at once,
+    one round per edge of distance: the paths are counted on the way out and
+    the shares summed up on the way back, so no path is listed.  Returns
+    ``node, score`` for every end of an edge.
+    """
+    ends = materialize(edges.select(F.col(src).alias("node"), F.col(dst).alias("next")).distinct(), reliable=True)
+    nodes = ends.select(F.explode(F.array("node", "next")).alias("node")).distinct()
+    links = ends.where("node != next")
+    level = materialize(nodes.select(F.col("node").alias("start"), "node", F.lit(1.0).alias("paths")), reliable=True)
+    levels, seen = [], level.select("start", "node")
+    while not level.isEmpty():
+        levels.append(level)
+        onward = level.join(links, "node").groupBy("start", F.col("next").alias("node")).agg(F.sum("paths").alias("paths"))
+        level = materialize(onward.join(seen, ["start", "node"], "left_anti"), reliable=True)
+        seen = seen.unionByName(level.select("start", "node"))
+    passed, below = [], None
+    for level in reversed(levels[1:]):
+        if below is None:
+            own = level.withColumn("share", F.lit(0.0))
+        else:
+            back = below.select("start", F.col("node").alias("next"), ((1 + F.col("share")) / F.col("paths")).alias("part")).join(
+                links, "next").groupBy("start", "node").agg(F.sum("part").alias("part"))
+            own = level.join(back, ["start", "node"], "left").select(
+                "start", "node", "paths", (F.col("paths") * F.coalesce("part", F.lit(0.0))).alias("share"))
+        below = materialize(own, reliable=True)
+        passed.append(below.select("node", "share"))
+    scores = nodes.withColumn("share", F.lit(0.0))
+    for shares in passed:
+        scores = scores.unionByName(shares)
+    return scores.groupBy("node").agg(F.sum("share").alias("score"))
