@@ -12,9 +12,8 @@ Four differing bits over three segments leave either
   keys join the codewords near both.
 
 So every pair within four bits shares a key, and the distance is checked on
-the fingerprints themselves.  Groups are found without listing their pairs:
-each key first links its members to its first one and to their neighbours, and
-only members that are still in different groups are then compared.
+the fingerprints themselves.  Groups are found without listing all pairs of a
+key; see ``link_fingerprints``.
 """
 
 from __future__ import annotations
@@ -104,40 +103,96 @@ def golay_keys(prints: str | Column) -> Column:
     return keys_of(prints)
 
 
+def _compared(rows: DataFrame, key: list[str], max_bits: int) -> DataFrame:
+    """Compare members of each key: with its first one and with the two before them.
+
+    Adds ``members``, their number, and ``near``, the compared nodes within
+    ``max_bits``.  That covers all pairs of up to four members.
+    """
+    def close(other: Column) -> Column:
+        return F.bit_count(F.col("m.fingerprint").bitwiseXOR(other["fingerprint"])) <= max_bits
+
+    whole = Window.partitionBy(*key)
+    order = whole.orderBy("m")
+    rows = rows.withColumn("members", F.count("m").over(whole)).withColumn(
+        "near", F.array(F.min("m").over(whole), F.lag("m").over(order), F.lag("m", 2).over(order))).where("members > 1")
+    near = F.filter("near", lambda o: o.isNotNull() & (o["node"] != F.col("m.node")) & close(o))
+    return materialize(rows.withColumn("near", F.transform(near, lambda o: o["node"])).where("members > 4 or size(near) > 0"),
+                       reliable=True)
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, fingerprint, own`` with the groups ``src`` and ``dst`` of each link made one."""
+    joined = connected_components(links).select(F.col("node").alias("own"), "component")
+    return materialize(groups.join(joined, "own", "left").select("node", "fingerprint", F.coalesce("component", "own").alias("own")),
+                       reliable=True)
+
+
+def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The distinct pairs of groups that ``src, dst`` pairs of nodes connect."""
+    own, its = (groups.select(F.col("node").alias(end), F.col("own").alias(name)) for end, name in (("src", "own"), ("dst", "its")))
+    return pairs.join(own, "src").join(its, "dst").where("own != its").select(F.col("own").alias("src"), F.col("its").alias("dst")).distinct()
+
+
+def _undecided(compared: DataFrame, key: list[str], groups: DataFrame) -> DataFrame:
+    """Members of large keys that still hold more than one group, with their groups."""
+    whole = Window.partitionBy(*key)
+    crowded = compared.where("members > 4").select(*key, "m", F.col("m.node").alias("node"))
+    return crowded.join(groups.select("node", "own"), "node").withColumn(
+        "mixed", F.min("own").over(whole) != F.max("own").over(whole)).where("mixed").select(*key, "m", "own")
+
+
+def _balls(bits: int) -> np.ndarray:
+    """All 64-bit words with at most ``bits`` bits set."""
+    words = [sum(1 << b for b in some) for n in range(bits + 1) for some in itertools.combinations(range(64), n)]
+    return np.array(words, np.uint64).view(np.int64)
+
+
 def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Group fingerprints that are linked, directly or over others.
 
     ``prints`` has one row per distinct ``fingerprint`` and its ``node``, a
-    value that orders them.  Returns ``node, component`` (the smallest node
-    of the group) for those with at least one link.
+    value that orders them.  Returns ``node, component``, the smallest node of
+    the group.
+
+    No key ever lists its pairs.  Its members are compared with three others
+    each, and one link a member gives the first groups.  Keys whose members
+    are then still in different groups are split by five blocks of bits, of
+    which four differing bits leave one equal, and compared again.  What large
+    keys remain lie in dense clouds: there each fingerprint names all words
+    within half the distance, and any two that name the same word are linked.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the keys cover at most {MAX_BITS} differing bits")
-    def close(a: Column, b: Column) -> Column:
-        return F.bit_count(a["fingerprint"].bitwiseXOR(b["fingerprint"])) <= max_bits
-
-    # Each member is compared with the first of its key and the two before it:
-    # all pairs of up to four members, and a star over larger keys.
-    key = Window.partitionBy("key")
-    order = key.orderBy("a")
-    shared = materialize(
-        prints.select(F.struct("node", "fingerprint").alias("a"), F.explode(golay_keys("fingerprint")).alias("key"))
-        .select("a", "key", F.count("a").over(key).alias("members"),
-                F.array(F.min("a").over(key), F.lag("a").over(order), F.lag("a", 2).over(order)).alias("others"))
-        .where("members > 1")
-        .withColumn("others", F.filter("others", lambda o: o.isNotNull() & (o != F.col("a")) & close(F.col("a"), o)))
-        .where("members > 4 or size(others) > 0"), reliable=True)
-    stars = materialize(shared.select(F.col("a.node").alias("src"), F.explode("others").alias("b")).select(
-        "src", F.col("b.node").alias("dst")).distinct(), reliable=True)
-    groups = connected_components(stars)
-    left = shared.where("members > 4").select("key", "a").join(
-        groups.withColumnRenamed("node", "linked"), F.col("a.node") == F.col("linked"), "left"
-    ).select("key", "a", F.coalesce("component", "a.node").alias("own"))
-    other = left.select("key", F.col("a").alias("b"), F.col("own").alias("its"))
-    bridges = materialize(
-        left.join(other, "key").where(F.col("own") < F.col("its")).where(close(F.col("a"), F.col("b")))
-        .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct(), reliable=True)
-    return connected_components(stars.union(bridges)) if not bridges.isEmpty() else groups
+    member = F.struct("node", "fingerprint").alias("m")
+    by_key = _compared(prints.select(member, F.explode(golay_keys("fingerprint")).alias("key")), ["key"], max_bits)
+    near = by_key.select(F.col("m.node").alias("src"), F.explode("near").alias("dst"))
+    groups = _merged(prints.select("node", "fingerprint", F.col("node").alias("own")), near.groupBy("src").agg(F.min("dst").alias("dst")))
+    groups = _merged(groups, _across(near, groups))
+
+    undecided = _undecided(by_key, ["key"], groups)
+    blocks = F.array(*(F.struct(F.lit(n).alias("n"), F.shiftrightunsigned("m.fingerprint", 13 * n).bitwiseAND(8191).alias("bits"))
+                       for n in range(5)))
+    by_block = _compared(undecided.select("key", "m", F.explode(blocks).alias("block")), ["key", "block"], max_bits)
+    if by_block.isEmpty():
+        return groups.select("node", F.col("own").alias("component"))
+    groups = _merged(groups, _across(by_block.select(F.col("m.node").alias("src"), F.explode("near").alias("dst")), groups))
+
+    words, inner = _balls(-(-max_bits // 2)), len(_balls(max_bits // 2))
+
+    @F.pandas_udf("array<long>")
+    def ball(values: pd.Series) -> pd.Series:
+        return pd.Series([words ^ v for v in values.to_numpy(np.int64)], dtype=object)
+
+    # Two fingerprints are near each other if one names a word from within half
+    # the distance, rounded down, and the other from within half, rounded up.
+    clouds = _undecided(by_block, ["key", "block"], groups).select("m.fingerprint", "own").distinct()
+    named = clouds.select("own", F.posexplode(ball("fingerprint")).alias("place", "word")).groupBy("word", "own").agg(
+        F.min("place").alias("place"))
+    first = F.min(F.when(F.col("place") < inner, F.col("own"))).over(Window.partitionBy("word"))
+    shared = named.withColumn("its", first).where("own != its")
+    groups = _merged(groups, shared.select(F.col("own").alias("src"), F.col("its").alias("dst")).distinct())
+    return groups.select("node", F.col("own").alias("component"))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 4, max_bits: int = MAX_BITS,
