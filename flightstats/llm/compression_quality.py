@@ -38,9 +38,16 @@ def _pieces(text: str | None) -> list[bytes]:
     return [data[at:at + PIECE] for at in range(0, len(data), PIECE)]
 
 
-def build_dictionary(texts: list[str]) -> bytes:
-    """A trained dictionary, or the texts' own bytes when there are too few to train on."""
-    pieces = [p for t in texts for p in _pieces(t)[:8]]
+def build_dictionary(texts: list[str], per_text: int = 8) -> bytes:
+    """A trained dictionary, or the texts' own bytes when there are too few to train on.
+
+    Learns from ``per_text`` pieces of each text, spread evenly over it, so that
+    long texts don't drown the others.
+    """
+    pieces = []
+    for own in map(_pieces, texts):
+        count = min(per_text, len(own))
+        pieces += [own[n * len(own) // count] for n in range(count)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces, level=3).as_bytes()
     except zstandard.ZstdError:

@@ -21,12 +21,19 @@ Tree = Mapping[str, Mapping[str, Mapping[int, float]]]  # region -> rack -> shar
 SLOT_BUCKETS = 1024
 
 
-def balanced_tree(shards: int, per_rack: int = 2, racks: int = 2) -> Tree:
-    """Equal shards 0 to ``shards - 1``, filling one region after another."""
+def shard_tree(shards: int, founded: int = 16, per_rack: int = 2, racks: int = 2) -> Tree:
+    """Equal shards 0 to ``shards - 1``.
+
+    The first ``founded`` shards fill one region after another; every later one
+    has a region of its own.  So from ``founded`` shards on, one more shard only
+    takes documents into itself.
+    """
     tree: dict = {}
-    for shard in range(shards):
+    for shard in range(min(shards, founded)):
         region, place = divmod(shard, per_rack * racks)
         tree.setdefault(f"region{region}", {}).setdefault(f"rack{place // per_rack}", {})[shard] = 1.0
+    for shard in range(founded, shards):
+        tree = with_new_region(tree, shard)
     return tree
 
 
@@ -74,18 +81,23 @@ def with_slots(placed: DataFrame, id_col: str = "doc_id") -> DataFrame:
     Each shard is cut into buckets by a hash of the id; rows are numbered
     within their bucket, after the rows of the shard's earlier buckets.
     """
-    bucketed = placed.withColumn("bucket", F.pmod(F.hash(id_col), F.lit(SLOT_BUCKETS)))
+    row = F.struct(*placed.columns).alias("row")
+    bucketed = placed.select(row, "shard", F.pmod(F.hash(id_col), F.lit(SLOT_BUCKETS)).alias("bucket"))
     keys = ["shard", "bucket"]
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     counts = bucketed.groupBy(*keys).count()
     offsets = counts.select(*keys, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset"))
-    own = F.row_number().over(Window.partitionBy(*keys).orderBy(id_col))
-    return bucketed.withColumn("slot", own - 1).join(offsets, keys).withColumn(
-        "slot", F.col("slot") + F.col("offset")).drop("bucket", "offset")
+    own = F.row_number().over(Window.partitionBy(*keys).orderBy(f"row.{id_col}"))
+    return bucketed.withColumn("nth", own - 1).join(offsets, keys).select("row.*", (F.col("nth") + F.col("offset")).alias("slot"))
 
 
 def write_shards(docs: DataFrame, path: str, tree: Tree, id_col: str = "doc_id", files_per_shard: int = 8) -> None:
-    """Write whole documents to one folder per shard, ``shard=N`` below ``path``."""
+    """Write whole documents to one folder per shard, ``shard=N`` below ``path``.
+
+    An own ``shard`` column of the documents is kept as ``shard_of_input``.
+    """
+    if "shard" in docs.columns:
+        docs = docs.withColumnRenamed("shard", "shard_of_input")
     docs.withColumn("shard", place(id_col, tree)).repartition(
         "shard", F.pmod(F.hash(id_col), F.lit(files_per_shard))).write.partitionBy("shard").parquet(path)
 
@@ -93,14 +105,14 @@ def write_shards(docs: DataFrame, path: str, tree: Tree, id_col: str = "doc_id",
 def document_shards(spark: SparkSession, source: str, shards: int = 16) -> DataFrame:
     """Every document's shard and slot, and where it goes when one shard is added.
 
+    From 16 shards on, ``grown_shard`` is the ``shard`` of a run with one more.
     Only the id decides.  A null text has size 1 and the checksum of an empty
     one; rows without an id share a shard; repeated rows get slots of their own.
     """
-    tree = balanced_tree(shards)
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     placed = load_documents(spark, source).select(
         "doc_id", (F.octet_length(data) + 1).cast("long").alias("size"), F.crc32(data).alias("text_crc32"),
-        F.lit("key").alias("law"), place("doc_id", tree).alias("shard"),
-        place("doc_id", with_new_region(tree, shards)).alias("grown_shard"))
+        F.lit("key").alias("law"), place("doc_id", shard_tree(shards)).alias("shard"),
+        place("doc_id", shard_tree(shards + 1)).alias("grown_shard"))
     return with_slots(placed).select(
         "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), "grown_shard")

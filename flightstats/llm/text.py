@@ -43,17 +43,29 @@ def held_out(doc_id: str | Column, parts: int, part: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % parts == part
 
 
+def spread_over(text: str | Column, chars: int, pieces: int = 10) -> Column:
+    """A text of at most ``chars`` characters as it is, a longer one as that much of it, in pieces spread from start to end."""
+    text = F.col(text) if isinstance(text, str) else text
+    size = chars // pieces
+    start = F.floor((F.length(text) - size) / (pieces - 1))
+    parts = F.array(*(F.substring(text, (1 + start * n).cast("int"), F.lit(size)) for n in range(pieces)))
+    return F.when(F.length(text) > chars, F.array_join(parts, "\n")).otherwise(text)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, per_class: int,
                     chars: int = 20_000) -> list[tuple[str, int]]:
     """Texts and 0/1 labels to fit a classifier on, collected to the driver.
 
-    At most ``per_class`` rows of each label for which ``learn`` holds,
-    chosen by a hash of their id, and ``chars`` characters of each text, so
+    At most ``per_class`` ids of each label for which ``learn`` holds, chosen by
+    a hash of the id, with one text each (the smallest, if an id repeats) of
+    at most about ``chars`` characters, taken from all over a longer text.  So
     the sample stays below ``2 * per_class * chars`` characters at any scale.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & learn)
     known = known.groupBy("doc_id").agg(F.max(label).alias("label"))
     chosen = [known.where(F.col("label") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for v in (0, 1)]
     sample = F.broadcast(chosen[0].union(chosen[1]))  # at most 2 * per_class ids
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", F.substring("text", 1, chars), "label")
+    rows = docs.select("doc_id", "text").join(sample, "doc_id").select(
+        "doc_id", spread_over("text", chars).alias("text"), "label").groupBy("doc_id").agg(
+        F.min("text").alias("text"), F.max("label").alias("label"))
     return [(text or "", value) for _, text, value in sorted(rows.collect(), key=lambda r: (hash(r[0]), r[0]))]

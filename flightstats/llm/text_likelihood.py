@@ -7,7 +7,7 @@ are averaged, twice.  Word counts come from the same documents.
 A word's probability mixes the model's, read in context, with the word's
 share of the corpus:
 
-    p(word) = 0.75 * model(word | context) + 0.10 * c / frequent   (frequent words)
+    p(word) = 0.75 * model(word | context) + 0.10 * c / frequent   (frequent words and the end of a text)
                                            + 0.15 * c / others     (all other known words)
 
 Counts of frequent words (at most ``FREQUENT``) are sent to all tasks; the
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,16 +68,21 @@ def _subwords(tokens, words: list[bytes]) -> bytes:
 
 def train_model(docs: DataFrame, file: str) -> am.Scorer:
     """Train on all the texts given; every partition takes part with its own windows."""
+    ids = len(tokenizer(file).strings)
+    kind = "<u2" if ids <= 1 << 16 else "<u4"
+
     def encode(batches):
         for batch in batches:
-            coded = [_subwords(tokenizer(file), words_of(t.as_py())) for t in batch["text"]]
+            coded = [np.frombuffer(_subwords(tokenizer(file), words_of(t.as_py())), "<u4").astype(kind).tobytes() for t in batch["text"]]
             yield _table("ids", pa.array(coded, pa.binary()))
 
-    coded = materialize(docs.select("text").mapInArrow(encode, "ids binary"), reliable=True)
-    ids = len(tokenizer(file).strings)
+    # Large enough parts to train on; an id stands for about three bytes of text.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, int(size / (3 * am.SCORED * ROUNDS * LEAST_STEPS * BATCH)))
+    coded = docs.select("text").mapInArrow(encode, "ids binary").repartition(parts).persist(StorageLevel.DISK_ONLY)
 
     def texts(batches, place=None) -> list[np.ndarray]:
-        own = [np.frombuffer(v.as_py(), "<u4") for batch in batches for v in batch["ids"]]
+        own = [np.frombuffer(v.as_py(), kind) for batch in batches for v in batch["ids"]]
         return own if place is None else [place[t] for t in own]
 
     def totals(count, schema="key long, n long"):
@@ -110,8 +115,6 @@ def train_model(docs: DataFrame, file: str) -> am.Scorer:
     follows[keys] = n
     follows = follows.reshape(size, size)
     weights = am.new_weights(size, follows.sum(axis=0))
-    windows = coded.agg(F.sum(F.ceil((F.octet_length("ids") / 4 + 1) / am.SCORED))).first()[0] or 0
-    parts = coded.repartition(max(1, int(windows) // (ROUNDS * LEAST_STEPS * BATCH)))
     shapes = {name: value.shape for name, value in weights.items()}
     context = coded.sparkSession.sparkContext
     shared = context.broadcast((vocabulary.place, follows))
@@ -123,7 +126,7 @@ def train_model(docs: DataFrame, file: str) -> am.Scorer:
             place, corpus = shared.value
             own = sorted(v.as_py() for batch in batches for v in batch["ids"])  # the same order in every round
             if own:
-                places = am.windows([place[np.frombuffer(v, "<u4")] for v in own])[0]
+                places = am.windows([place[np.frombuffer(v, kind)] for v in own])[0]
                 places = places[turn::ROUNDS] if len(places) >= ROUNDS else places
                 steps = max(LEAST_STEPS, -(-len(places) // BATCH))
                 better = am.train(start.value, places, corpus, steps, 0.02 / (1 + turn), seed=turn, batch=BATCH)
@@ -131,11 +134,12 @@ def train_model(docs: DataFrame, file: str) -> am.Scorer:
                 yield _table("at value weight", pa.array(np.arange(len(flat))), pa.array(flat * len(places)),
                              pa.array(np.full(len(flat), float(len(places)))))
 
-        mean = parts.mapInArrow(improve, "at long, value double, weight double").groupBy("at").agg(
+        mean = coded.mapInArrow(improve, "at long, value double, weight double").groupBy("at").agg(
             (F.sum("value") / F.sum("weight")).alias("value")).toPandas().sort_values("at")["value"].to_numpy(np.float32)
         if len(mean):
             cuts = np.cumsum([int(np.prod(s)) for s in shapes.values()])[:-1]
             weights = {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(mean, cuts))}
+    coded.unpersist()
     return am.Scorer(weights, vocabulary, follows)
 
 
@@ -155,7 +159,7 @@ def text_likelihood(docs: DataFrame, learn: Column, tokenizer_path: str | None =
     counts = {bytes(r.word): r.n for r in count_words(learning).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()}
     ends = learning.count()
     shared = docs.sparkSession.sparkContext.broadcast((model, counts))
-    in_common = float(max(1, sum(counts.values())))
+    in_common = float(max(1, sum(counts.values()) + ends))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, counts = shared.value
@@ -178,8 +182,9 @@ def text_likelihood(docs: DataFrame, learn: Column, tokenizer_path: str | None =
                     each = np.add.reduceat(ids, np.cumsum(sizes) - sizes) if own else np.zeros(0)
                     usual = known > 0
                     mixed = np.log10(MODEL * 10.0 ** each[usual] + COMMON * known[usual] / in_common).sum()
+                    mixed += np.log10(MODEL * 10.0 ** ids[-1] + COMMON * ends / in_common)
                     others = np.flatnonzero(~usual)
-                    out.append((row, len(own) + 1, int(usual.sum()), float(np.log10(known + 1.0).sum()), float(mixed + ids[-1]),
+                    out.append((row, len(own) + 1, int(usual.sum()), float(np.log10(known + 1.0).sum()), float(mixed),
                                 np.array([xxhash.xxh64_intdigest(own[n]) for n in others], np.uint64).view(np.int64),
                                 each[others].astype(np.float32)))
                     row += 1

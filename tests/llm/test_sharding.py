@@ -25,7 +25,7 @@ def test_shares_follow_weights_and_growth_moves_rows_only_into_the_new_shard(spa
 
 
 def test_a_changed_weight_moves_rows_only_within_its_subtree_or_across_its_edge(spark):
-    tree = sharding.balanced_tree(8)
+    tree = sharding.shard_tree(8)
     before = placed(spark, tree)
     changed = {**tree, "region0": {**tree["region0"], "rack0": {0: 2.0, 1: 1.0}}}
     after = placed(spark, changed)
@@ -48,6 +48,27 @@ def test_document_shards(spark, tmp_path):
 
 def test_files_per_shard(spark, tmp_path):
     docs = spark.createDataFrame([(n, "x" * n) for n in range(100)], "doc_id long, text string")
-    sharding.write_shards(docs, f"{tmp_path}/shards", sharding.balanced_tree(4))
+    sharding.write_shards(docs, f"{tmp_path}/shards", sharding.shard_tree(4))
     back = spark.read.parquet(f"{tmp_path}/shards")
-    assert back.count() == 100 and back.where(back.shard != sharding.place("doc_id", sharding.balanced_tree(4))).count() == 0
+    assert back.count() == 100 and back.where(back.shard != sharding.place("doc_id", sharding.shard_tree(4))).count() == 0
+
+
+def test_one_more_shard_takes_rows_only_into_itself(spark, tmp_path):
+    trees = {n: placed(spark, sharding.shard_tree(n)) for n in (16, 17, 18, 19)}
+    for n in (16, 17, 18):
+        before, after = trees[n], trees[n + 1]
+        assert {after[k] for k in before if after[k] != before[k]} == {n}
+    spark.range(3000).selectExpr("id as doc_id", "'x' as text").write.parquet(f"{tmp_path}/documents.parquet")
+    for n in (16, 17, 18):
+        grown = {r.doc_id: r.grown_shard for r in sharding.document_shards(spark, str(tmp_path), n).collect()}
+        assert grown == {r.doc_id: r.shard for r in sharding.document_shards(spark, str(tmp_path), n + 1).collect()}
+
+
+def test_empty_tables_and_columns_of_the_same_name(spark, tmp_path):
+    docs = spark.createDataFrame([(n, n, n, n) for n in range(50)], "doc_id long, shard long, bucket long, offset long")
+    sharding.write_shards(docs, f"{tmp_path}/shards", sharding.shard_tree(4))
+    assert {(r.doc_id, r.shard_of_input, r.bucket) for r in spark.read.parquet(f"{tmp_path}/shards").collect()} == {(n, n, n) for n in range(50)}
+    slots = sharding.with_slots(docs.withColumn("shard", docs.shard % 2))
+    assert slots.columns == ["doc_id", "shard", "bucket", "offset", "slot"] and slots.where("bucket = offset").count() == 50
+    docs.limit(0).selectExpr("doc_id", "'x' as text").write.parquet(f"{tmp_path}/documents.parquet")
+    assert sharding.document_shards(spark, str(tmp_path)).count() == 0
