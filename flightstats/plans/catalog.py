@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from flightstats.plans import (
     corrections,
     countfiles,
+    deliveries,
     estimates,
     extraction,
+    journeys,
     maintenance,
     metrics,
     models,
     network,
+    patterns,
     quality,
     rankings,
     service,
@@ -47,6 +50,15 @@ JOBS: dict[str, Job] = {
     "route_service_periods": service.route_service_periods,
     "departures_forecast_by_origin": service.departures_forecast_by_origin,
     "one_stop_itineraries": service.one_stop_itineraries,
+    "earliest_arrival_from_origin": journeys.earliest_arrival_from_origin,
+    "inbound_delay_at_departure": journeys.inbound_delay_at_departure,
+    "ranking_changes_by_delivery": deliveries.ranking_changes_by_delivery,
+    "delay_quantiles_any_period": patterns.delay_quantiles_any_period,
+    "airport_betweenness": network.airport_betweenness,
+    "on_time_change_points": patterns.on_time_change_points,
+    "late_flight_patterns": patterns.late_flight_patterns,
+    "carrier_punctuality_adjusted": patterns.carrier_punctuality_adjusted,
+    "extraction_reconciliation": quality.extraction_reconciliation,
     "quarantine_raw_lines": quality.quarantine_raw_lines,
     "raw_file_quality_report": quality.raw_file_quality_report,
     "validate_extract_records": quality.validate_extract_records,

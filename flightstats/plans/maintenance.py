@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,14 +39,22 @@ OUTPUT_COLUMNS = ("file_id", "line_no", *FLIGHT_FIELDS)
 
 # --- Merging re-issued files into a keyed table ----------------------------
 
-def listed_clean_flights(spark: SparkSession, source: str) -> DataFrame:
-    """Clean flights of the raw lines of listed files, with the file's receipt time."""
+def listed_clean_flights(spark: SparkSession, source: str, extra: Sequence[tuple[str, int]] = ()) -> DataFrame:
+    """Clean flights of the raw lines of listed files, with the file's receipt time.
+
+    ``extra`` names further text fields by their position in the line.
+    """
     raw = load_table(spark, source, "ontime_raw")
     files = load_table(spark, source, "ontime_files").select("file_id", "received_at")
-    flights = clean_raw_lines(raw)
+    flights = clean_raw_lines(raw, extra)
     return join_small(flights, files, "file_id")
 
 
+def current_flights(spark: SparkSession, source: str, extra: Sequence[tuple[str, int]] = ()) -> DataFrame:
+    """The latest-received version of every flight of the listed files, with ``extra`` fields of its line."""
+    return latest_per_key(listed_clean_flights(spark, source, extra), FLIGHT_KEY, VERSION_ORDER)
+
+
 def merge_versions(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Merge flight records into a keyed table: the latest-received version of each key wins.
 

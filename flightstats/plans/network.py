@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstats.functions import is_valid_airport
-from flightstats.operators.graph import connected_components, pagerank, reachable_hops
+from flightstats.operators.graph import betweenness, connected_components, pagerank, reachable_hops
 from flightstats.operators.persist import materialize
 from flightstats.operators.ranking import top_k
 from flightstats.plans.inputs import clean_extract
@@ -59,3 +59,12 @@ def airport_pagerank(spark: SparkSession, source: str, damping: float = 0.85) ->
         F.col("origin").alias("src"), F.col("dest").alias("dst")
     ).agg(F.count(F.lit(1)).cast("double").alias("w"))
     return pagerank(weights, damping).select(F.col("node").alias("airport"), "score")
+
+
+def airport_betweenness(spark: SparkSession, source: str) -> DataFrame:
+    """Airports by the shortest connections between others that pass through them: where a closure hurts most."""
+    flown = clean_extract(spark, source).where(
+        is_valid_airport("origin") & is_valid_airport("dest") & (F.col("origin") != F.col("dest"))
+        & ~F.coalesce(F.col("cancelled") == 1, F.lit(False)))
+    scores = betweenness(flown.select(F.col("origin").alias("src"), F.col("dest").alias("dst")).distinct())
+    return scores.select(F.col("node").alias("airport"), "score")

@@ -14,14 +14,17 @@ from flightstats.functions import (
     parse_decimal,
 )
 from flightstats.operators.joins import join_small
-from flightstats.plans.inputs import clean_extract, clean_raw, raw_fields
+from flightstats.operators.persist import materialize
+from flightstats.plans.inputs import clean_extract, clean_raw, clean_raw_lines, raw_fields
 from flightstats.schema import (
     FLIGHT_FIELDS,
     MIN_RAW_TOKENS,
     SCHEDULED_DEPARTURE_POSITION,
     TAIL_NUMBER_POSITION,
 )
+from flightstats.session import fresh_work_dir
 from flightstats.sources.tables import load_table
+from flightstats.sources.versions import next_version_path
 
 
 def _flag(cond: Column) -> Column:
@@ -230,3 +233,34 @@ def aircraft_daily_rotations(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+
+
+# --- Raw files against extracted records -------------------------------------
+
+def record_copies(raw: DataFrame, extracted: DataFrame) -> DataFrame:
+    """Each distinct typed record with its number of copies on both sides.
+
+    Copies are counted before the shuffle, so a record repeated many times
+    moves as one row.
+    """
+    sides = [df.select(*FLIGHT_FIELDS, F.lit(own).alias("raw"), F.lit(1 - own).alias("extract"))
+             for df, own in ((raw, 1), (extracted, 0))]
+    return sides[0].unionByName(sides[1]).groupBy(*FLIGHT_FIELDS).agg(
+        F.sum("raw").alias("raw_copies"), F.sum("extract").alias("extract_copies"))
+
+
+def extraction_reconciliation(spark: SparkSession, source: str, differences: str | None = None) -> DataFrame:
+    """Per month, how many raw flights the extracted files hold, miss or have too many.
+
+    A line stored twice in a raw file counts once.  Records whose numbers of
+    copies differ are written, with both numbers, as a new version below
+    ``differences``; without it, below the session's checkpoint folder.
+    """
+    lines = load_table(spark, source, "ontime_raw").dropDuplicates(["file_id", "line_no"])
+    copies = materialize(record_copies(clean_raw_lines(lines), clean_extract(spark, source)), reliable=True)
+    path = next_version_path(spark, differences or fresh_work_dir(spark, "record-differences"))
+    copies.where("raw_copies != extract_copies").write.parquet(path)
+    matched = F.sum(F.least("raw_copies", "extract_copies"))
+    return copies.groupBy(F.trunc("flight_date", "month").alias("month")).agg(
+        F.sum("raw_copies").alias("raw_records"), F.sum("extract_copies").alias("extract_records"), matched.alias("matched"),
+        (F.sum("raw_copies") - matched).alias("missing"), (F.sum("extract_copies") - matched).alias("extra"))

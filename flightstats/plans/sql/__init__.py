@@ -4,18 +4,20 @@ Each ``<job>.sql`` file holds the query of one job over the stored tables,
 registered as views under their table names.  A first line
 ``-- uses: <cte>`` prepends a shared common table expression
 (the ``cte_*.sql`` files), which spells out the
-cleaning rules once.  The tests compare every job with its SQL.
+cleaning rules once; ``{{cte}}`` puts one inside a subquery.  The tests compare every job with its SQL.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 USES_PREFIX = "-- uses:"
 
 
 def _read(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(cte_\w+)\}\}", lambda cte: _read(cte[1]).strip(), text)
 
 
 def available() -> list[str]:
