@@ -123,6 +123,9 @@ def _compared(rows: DataFrame, key: list[str], max_bits: int) -> DataFrame:
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """``node, fingerprint, own`` with the groups ``src`` and ``dst`` of each link made one."""
+    links = materialize(links, reliable=True)
+    if links.isEmpty():
+        return groups
     joined = connected_components(links).select(F.col("node").alias("own"), "component")
     return materialize(groups.join(joined, "own", "left").select("node", "fingerprint", F.coalesce("component", "own").alias("own")),
                        reliable=True)
