@@ -1,11 +1,13 @@
 """Command line: list the jobs, or run one on a source folder and save its result.
 
     python -m flightstats list
-    python -m flightstats run NAME --source FOLDER --out FOLDER [--format parquet|csv|json|report] [--master URL]
+    python -m flightstats run NAME --source FOLDER --out FOLDER [--format parquet|csv|json|files] [--batch N] [--master URL]
     python -m flightstats reports --archive FOLDER --out FOLDER [--records] [--master URL]
 
+With ``--format files`` a job writes the files it is known for: headerless
+text, value lists, ranking reports, a batch's folder or the corrected table.
 ``reports`` goes from the archive's own text files to the six ranking
-reports.  Reports are tab-separated text; a rerun adds a new version.
+reports.  Both add a new version on a rerun.
 """
 
 from __future__ import annotations
@@ -13,8 +15,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from flightstats.plans.archive import RANKING_COLUMNS, archive_to_reports, write_ranking
+from flightstats.plans.archive import archive_to_reports
 from flightstats.plans.catalog import JOBS
+from flightstats.plans.outputs import WRITERS, write_batch
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -24,8 +27,9 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("name", choices=sorted(JOBS))
     run.add_argument("--source", required=True, help="folder holding <table>.parquet datasets")
-    run.add_argument("--out", required=True, help="output folder (must not exist yet, except for reports)")
-    run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "report"])
+    run.add_argument("--out", required=True, help="output folder (must not exist yet, except with --format files)")
+    run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "files", "report"])
+    run.add_argument("--batch", type=int, default=None, help="extraction batch, for clean_flights_for_batch")
     run.add_argument("--master", default=None, help="Spark master; default: the environment's")
     reports = sub.add_parser("reports", help="text files to the flights table and six ranking reports")
     reports.add_argument("--archive", required=True, help="folder of monthly text files")
@@ -33,8 +37,11 @@ def main(argv: list[str] | None = None) -> int:
     reports.add_argument("--out", required=True, help="output folder; a rerun adds new versions")
     reports.add_argument("--master", default=None, help="Spark master; default: the environment's")
     args = parser.parse_args(argv)
-    if args.command == "run" and args.format == "report" and args.name not in RANKING_COLUMNS:
-        parser.error(f"a report needs one of {', '.join(RANKING_COLUMNS)}")
+    own_files = args.command == "run" and args.format in ("files", "report")
+    if own_files and args.name not in WRITERS:
+        parser.error(f"files are written by {', '.join(sorted(WRITERS))}")
+    if args.command == "run" and args.batch is not None and not (own_files and args.name == "clean_flights_for_batch"):
+        parser.error("--batch goes with clean_flights_for_batch --format files")
 
     if args.command == "list":
         for name in sorted(JOBS):
@@ -50,9 +57,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "reports":
         archive_to_reports(spark, args.archive, args.out, args.records)
         return 0
+    if args.batch is not None:
+        write_batch(spark, args.source, args.out, args.batch)
+        return 0
     result = JOBS[args.name](spark, args.source)
-    if args.format == "report":
-        write_ranking(result, args.name, args.out)
+    if own_files:
+        WRITERS[args.name](result, args.out, args.source)
         return 0
     writer = result.write.mode("errorifexists")
     if args.format == "csv":

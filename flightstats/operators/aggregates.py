@@ -26,13 +26,18 @@ def count_by(df: DataFrame, *keys: str, name: str = "flights") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def collect_values(df: DataFrame, keys: Sequence[str], col: str, out: str = "items") -> DataFrame:
+LONGEST_LIST = 100_000_000
+
+
+def collect_values(df: DataFrame, keys: Sequence[str], col: str, out: str = "items",
+                   longest: int = LONGEST_LIST) -> DataFrame:
     """Each key's values as one sorted list, one entry per row (duplicates kept).
 
     Rows are first counted per (key, value) so the shuffle carries counts,
     not flights; the list is only spelled out after the exchange.  The list
     itself is as long as the group, so it is meant for bounded groups or
-    for writing list files.
+    for writing list files; a group of more than ``longest`` rows stops the
+    job with an error that names it, and ``count_by`` gives its counts.
     """
     keys = list(keys)
     counted = df.where(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_n"))
@@ -41,7 +46,11 @@ def collect_values(df: DataFrame, keys: Sequence[str], col: str, out: str = "ite
         F.sum("_n").alias("_total"),
     )
     expanded = F.flatten(F.transform("_vc", lambda x: F.array_repeat(x["v"], x["n"].cast("int"))))
-    return grouped.select(*keys, expanded.alias(out), F.col("_total").alias(f"{out}_count"))
+    too_long = F.raise_error(F.concat(
+        F.lit("the list of "), F.to_json(F.struct(*keys)), F.lit(" would have "), F.col("_total").cast("string"),
+        F.lit(f" entries, more than {longest}; count its values instead")))
+    held = F.when(F.col("_total") <= longest, expanded).otherwise(too_long)
+    return grouped.select(*keys, held.alias(out), F.col("_total").alias(f"{out}_count"))
 
 
 def expand_values(df: DataFrame, col: str, out: str = "item", pos: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ the last checkpoint.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from flightstats.operators.persist import materialize
 from flightstats.session import checkpoint_root
 
 CHECKPOINT_EVERY = 4
+FEW_EDGES = 200_000
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -52,14 +54,36 @@ class _RoundState:
         return row
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+def _join_few(links: DataFrame) -> DataFrame:
+    """Merge the ends of a bounded number of edges in one task: ``a``, and ``into`` which node it goes."""
+    kind = links.schema["a"].dataType.simpleString()
+
+    def join(frames):
+        pairs = pd.concat(frames)
+        codes, names = pd.factorize(pd.concat([pairs["a"], pairs["b"]]))
+        into = list(range(len(names)))
+
+        def end(node: int) -> int:
+            while into[node] != node:
+                into[node] = node = into[into[node]]
+            return node
+
+        for one, other in codes.reshape(2, -1).T.tolist():
+            into[end(one)] = end(other)
+        yield pd.DataFrame({"a": names, "into": names[[end(n) for n in into]]}, dtype=names.dtype)
+
+    return links.coalesce(1).mapInPandas(join, f"a {kind}, into {kind}")
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", few: int = FEW_EDGES) -> DataFrame:
     """Label every node with the smallest node of its undirected component.
 
     Each round draws a random order of the nodes, merges every node into the
     first one among itself and its neighbours, and keeps only the edges between
     merged nodes.  About half of a chain's nodes go in a round, and far more of
     a dense group's, so the rounds grow with the logarithm of the nodes and the
-    edges shrink from one to the next.  Returns ``node, component``.
+    edges shrink from one to the next.  The last ``few`` edges are joined in one
+    task.  Returns ``node, component``.
     """
     ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
     nodes = materialize(ends.select(F.explode(F.array("a", "b")).alias("node")).distinct(), reliable=True)
@@ -69,7 +93,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
                            reliable=True)
 
     links, merges = between(ends), []
-    while not links.isEmpty():
+    while left := links.limit(few + 1).count():
+        if left <= few:
+            merges.append(materialize(_join_few(links), reliable=True))
+            break
         turn = F.lit(len(merges))
         order = F.min(F.struct(F.xxhash64("b", turn).alias("draw"), "b")).alias("best")
         own = F.struct(F.xxhash64("a", turn).alias("draw"), F.col("a").alias("b"))

@@ -36,6 +36,7 @@ JOBS: dict[str, Job] = {
     "arrival_delay_regression": models.arrival_delay_regression,
     "upsert_flights_from_reissues": maintenance.upsert_flights_from_reissues,
     "incremental_clean_new_files": maintenance.incremental_clean_new_files,
+    "disruption_sessions": streaming.disruption_sessions,
     "streaming_clean_flights": streaming.streaming_clean_flights,
     "streaming_quarantine_raw_lines": streaming.streaming_quarantine_raw_lines,
     "streaming_on_time_counts_by_origin_carrier": streaming.streaming_on_time_counts_by_origin_carrier,

@@ -103,7 +103,9 @@ def collect_on_time_carriers_by_origin(spark: SparkSession, source: str,
 
     Flights are counted per (origin, carrier) before the shuffle and the
     list is spelled out from those counts afterwards, so the exchange moves
-    one row per carrier and origin rather than one per flight.
+    one row per carrier and origin rather than one per flight.  A list has an
+    entry per flight, so it suits a bounded selection of flights: an origin with
+    more than 100 million of them stops the job with an error.
     """
     on_time = require_present(on_time_departures(clean_extract(spark, source), tolerance),
                               ["origin", "carrier"])

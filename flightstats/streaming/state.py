@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
+
+from flightstats.sources.versions import latest_version_path, next_version_path, numbered_children
 
 DAYS_PER_YEAR = 366
 PARTS = 64  # states that the totals of one key are spread over
@@ -67,9 +69,9 @@ def running_totals(stream: DataFrame, keys: Sequence[str], sums: Sequence[str] =
         state = state.add(f"m{j}", "long")
     state = state.add("seq", "long")
     narrow = stream.select(*keys, *[F.col(c).cast("long") for c in sums], *[F.col(c).cast("long") for c in maxes])
-    return narrow.groupBy(*keys).applyInPandasWithState(
+    return stamped(narrow.groupBy(*keys).applyInPandasWithState(
         _update_totals(keys, sums, maxes), out, state, "append", GroupStateTimeout.NoTimeout
-    )
+    ))
 
 
 def latest_totals(changes: DataFrame, keys: Sequence[str], maxes: Sequence[str] = ()) -> DataFrame:
@@ -80,11 +82,49 @@ def latest_totals(changes: DataFrame, keys: Sequence[str], maxes: Sequence[str]
     """
     keys = list(keys)
     parts = [c for c in changes.columns if c == "part"]
-    values = [c for c in changes.columns if c not in (*keys, *parts, "seq")]
+    values = [c for c in changes.columns if c not in (*keys, *parts, "seq", "batch_time", "written_on")]
     best = changes.groupBy(*keys, *parts).agg(F.max(F.struct("seq", *values)).alias("_v"))
     return best.groupBy(*keys).agg(*[(F.max if c in maxes else F.sum)(f"_v.{c}").alias(c) for c in values])
 
 
+def stamped(changes: DataFrame) -> DataFrame:
+    """Add when the micro-batch of each change ran (``batch_time``) and its UTC day (``written_on``).
+
+    The change table is stored by day, so that a reader of a snapshot skips
+    the days before it.
+    """
+    now = F.current_timestamp()
+    return changes.withColumn("batch_time", now).withColumn("written_on", F.to_date(now))
+
+
+def write_snapshot(changes: DataFrame, keys: Sequence[str], path: str) -> str | None:
+    """Store the totals of all days but the last of a change table, as the next version at ``path``.
+
+    Only the newest change of each key's parts is kept.  Returns the folder
+    written, or None if there is no earlier day.
+    """
+    last = changes.agg(F.max("written_on")).first()[0]
+    earlier = changes.where(F.col("written_on") < F.lit(last))
+    if last is None or earlier.isEmpty():
+        return None
+    keys = [*keys, *(c for c in changes.columns if c == "part")]
+    rest = [c for c in changes.columns if c not in (*keys, "seq")]
+    newest = earlier.groupBy(*keys).agg(F.max(F.struct("seq", *rest)).alias("v")).select(*keys, "v.*")
+    target = next_version_path(changes.sparkSession, path)
+    newest.withColumn("valid_from", F.lit(last)).select(*changes.columns, "valid_from").write.parquet(target)
+    return target
+
+
+def since_snapshot(changes: DataFrame, path: str) -> DataFrame:
+    """The newest snapshot at ``path`` with the changes of the days since; reads no earlier ones."""
+    spark = changes.sparkSession
+    if not numbered_children(spark, path):
+        return changes
+    snapshot = spark.read.parquet(latest_version_path(spark, path))
+    start = snapshot.agg(F.max("valid_from")).first()[0]
+    return changes.where(F.col("written_on") >= F.lit(start)).unionByName(snapshot.drop("valid_from"))
+
+
 def _update_daily_totals(keys: Sequence[str], date_col: str, sums: Sequence[str]):
     """The per (key, year) state function: day-of-year arrays of running sums."""
 
@@ -141,6 +181,49 @@ def running_daily_totals(stream: DataFrame, keys: Sequence[str], date_col: str,
         *keys, F.trunc(date_col, "year").alias("_year"), F.dayofyear(date_col).alias("_day"),
         *[F.col(c).cast("long") for c in sums],
     )
-    return narrow.groupBy(*keys, "_year").applyInPandasWithState(
+    return stamped(narrow.groupBy(*keys, "_year").applyInPandasWithState(
         _update_daily_totals(keys, date_col, sums), out, state, "append", GroupStateTimeout.NoTimeout
-    )
+    ))
+
+
+def join_runs(runs: Iterable[tuple], gap: int) -> list[tuple]:
+    """Join ``day, started, ended, count, max`` runs of one day that are at most ``gap`` apart."""
+    joined: list[tuple] = []
+    for day, started, ended, count, high in sorted(runs):
+        if joined and joined[-1][0] == day and started - joined[-1][2] <= gap:
+            _, first, last, before, top = joined.pop()
+            started, ended, count, high = first, max(last, ended), before + count, max(top, high)
+        joined.append((day, started, ended, count, high))
+    return joined
+
+
+def running_runs(stream: DataFrame, keys: Sequence[str], day: str, at: str, value: str, gap: int) -> DataFrame:
+    """Per key and day, the runs of events that are at most ``gap`` apart, whatever order they arrive in.
+
+    State holds one entry per run.  Every micro-batch emits all current runs of
+    the keys it touched (``started, ended, departures, max_delay``) with an
+    update number ``seq``; only a key's highest counts.
+    """
+    keys, names = list(keys), ["started", "ended", "departures", "max_delay"]
+    fields = {f.name: f for f in stream.schema.fields}
+    out = StructType([fields[k] for k in keys])
+    for name in (day, *names[:3]):
+        out = out.add(name, "long")
+    out = out.add("max_delay", "double").add("seq", "long")
+    state = StructType()
+    for name in (day, *names[:3]):
+        state = state.add(name, ArrayType(LongType()))
+    state = state.add("max_delay", ArrayType(DoubleType())).add("seq", "long")
+
+    def update(key, batches, held):
+        *columns, seq = held.get if held.exists else ([], [], [], [], [], 0)
+        runs = list(zip(*columns))
+        for pdf in batches:
+            times = pdf[at].tolist()
+            runs = join_runs([*runs, *zip(pdf[day].tolist(), times, times, [1] * len(times), pdf[value].tolist())], gap)
+        columns = [list(c) for c in zip(*runs)]
+        held.update((*columns, seq + 1))
+        yield pd.DataFrame({**dict(zip(keys, ([v] * len(runs) for v in key))), **dict(zip((day, *names), columns)), "seq": seq + 1})
+
+    return stamped(stream.select(*keys, day, at, value).groupBy(*keys).applyInPandasWithState(
+        update, out, state, "append", GroupStateTimeout.NoTimeout))

@@ -108,9 +108,13 @@ def test_components_of_a_long_chain_take_few_rounds(spark):
     chain = spark.range(1000).selectExpr("id as src", "id + 1 as dst")
     jobs = spark.sparkContext.statusTracker()
     spark.sparkContext.setJobGroup("chain", "chain")
-    found = connected_components(chain.union(spark.createDataFrame([(5000, 5000)], "src long, dst long")))
+    edges = chain.union(spark.createDataFrame([(5000, 5000)], "src long, dst long"))
+    found = connected_components(edges, few=0)
     assert len(jobs.getJobIdsForGroup("chain")) < 20 * 8  # a round takes up to eight jobs
-    assert {(r.node, r.component) for r in found.collect()} == {(n, 0) for n in range(1001)} | {(5000, 5000)}
+    for way in (found, connected_components(edges), connected_components(edges, few=100)):
+        assert {(r.node, r.component) for r in way.collect()} == {(n, 0) for n in range(1001)} | {(5000, 5000)}
+    names = edges.selectExpr("string(src) as src", "string(dst) as dst")
+    assert {r.component for r in connected_components(names).collect()} == {"0", "5000"}
 
 
 def brute_cut(flights, on_time, shortest):

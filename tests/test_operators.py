@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from flightstats.operators.aggregates import collect_values
 from flightstats.operators.filters import (
     drop_header_rows,
     on_time_arrivals,
@@ -53,3 +56,10 @@ def test_report_order_by_group_then_rank_or_rising_count(spark):
     assert [(r.g, r.item) for r in order_report(ranked, ["g"]).collect()] == [("A", "z"), ("A", "y"), ("B", "w"), ("B", "x")]
     rising = order_report(ranked, ["g"], ascending=True).collect()
     assert [(r.g, r.item) for r in rising] == [("A", "y"), ("A", "z"), ("B", "x"), ("B", "w")]
+
+
+def test_a_list_that_no_row_can_hold_names_its_group(spark):
+    rows = spark.createDataFrame([("AAA", "X")] * 5 + [("BBB", "Y")], "origin string, carrier string")
+    assert collect_values(rows, ["origin"], "carrier", longest=5).count() == 2
+    with pytest.raises(Exception, match="AAA.* would have 5 entries, more than 4"):
+        collect_values(rows, ["origin"], "carrier", longest=4).collect()

@@ -12,9 +12,10 @@ from flightstats.plans import extraction
 from flightstats.plans.quality import quarantine_raw_lines
 from flightstats.plans.sql import reference_sql
 from flightstats.sources.tables import load_table
+from flightstats.sources.versions import numbered_children
 from flightstats.streaming import jobs
 from flightstats.streaming.sources import stream_folder
-from flightstats.streaming.state import latest_totals
+from flightstats.streaming.state import latest_totals, since_snapshot, write_snapshot
 from tests.helpers import assert_same_rows, normalise
 
 
@@ -129,3 +130,40 @@ def test_clean_stream_on_odd_rows_matches_batch(spark, odd_source, scratch):
     got = spark.read.schema(stream.schema).parquet(out)
     want = extraction.clean_flights(spark, odd_source)
     assert normalise([tuple(r) for r in got.collect()]) == normalise([tuple(r) for r in want.collect()])
+
+
+def test_every_batch_rewrites_the_top_ten(spark, small_source, scratch):
+    _, files = split_table(spark, small_source, "ontime_extract", scratch, parts=5)
+    landing, folder = os.path.join(scratch, "source", "ontime_extract.parquet"), os.path.join(scratch, "stream")
+    for chunk in (files[:2], files[2:]):
+        feed(chunk, landing)
+        top = jobs.keep_top_airports(spark, os.path.join(scratch, "source"), folder, max_files_per_trigger=1)
+    assert numbered_children(spark, f"{folder}/top") == [1, 2, 3, 4, 5]
+    assert_same_rows(top, small_source, reference_sql("top_airports"))
+    totals = [spark.read.parquet(f"{folder}/top/version={n}").agg(F.sum("flights")).first()[0] for n in range(1, 6)]
+    assert totals == sorted(totals) and totals[0] < totals[-1]
+
+
+def test_totals_after_a_snapshot_need_no_earlier_changes(spark, scratch):
+    rows = [("A", 0, 5, 1, "2024-01-01"), ("A", 0, 7, 2, "2024-01-02"), ("A", 1, 1, 1, "2024-01-01"), ("B", 0, 2, 1, "2024-01-01"),
+            ("A", 0, 9, 3, "2024-01-03"), ("C", 0, 4, 1, "2024-01-03")]
+    changes = spark.createDataFrame(rows, "k string, part int, n long, seq long, day string").selectExpr(
+        "k", "part", "n", "seq", "timestamp(day) as batch_time", "date(day) as written_on")
+    changes.write.partitionBy("written_on").parquet(f"{scratch}/changes")
+    stored = spark.read.parquet(f"{scratch}/changes")
+    assert write_snapshot(stored, ["k"], f"{scratch}/totals") is not None
+    recent = since_snapshot(stored, f"{scratch}/totals")
+    assert recent.count() == 5
+    assert {r.k: r.n for r in latest_totals(recent, ["k"]).collect()} == {"A": 10, "B": 2, "C": 4}
+    old = glob.glob(f"{scratch}/changes/written_on=2024-01-0[12]/*.parquet")
+    assert old and not set(old) & {p.removeprefix("file://") for r in recent.select(F.input_file_name()).distinct().collect() for p in r}
+
+
+def test_sessions_in_any_order_with_a_restart(spark, medium_source, scratch):
+    _, files = split_table(spark, medium_source, "ontime_raw", scratch, parts=4)
+    folder, out, cp = (os.path.join(scratch, p) for p in ("source", "out", "cp"))
+    for chunk in (files[2:], files[:2]):
+        feed(chunk, os.path.join(folder, "ontime_raw.parquet"))
+        run(jobs.start_late_departure_runs(spark, folder, out, cp, max_files_per_trigger=1))
+    got = jobs.sessions_from_changes(spark.read.parquet(out), load_table(spark, medium_source, "ontime_files"))
+    assert_same_rows(got, medium_source, reference_sql("disruption_sessions"))
