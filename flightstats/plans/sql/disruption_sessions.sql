@@ -3,7 +3,7 @@
 late AS (
   SELECT origin, dep_delay,
          CAST(flight_date AS TIMESTAMP) + to_microseconds(CAST(
-           (CAST(crs_dep[1:2] AS INT) * 60 + CAST(crs_dep[3:4] AS INT)) * 60000000 + round(dep_delay * 60000000) AS BIGINT)) AS left_at
+           (CAST(crs_dep[1:2] AS BIGINT) * 60 + CAST(crs_dep[3:4] AS BIGINT)) * 60000000 + round(dep_delay * 60000000) AS BIGINT)) AS left_at
   FROM (SELECT * FROM flights WHERE regexp_full_match(crs_dep, '([01][0-9]|2[0-4])[0-5][0-9]')) f
   JOIN ontime_files m ON m.file_id = f.file_id
   WHERE length(origin) = 3 AND dep_delay >= 15 AND cancelled IS DISTINCT FROM 1
