@@ -31,6 +31,7 @@ from flightstats.operators.graph import connected_components
 from flightstats.operators.persist import materialize
 
 MAX_BITS = 4
+COMPARED = 16
 SEGMENTS = ((0, 23), (23, 23), (46, 18))  # first bit and length
 GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
 
@@ -104,21 +105,20 @@ def golay_keys(prints: str | Column) -> Column:
 
 
 def _compared(rows: DataFrame, key: list[str], max_bits: int) -> DataFrame:
-    """Compare members of each key: with its first one and with the two before them.
+    """Compare members of each key: with its first one and with the ``COMPARED`` before them.
 
     Adds ``members``, their number, and ``near``, the compared nodes within
-    ``max_bits``.  That covers all pairs of up to four members.
+    ``max_bits``.  That covers all pairs of keys that are not ``crowded``.
     """
-    def close(other: Column) -> Column:
-        return F.bit_count(F.col("m.fingerprint").bitwiseXOR(other["fingerprint"])) <= max_bits
-
     whole = Window.partitionBy(*key)
     order = whole.orderBy("m")
-    rows = rows.withColumn("members", F.count("m").over(whole)).withColumn(
-        "near", F.array(F.min("m").over(whole), F.lag("m").over(order), F.lag("m", 2).over(order))).where("members > 1")
-    near = F.filter("near", lambda o: o.isNotNull() & (o["node"] != F.col("m.node")) & close(o))
-    return materialize(rows.withColumn("near", F.transform(near, lambda o: o["node"])).where("members > 4 or size(near) > 0"),
-                       reliable=True)
+    others = F.array_append(F.collect_list("m").over(order.rowsBetween(-COMPARED, -1)), F.first("m").over(order))
+    rows = rows.withColumn("members", F.count("m").over(whole)).where("members > 1").withColumn("near", others)
+    near = F.filter("near", lambda o: (o["node"] != F.col("m.node")) & (
+        F.bit_count(F.col("m.fingerprint").bitwiseXOR(o["fingerprint"])) <= max_bits))
+    near = F.array_distinct(F.transform(near, lambda o: o["node"]))
+    return materialize(rows.withColumn("near", near).withColumn("crowded", F.col("members") > COMPARED + 1)
+                       .where("crowded or size(near) > 0"), reliable=True)
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 def _undecided(compared: DataFrame, key: list[str], groups: DataFrame) -> DataFrame:
     """Members of large keys that still hold more than one group, with their groups."""
     whole = Window.partitionBy(*key)
-    crowded = compared.where("members > 4").select(*key, "m", F.col("m.node").alias("node"))
+    crowded = compared.where("crowded").select(*key, "m", F.col("m.node").alias("node"))
     return crowded.join(groups.select("node", "own"), "node").withColumn(
         "mixed", F.min("own").over(whole) != F.max("own").over(whole)).where("mixed").select(*key, "m", "own")
 
@@ -158,7 +158,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     value that orders them.  Returns ``node, component``, the smallest node of
     the group.
 
-    No key ever lists its pairs.  Its members are compared with three others
+    No key ever lists all its pairs.  Its members are compared with a few others
     each, and one link a member gives the first groups.  Keys whose members
     are then still in different groups are split by five blocks of bits, of
     which four differing bits leave one equal, and compared again.  What large
