@@ -1,8 +1,9 @@
 """Exact nearest neighbours of binary codes.
 
-Each partition of the codes builds its own multi-index and finds, for every
-query, its k nearest; the best k over all partitions are the answer.  Queries
-go to the partitions in blocks of bounded size.
+Each partition of the codes builds its own multi-index.  A first search in one
+of them gives every query a distance within which it has k codes; the others
+then only return what is as near, and the best k of all are the answer.
+Queries go to the partitions in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -52,8 +53,9 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, block: int
     queries = queries.select("id", "code").where("id is not null and code is not null").distinct()
     blocks = max(1, -(-queries.count() // block))
 
-    def search(wanted: pd.DataFrame) -> DataFrame:
+    def search(codes: DataFrame, wanted: pd.DataFrame) -> DataFrame:
         asked, query_ids = wanted["code"].to_numpy(np.int64).view(np.uint64), wanted["id"].to_numpy()
+        reach = wanted["reach"].to_numpy(np.int64)
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = [(b["code"].to_numpy(), b["id"].to_numpy()) for b in batches if b.num_rows]
@@ -68,7 +70,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, block: int
             index = MultiIndex(distinct.view(np.uint64), max(4, round(64 / max(1, np.log2(len(distinct))))))
             for at in range(0, len(asked), 50):
                 out = []
-                for query, (found, far) in zip(query_ids[at:at + 50], index.nearest(asked[at:at + 50], k)):
+                for query, (found, far) in zip(query_ids[at:at + 50], index.nearest(asked[at:at + 50], k, reach[at:at + 50])):
                     # Of equal codes only the k smallest ids can be among the k nearest.
                     hits = [(d, i) for c, d in zip(found, far) for i in ids[first[c]:first[c] + min(k, size[c])]]
                     out += [(query, d, i) for d, i in sorted(hits)[:k]]
@@ -78,9 +80,15 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, block: int
 
         return codes.mapInArrow(find, FOUND)
 
+    # Of the partitions that hold codes, the first one sets how far the others have to look.
+    first = codes.select(F.spark_partition_id().alias("part")).agg(F.min("part")).first()[0]
     found = None
     for n in range(blocks):  # each block of queries is collected and sent to all partitions
-        part = search(queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == n).toPandas())
+        wanted = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == n).toPandas().assign(reach=64)
+        near = search(codes.where(F.spark_partition_id() == F.lit(first)), wanted).groupBy("query_id").agg(
+            F.sort_array(F.collect_list("distance")).alias("far")).where(F.size("far") >= k)  # about k numbers a query
+        known = {r.query_id: r.reach for r in near.select("query_id", F.get("far", F.lit(k - 1)).alias("reach")).collect()}
+        part = search(codes, wanted.assign(reach=[known.get(q, 64) for q in wanted["id"]]))
         found = part if found is None else found.union(part)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
     best = found.distinct().withColumn("rank", rank).where(F.col("rank") <= k)

@@ -57,13 +57,16 @@ class MultiIndex:
         pairs = np.unique(np.concatenate([q for q, _ in found]) * len(self.codes) + np.concatenate([c for _, c in found]))
         return pairs // len(self.codes), pairs % len(self.codes)
 
-    def nearest(self, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    def nearest(self, queries: np.ndarray, k: int, reach: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per query the codes that can be among the k nearest, and their distances.
 
         The block radius grows by one until the k-th distance found so far is
         covered: after radius r every code within blocks * (r + 1) - 1 bits is known.
-        All codes as near as the k-th are returned.
+        All codes as near as the k-th are returned.  With ``reach``, a distance
+        within which each query is known to have k codes elsewhere, farther codes
+        are left out, and the radius need not grow beyond it.
         """
+        reach = np.full(len(queries), 64) if reach is None else reach
         k = min(k, len(self.codes))
         best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(queries)
         open_, radius = np.arange(len(queries)), 0
@@ -76,12 +79,10 @@ class MultiIndex:
                 new = slice(cuts[n], cuts[n + 1])
                 codes, where = np.unique(np.append(best[q][0], code[new]), return_index=True)
                 far = np.append(best[q][1], distance[new])[where]
-                if len(far) >= k:
-                    kth = np.partition(far, k - 1)[k - 1]
-                    codes, far = codes[far <= kth], far[far <= kth]
-                    if kth > covered:
-                        left.append(q)
-                else:
+                kth = np.partition(far, k - 1)[k - 1] if len(far) >= k else 64
+                kth = min(kth, reach[q])
+                codes, far = codes[far <= kth], far[far <= kth]
+                if kth > covered:
                     left.append(q)
                 best[q] = codes, far
             open_, radius = np.array(left, np.int64), radius + 1

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from flightstats.llm import code_search, decontamination
-from flightstats.llm.hamming import RadiusIndex
+from flightstats.llm.hamming import MultiIndex, RadiusIndex
 
 
 def test_index_finds_all_within_a_radius():
@@ -18,6 +18,30 @@ def test_index_finds_all_within_a_radius():
     assert got == {(q, c) for q in range(40) for c in range(300) if int(queries[q] ^ codes[c]).bit_count() <= 22}
 
 
+def test_a_known_reach_leaves_out_farther_codes():
+    rng = np.random.default_rng(9)
+    codes = np.unique(rng.integers(0, 1 << 63, 4000, np.uint64))
+    queries, reach = codes[:60], np.arange(60) % 24
+    index = MultiIndex(codes, 6)
+    for query, far, (found, distance) in zip(queries, reach, index.nearest(queries, 10, reach)):
+        all_ = np.bitwise_count(codes ^ query)
+        wanted = all_ <= min(far, np.partition(all_, 9)[9])
+        assert found.tolist() == np.flatnonzero(wanted).tolist() and distance.tolist() == all_[wanted].tolist()
+    assert sum(len(f) for f, _ in index.nearest(queries, 10, np.full(60, 12))) < 2 * 60  # of 600 without a reach
+
+
+def test_nearest_embeddings_equal_brute_force(spark, tmp_path):
+    rng = random.Random(10)
+    rows = [(n, [rng.choice([-1.0, 1.0]) for _ in range(64)]) for n in range(500)] + [(900, None), (1000, [1.0, None])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(6).write.parquet(f"{tmp_path}/embeddings.parquet")
+    codes = {n: sum(1 << i for i, x in enumerate(v) if x is not None and x > 0) for n, v in rows if v is not None}
+    want = set()
+    for query in (n for n in codes if n % 100 == 0):
+        best = sorted(((codes[query] ^ c).bit_count(), n) for n, c in codes.items())[:10]
+        want |= {(query, rank, n, far) for rank, (far, n) in enumerate(best, 1)}
+    assert {tuple(r) for r in code_search.nearest_embeddings(spark, str(tmp_path)).collect()} == want
+
+
 def test_nearest_codes_equal_brute_force(spark):
     rng = random.Random(7)
     rows = [(n, rng.getrandbits(20)) for n in range(600)] + [(n, 5) for n in range(600, 700)] + [(3, 9), (3, 9), (None, 1), (1, None)]
