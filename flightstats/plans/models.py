@@ -10,13 +10,15 @@ fraction of the cost.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightstats.functions import clock_hour, is_valid_airport
@@ -69,10 +71,10 @@ def on_time_arrival_classifier(spark: SparkSession, source: str, last_training_y
                                tolerance: float = 1) -> DataFrame:
     """Chance that a flight arrives within one minute, scored for flights after the training years.
 
-    A weighted logistic regression on one-hot features is fitted on the
-    training years but the last, and checked on that last year against the
-    carrier's on-time share alone; the better of the two scores the test
-    flights.  Only training rows are ever used to fit or choose.  Output:
+    A weighted logistic regression on one-hot features and the carrier's
+    on-time share alone are both learnt from the training years but the last
+    and compared on that last year.  The better of the two is then learnt anew
+    from all training years and scores the test flights.  Output:
     one row per test (carrier, origin, dest, month, weekday) with its test
     flights, on-time flights and probability.
     """
@@ -92,31 +94,26 @@ def on_time_arrival_classifier(spark: SparkSession, source: str, last_training_y
             F.count(F.lit(1)).alias("n"), F.count_if(within("arr_delay", tolerance)).alias("pos")
         ), ["month", "weekday"]))
     coded = keys + ["month_code", "weekday_code"]
-    fit_rows = materialize(_labelled(groups.where(F.col("segment") == "fit"), coded))
+    fitting, training = F.col("segment") == "fit", F.col("segment") != "test"
     check_rows = _labelled(groups.where(F.col("segment") == "check"), coded)
-    pipeline = Pipeline(stages=[*_features(["month", "weekday"]),
-                                LogisticRegression(weightCol="w", regParam=0.001, maxIter=100)])
-    model = pipeline.fit(fit_rows)
-    fit_rows.unpersist()
-
-    def model_scores(df: DataFrame) -> DataFrame:
-        scored = model.transform(df)
-        return scored.withColumn("probability_score", vector_to_array("probability")[1])
 
-    shares = groups.where(F.col("segment") != "test").groupBy("carrier").agg(
-        (F.sum("pos") / F.sum("n")).alias("share")
-    )
+    def by_model(rows: Column) -> Callable[[DataFrame], DataFrame]:
+        learnt = materialize(_labelled(groups.where(rows), coded))
+        model = Pipeline(stages=[*_features(["month", "weekday"]),
+                                 LogisticRegression(weightCol="w", regParam=0.001, maxIter=100)]).fit(learnt)
+        learnt.unpersist()
+        return lambda df: model.transform(df).withColumn("probability_score", vector_to_array("probability")[1])
 
-    def share_scores(df: DataFrame) -> DataFrame:
-        return df.join(shares, "carrier", "left").withColumn("probability_score", F.coalesce("share", F.lit(0.0)))
+    def by_share(rows: Column) -> Callable[[DataFrame], DataFrame]:
+        shares = groups.where(rows).groupBy("carrier").agg((F.sum("pos") / F.sum("n")).alias("share"))
+        return lambda df: df.join(shares, "carrier", "left").withColumn("probability_score", F.coalesce("share", F.lit(0.0)))
 
-    use_model = _auc(model_scores(check_rows)) >= _auc(share_scores(check_rows))
+    better = by_model if _auc(by_model(fitting)(check_rows)) >= _auc(by_share(fitting)(check_rows)) else by_share
 
     test = groups.where(F.col("segment") == "test").select(
         *coded, F.col("n").alias("test_flights"), F.col("pos").alias("on_time_flights")
     )
-    scored = model_scores(test) if use_model else share_scores(test)
-    return scored.select(
+    return better(training)(test).select(
         "carrier", "origin", "dest", F.col("month").cast("int"), F.col("weekday").cast("int"),
         "test_flights", "on_time_flights", F.col("probability_score").alias("probability"),
     )
