@@ -3,9 +3,10 @@
 Two table layouts are used, both plain Parquet folders committed by
 Spark's file output committer, and neither ever deletes a file:
 
-* a keyed table kept as numbered snapshots ``version=N``; a merge writes
-  the next snapshot from the newest finished one and the new records, and
-  readers take the newest snapshot that finished writing (it has a
+* a keyed table stored by month of flight; a merge writes the months that its
+  records touch to a fresh ``data/attempt=<id>`` folder and then lists, in
+  ``version=N``, the folder that now holds each month.  All other months stay
+  where they are.  Readers take the newest list that finished writing (it has a
   ``_SUCCESS`` marker);
 * an append-only table of runs: each run writes its rows to a fresh
   ``data/attempt=<id>`` folder and then records the files it processed,
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from flightstats.plans.inputs import clean_raw_lines
 from flightstats.schema import FLIGHT_FIELDS, FLIGHTS_DDL
 from flightstats.session import fresh_work_dir
 from flightstats.sources.tables import load_table
-from flightstats.sources.versions import latest_version_path, next_version_path, numbered_children
+from flightstats.sources.versions import latest_version_path, next_version_path, numbered_children, path_exists
 
 FLIGHT_KEY = ("carrier", "flight_num", "flight_date", "origin")
 VERSION_ORDER = ("received_at", "file_id", "line_no")
@@ -70,21 +71,47 @@ def merge_versions(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return merged.select(*columns)
 
 
-def upsert_flights(spark: SparkSession, table: str, incoming: DataFrame) -> int:
+def _months(spark: SparkSession, table: str) -> dict[str, str]:
+    """The folder of each month, by the newest finished version; one entry per calendar month."""
+    if not numbered_children(spark, table):
+        return {}
+    return {r.month: r.folder for r in spark.read.parquet(latest_version_path(spark, table)).collect()}
+
+
+def _read_months(spark: SparkSession, table: str, months: Mapping[str, str]) -> DataFrame | None:
+    if not months:
+        return None
+    return spark.read.parquet(*[f"{table}/{folder}" for _, folder in sorted(months.items())])
+
+
+def upsert_flights(spark: SparkSession, table: str, incoming: DataFrame, files_per_month: int = 8) -> int:
     """Merge ``incoming`` (flights with ``received_at``) into the keyed table at ``table``.
 
-    Writes the next snapshot and returns its number.
+    Reads and rewrites only the months of flight that ``incoming`` touches.
+    Returns the number of the new version.
     """
-    versions = numbered_children(spark, table)
-    current = spark.read.parquet(latest_version_path(spark, table)) if versions else None
+    month = F.date_format("flight_date", "yyyy-MM").alias("month")
+    incoming = incoming.where(F.col("flight_date").isNotNull())
+    touched = {r.month for r in incoming.select(month).distinct().collect()}  # calendar months
+    held = _months(spark, table)
+    current = _read_months(spark, table, {m: held[m] for m in touched & held.keys()})
+    folder = f"data/attempt={uuid.uuid4().hex}"
+    spread = F.pmod(F.hash(*FLIGHT_KEY), F.lit(files_per_month))
+    merge_versions(current, incoming).withColumn("month", month).repartition("month", spread).write.partitionBy("month").parquet(
+        f"{table}/{folder}")
+    written = {m: f"{folder}/month={m}" for m in touched if path_exists(spark, f"{table}/{folder}/month={m}")}
     target = next_version_path(spark, table)
-    merge_versions(current, incoming).write.mode("errorifexists").parquet(target)
+    spark.createDataFrame(sorted((held | written).items()), "month string, folder string").coalesce(1).write.mode(
+        "errorifexists").parquet(target)
     return int(target.rsplit("=", 1)[1])
 
 
 def read_keyed_table(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed snapshot of a keyed table, in the output columns."""
-    return spark.read.parquet(latest_version_path(spark, table)).select(*OUTPUT_COLUMNS)
+    """The newest finished version of a keyed table, in the output columns."""
+    flights = _read_months(spark, table, _months(spark, table))
+    if flights is None:
+        return spark.createDataFrame([], f"file_id bigint, line_no bigint, {FLIGHTS_DDL}")
+    return flights.select(*OUTPUT_COLUMNS)
 
 
 def upsert_flights_from_reissues(spark: SparkSession, source: str) -> DataFrame:

@@ -21,6 +21,11 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return fs.exists(hpath)
+
+
 def numbered_children(spark: SparkSession, folder: str, prefix: str = VERSION_PREFIX,
                       committed: bool = True) -> list[int]:
     """Numbers N of the ``<folder>/<prefix>N`` folders, only finished ones if ``committed``."""
