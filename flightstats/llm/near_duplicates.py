@@ -19,6 +19,7 @@ key; see ``link_fingerprints``.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ from flightstats.operators.graph import connected_components
 from flightstats.operators.persist import materialize
 
 MAX_BITS = 4
-COMPARED = 16
+LARGEST_KEY = 10_000  # members of a key that are compared in memory
 SEGMENTS = ((0, 23), (23, 23), (46, 18))  # first bit and length
 GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
 
@@ -104,21 +105,25 @@ def golay_keys(prints: str | Column) -> Column:
     return keys_of(prints)
 
 
-def _compared(rows: DataFrame, key: list[str], max_bits: int) -> DataFrame:
-    """Compare members of each key: with its first one and with the ``COMPARED`` before them.
+def _shared_keys(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Keys of more than one fingerprint, and for each member its smallest near one of three compared.
 
-    Adds ``members``, their number, and ``near``, the compared nodes within
-    ``max_bits``.  That covers all pairs of keys that are not ``crowded``.
+    Every member is compared with the first of its key and the two before it,
+    which covers all pairs of up to four members; members that are far from all
+    others in such a key are left out.
     """
-    whole = Window.partitionBy(*key)
+    rows = prints.select(F.struct("node", "fingerprint").alias("m"), F.explode(golay_keys("fingerprint")).alias("key"))
+    whole = Window.partitionBy("key")
     order = whole.orderBy("m")
-    others = F.array_append(F.collect_list("m").over(order.rowsBetween(-COMPARED, -1)), F.first("m").over(order))
-    rows = rows.withColumn("members", F.count("m").over(whole)).where("members > 1").withColumn("near", others)
-    near = F.filter("near", lambda o: (o["node"] != F.col("m.node")) & (
+    others = F.array(F.min("m").over(whole), F.lag("m").over(order), F.lag("m", 2).over(order))
+    near = F.filter("others", lambda o: o.isNotNull() & (o["node"] != F.col("m.node")) & (
+        F.bit_count(F.col("m.fingerprint").bitwiseXOR(o["fingerprint"])) <= max_bits))
+    later = F.filter(F.array(F.lead("m").over(order), F.lead("m", 2).over(order), F.lead("m", 3).over(order)), lambda o: o.isNotNull() & (
         F.bit_count(F.col("m.fingerprint").bitwiseXOR(o["fingerprint"])) <= max_bits))
-    near = F.array_distinct(F.transform(near, lambda o: o["node"]))
-    return materialize(rows.withColumn("near", near).withColumn("crowded", F.col("members") > COMPARED + 1)
-                       .where("crowded or size(near) > 0"), reliable=True)
+    return materialize(
+        rows.withColumn("members", F.count("m").over(whole)).withColumn("others", others).withColumn("later", F.size(later))
+        .where("members > 1").select("key", "m.*", "members", "later", F.array_min(near)["node"].alias("near"))
+        .where("members > 4 or near is not null or later > 0").drop("later", "members"), reliable=True)
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -131,18 +136,53 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
                        reliable=True)
 
 
-def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The distinct pairs of groups that ``src, dst`` pairs of nodes connect."""
-    own, its = (groups.select(F.col("node").alias(end), F.col("own").alias(name)) for end, name in (("src", "own"), ("dst", "its")))
-    return pairs.join(own, "src").join(its, "dst").where("own != its").select(F.col("own").alias("src"), F.col("its").alias("dst")).distinct()
+def _undecided(rows: DataFrame, key: list[str], groups: DataFrame) -> DataFrame:
+    """Members of keys that hold more than one group, with their groups and their number."""
+    whole = Window.partitionBy(*key)
+    return rows.select(*key, "node").join(groups, "node").withColumn("members", F.count("node").over(whole)).withColumn(
+        "mixed", F.min("own").over(whole) != F.max("own").over(whole)).where("mixed").drop("mixed")
 
 
-def _undecided(compared: DataFrame, key: list[str], groups: DataFrame) -> DataFrame:
-    """Members of large keys that still hold more than one group, with their groups."""
-    whole = Window.partitionBy(*key)
-    crowded = compared.where("crowded").select(*key, "m", F.col("m.node").alias("node"))
-    return crowded.join(groups.select("node", "own"), "node").withColumn(
-        "mixed", F.min("own").over(whole) != F.max("own").over(whole)).where("mixed").select(*key, "m", "own")
+def _links_within(rows: DataFrame, key: list[str], max_bits: int) -> DataFrame:
+    """Links between the groups of each key, found by comparing its members in memory.
+
+    Keys are read one after the other from sorted partitions; their size is
+    bounded by the caller.  A key gives fewer links than it has groups.
+    """
+    kind = rows.schema["own"].dataType.simpleString()
+
+    def of_key(prints: np.ndarray, own: pd.Series) -> list[tuple]:
+        codes, names = pd.factorize(own)
+        into, links = np.arange(len(names)), []
+        for at in range(0, len(prints), 200):
+            near = np.bitwise_count(prints[at:at + 200, None] ^ prints) <= max_bits
+            one, other = np.nonzero(near)
+            pairs = np.unique(into[codes[at + one]] * len(names) + into[codes[other]])
+            for a, b in zip(*np.divmod(pairs, len(names))):
+                a, b = into[a], into[b]
+                if a != b:
+                    links.append((names[a], names[b]))
+                    into[into == b] = a
+        return links
+
+    def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for frame in itertools.chain(frames, [None]):
+            rows = held if frame is None else frame if held is None else pd.concat([held, frame])
+            if rows is None or not len(rows):
+                continue
+            starts = np.flatnonzero(np.diff(rows["bucket"].to_numpy(), prepend=~rows["bucket"].iloc[0]))
+            ends = [*starts[1:], len(rows)]
+            whole = len(starts) if frame is None else len(starts) - 1
+            prints, links = rows["fingerprint"].to_numpy(np.int64).view(np.uint64), []
+            for a, b in zip(starts[:whole], ends):
+                links += of_key(prints[a:b], rows["own"].iloc[a:b])
+            held = rows.iloc[starts[-1]:]
+            yield pd.DataFrame(links, columns=["src", "dst"]).drop_duplicates()
+
+    # Two keys that share a bucket are compared with each other as well, which does no harm.
+    return rows.select(F.xxhash64(*key).alias("bucket"), "fingerprint", "own").repartition("bucket").sortWithinPartitions(
+        "bucket").mapInPandas(link, f"src {kind}, dst {kind}").distinct()
 
 
 def _balls(bits: int) -> np.ndarray:
@@ -151,45 +191,47 @@ def _balls(bits: int) -> np.ndarray:
     return np.array(words, np.uint64).view(np.int64)
 
 
-def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, largest: int = LARGEST_KEY) -> DataFrame:
     """Group fingerprints that are linked, directly or over others.
 
     ``prints`` has one row per distinct ``fingerprint`` and its ``node``, a
     value that orders them.  Returns ``node, component``, the smallest node of
     the group.
 
-    No key ever lists all its pairs.  Its members are compared with a few others
-    each, and one link a member gives the first groups.  Keys whose members
-    are then still in different groups are split by five blocks of bits, of
-    which four differing bits leave one equal, and compared again.  What large
-    keys remain lie in dense clouds: there each fingerprint names all words
-    within half the distance, and any two that name the same word are linked.
+    No key ever lists its pairs.  One link a member gives the first groups.  Keys
+    whose members are then still in different groups are compared in memory,
+    up to ``largest`` members.  Larger ones are split by five blocks of bits,
+    of which four differing bits leave one equal, and compared likewise.  What
+    is larger still lies in dense clouds: there each fingerprint names all
+    words within half the distance, and those that name one word are linked.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the keys cover at most {MAX_BITS} differing bits")
-    member = F.struct("node", "fingerprint").alias("m")
-    by_key = _compared(prints.select(member, F.explode(golay_keys("fingerprint")).alias("key")), ["key"], max_bits)
-    near = by_key.select(F.col("m.node").alias("src"), F.explode("near").alias("dst"))
-    groups = _merged(prints.select("node", "fingerprint", F.col("node").alias("own")), near.groupBy("src").agg(F.min("dst").alias("dst")))
-    groups = _merged(groups, _across(near, groups))
-
-    undecided = _undecided(by_key, ["key"], groups)
-    blocks = F.array(*(F.struct(F.lit(n).alias("n"), F.shiftrightunsigned("m.fingerprint", 13 * n).bitwiseAND(8191).alias("bits"))
-                       for n in range(5)))
-    by_block = _compared(undecided.select("key", "m", F.explode(blocks).alias("block")), ["key", "block"], max_bits)
-    if by_block.isEmpty():
+    by_key = _shared_keys(prints, max_bits)
+    nearest = by_key.where("near is not null").groupBy(F.col("node").alias("src")).agg(F.min("near").alias("dst"))
+    groups = _merged(prints.select("node", "fingerprint", F.col("node").alias("own")), nearest)
+
+    undecided = materialize(_undecided(by_key, ["key"], groups), reliable=True)
+    groups = _merged(groups, _links_within(undecided.where(F.col("members") <= largest), ["key"], max_bits))
+    crowded = undecided.where(F.col("members") > largest)
+    if crowded.isEmpty():
         return groups.select("node", F.col("own").alias("component"))
-    groups = _merged(groups, _across(by_block.select(F.col("m.node").alias("src"), F.explode("near").alias("dst")), groups))
 
+    blocks = F.array(*(F.struct(F.lit(n).alias("n"), F.shiftrightunsigned("fingerprint", 13 * n).bitwiseAND(8191).alias("bits"))
+                       for n in range(5)))
+    by_block = crowded.select("key", "node", F.explode(blocks).alias("block"))
+    undecided = materialize(_undecided(by_block, ["key", "block"], groups), reliable=True)
+    groups = _merged(groups, _links_within(undecided.where(F.col("members") <= largest), ["key", "block"], max_bits))
+
+    # Two fingerprints are near each other if one names a word from within half
+    # the distance, rounded down, and the other from within half, rounded up.
     words, inner = _balls(-(-max_bits // 2)), len(_balls(max_bits // 2))
 
     @F.pandas_udf("array<long>")
     def ball(values: pd.Series) -> pd.Series:
         return pd.Series([words ^ v for v in values.to_numpy(np.int64)], dtype=object)
 
-    # Two fingerprints are near each other if one names a word from within half
-    # the distance, rounded down, and the other from within half, rounded up.
-    clouds = _undecided(by_block, ["key", "block"], groups).select("m.fingerprint", "own").distinct()
+    clouds = undecided.where(F.col("members") > largest).select("node").distinct().join(groups, "node")
     named = clouds.select("own", F.posexplode(ball("fingerprint")).alias("place", "word")).groupBy("word", "own").agg(
         F.min("place").alias("place"))
     first = F.min(F.when(F.col("place") < inner, F.col("own"))).over(Window.partitionBy("word"))

@@ -51,10 +51,10 @@ def test_linked_fingerprints_equal_brute_force(spark):
         if value not in prints.values():
             prints[n] = value
     rows = [(i, v - (1 << 64) if v >> 63 else v) for i, v in prints.items()]
-    found = nd.link_fingerprints(spark.createDataFrame(rows, "node long, fingerprint long")).collect()
     want = brute_groups(prints)
-    got = {i: i for i in prints} | {r.node: r.component for r in found}
-    assert got == want
+    for largest in (nd.LARGEST_KEY, 8, 1):  # in memory, by blocks of bits, and by shared words
+        found = nd.link_fingerprints(spark.createDataFrame(rows, "node long, fingerprint long"), largest=largest).collect()
+        assert {r.node: r.component for r in found} == want
 
 
 def test_documents_equal_brute_force(spark, tmp_path):
