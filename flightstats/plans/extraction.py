@@ -12,7 +12,7 @@ from flightstats.operators.cleaning import extract_fields
 from flightstats.operators.filters import require_present, within_schedule
 from flightstats.operators.joins import small_values
 from flightstats.plans.inputs import clean_extract, clean_raw, clean_raw_lines
-from flightstats.plans.rankings import top_airports
+from flightstats.plans.rankings import rank_airports
 from flightstats.sources.tables import load_table
 
 # The months the leg listing reads by default: January to October 2008.
@@ -129,8 +129,8 @@ def punctual_legs_by_route_and_day(spark: SparkSession, source: str, year: int =
 
 
 def busiest_airports(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
-    """The k busiest airports of the extracted records, as an ``airport`` column."""
-    return top_airports(spark, source, k).select("airport")
+    """The k busiest airports of the raw flights, as an ``airport`` column."""
+    return rank_airports(clean_raw(spark, source), k).select("airport")
 
 
 def legs_between(flights: DataFrame, airports: Sequence[str] | DataFrame, year: int = 2008,
@@ -162,7 +162,7 @@ def punctual_legs_between_airports(spark: SparkSession, source: str,
     """Punctual legs between a chosen set of airports.
 
     Without an explicit set, the set is the ten busiest airports of the
-    extracted records, so the listing follows the hubs of the data.
+    same raw flights, so the listing follows the hubs of the data.
     """
     if airports is None:
         airports = busiest_airports(spark, source)

@@ -1,9 +1,9 @@
--- uses: cte_clean_raw_flights, cte_extract_flights
--- 2008 punctual legs whose endpoints are both among the ten busiest airports of the extracted records.
+-- uses: cte_clean_raw_flights
+-- 2008 punctual legs whose endpoints are both among the ten busiest airports of the raw flights.
 moves AS (
-  SELECT origin AS airport FROM extract_flights WHERE length(origin) = 3
+  SELECT origin AS airport FROM flights WHERE length(origin) = 3
   UNION ALL
-  SELECT dest FROM extract_flights WHERE length(dest) = 3
+  SELECT dest FROM flights WHERE length(dest) = 3
 ),
 hubs AS (
   SELECT airport FROM moves GROUP BY airport ORDER BY COUNT(*) DESC, airport LIMIT 10
