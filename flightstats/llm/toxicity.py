@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -99,17 +98,28 @@ def _contexts(texts: list[str], parts, skip=(), wanted=None) -> dict[str, int]:
     Words in ``skip`` are left out.  A part counts only if as many different
     words as it can stand for (one, or three for a beginning) have it.
     """
-    seen, words_of = defaultdict(set), defaultdict(set)
+    seen: dict[str, int | set[int]] = {}  # most parts have one context, which needs no set
+    words_of: dict[str, tuple[str, ...]] = {}
     for text in set(texts):
         words = WORDS.findall(text.lower())
         for before, word in zip(["", *words], words):
             if len(word) >= EXACT and word not in skip:
+                context = hash(before)
                 for part in parts(word):
-                    if wanted is None or part in wanted:
-                        seen[part].add(hash(before))
-                        if len(words_of[part]) < 3:
-                            words_of[part].add(word)
-    return {part: len(befores) for part, befores in seen.items()
+                    if wanted is not None and part not in wanted:
+                        continue
+                    known = seen.get(part)
+                    if known is None:
+                        seen[part] = context
+                    elif isinstance(known, set):
+                        known.add(context)
+                    elif known != context:
+                        seen[part] = {known, context}
+                    if wanted is None and part.endswith(STEM):
+                        own = words_of.get(part, ())
+                        if len(own) < 3 and word not in own:
+                            words_of[part] = (*own, word)
+    return {part: len(befores) if isinstance(befores, set) else 1 for part, befores in seen.items()
             if wanted is not None or not part.endswith(STEM) or len(words_of[part]) == 3}
 
 
