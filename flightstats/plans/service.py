@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightstats.functions import is_valid_airport, label
+from flightstats.operators.connections import CONNECTIONS, earliest_connections
 from flightstats.operators.joins import join_small
 from flightstats.operators.persist import materialize
 from flightstats.plans.inputs import clean_extract
@@ -113,31 +115,21 @@ def _minutes(clock: str) -> Column:
 def one_stop_connections(flights: DataFrame, shortest: int = 30, longest: int = 240) -> DataFrame:
     """Per day and pair of airports, the one-stop connection that arrived earliest.
 
-    Legs alike in airports and in the time that matters at the stop are
-    reduced to the best one before they meet, so a busy airport brings at
-    most one leg per minute and partner.  Legs are joined on day, stop and
-    block of time, so only those close in time are compared.
+    The legs of a day meet in one task and only its best connections leave it,
+    so legs are all that is shuffled and sorted, however many ways they combine.
     """
     clock = r"^([01][0-9]|2[0-4])[0-5][0-9]\z"
     legs = flights.where(
         F.col("flight_date").isNotNull() & is_valid_airport("origin") & is_valid_airport("dest") & _not_cancelled()
         & F.col("dep_time").rlike(clock) & F.col("arr_time").rlike(clock) & (F.col("arr_time") > F.col("dep_time"))
         & (F.col("origin") != F.col("dest"))
-    ).withColumn("flight", label("carrier", "flight_num"))
-    # Of equal arrivals at the stop the latest departure is best, of equal departures from it the earliest arrival.
-    first = legs.groupBy("flight_date", "origin", F.col("dest").alias("via"), F.col("arr_time").alias("at_stop")).agg(
-        F.min(F.struct((-_minutes("dep_time")).alias("late"), F.col("flight"), F.col("dep_time"))).alias("one"))
-    second = legs.groupBy("flight_date", F.col("origin").alias("via"), "dest", F.col("dep_time").alias("leaves")).agg(
-        F.min(F.struct("arr_time", "flight")).alias("two"))
-    arrived = _minutes("at_stop")
-    blocks = F.sequence(((arrived + shortest) / longest).cast("int"), ((arrived + longest) / longest).cast("int"))
-    met = first.withColumn("block", F.explode(blocks)).join(
-        second.withColumn("block", (_minutes("leaves") / longest).cast("int")), ["flight_date", "via", "block"]
-    ).where((_minutes("leaves") - arrived).between(shortest, longest) & (F.col("origin") != F.col("dest")))
-    best = F.min(F.struct(F.col("two.arr_time"), F.col("one.late"), F.col("via"), F.col("one.flight").alias("first_flight"),
-                          F.col("two.flight").alias("second_flight"), F.col("one.dep_time")))
-    return met.groupBy("flight_date", "origin", "dest").agg(best.alias("b")).select(
-        "flight_date", "origin", "dest", "b.via", "b.first_flight", "b.second_flight", "b.dep_time", "b.arr_time")
+    ).select("flight_date", "origin", "dest", label("carrier", "flight_num").alias("flight"),
+             _minutes("dep_time").alias("leaves"), _minutes("arr_time").alias("arrives"))
+
+    def connect(day: pa.Table) -> pa.Table:
+        return earliest_connections(day, shortest, longest)
+
+    return legs.groupBy("flight_date").applyInArrow(connect, CONNECTIONS)
 
 
 def one_stop_itineraries(spark: SparkSession, source: str) -> DataFrame:

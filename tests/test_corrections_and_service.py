@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pyarrow as pa
+
+from flightstats.operators import connections
 from flightstats.plans import corrections
 from flightstats.plans.service import forecast_departures, one_stop_connections, service_periods
 
@@ -72,3 +76,30 @@ def test_connection_bounds_and_ties(spark):
             leg("ORD", "MIA", "9", "2300", "0100")]
     got = [tuple(r)[1:] for r in one_stop_connections(spark.createDataFrame(rows * 2, LEG)).orderBy("dest").collect()]
     assert got == [("ATL", "BUF", "ORD", "AA-2", "AA-4", "0830", "1200"), ("ATL", "DEN", "ORD", "AA-2", "AA-5", "0830", "1600")]
+
+
+def test_connections_of_busy_days_are_the_best_and_only_legs_are_sorted(spark, monkeypatch):
+    monkeypatch.setattr(connections, "AT_ONCE", 500)
+    rng, day = random.Random(3), dt.date(2008, 1, 5)
+    ports = ["ATL", "BUF", "DEN", "ORD", "SEA"]
+    legs = set()
+    while len(legs) < 400:  # made-up legs with many ties
+        out, back = sorted(rng.choices(range(0, 1500, 30), k=2))
+        if out < back:
+            legs.add((*rng.sample(ports, 2), f"{rng.randrange(9)}", out, back))
+    best = {}
+    for a, via, one, leaves, at_stop in legs:
+        for stop, b, two, onward, arrives in legs:
+            if stop == via and a != b and 30 <= onward - at_stop <= 240:
+                found = (arrives, -leaves, via, f"AA-{one}", f"AA-{two}")
+                best[a, b] = min(best.get((a, b), found), found)
+    clock = lambda m: f"{m // 60:02}{m % 60:02}"
+    rows = [(day, a, b, "AA", n, clock(x), clock(y), None) for a, b, n, x, y in legs]
+    found = one_stop_connections(spark.createDataFrame(rows, LEG))
+    assert {tuple(r)[1:] for r in found.collect()} == {
+        (a, b, via, one, two, clock(-late), clock(arrives)) for (a, b), (arrives, late, via, one, two) in best.items()}
+    table = connections.earliest_connections(pa.table({
+        "flight_date": [day] * len(legs), **dict(zip(["origin", "dest", "flight", "leaves", "arrives"], map(list, zip(*legs))))}), 30, 240)
+    assert table.num_rows == len(best)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
