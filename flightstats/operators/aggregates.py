@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,35 @@ def count_by(df: DataFrame, *keys: str, name: str = "flights") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+ROWS_TOGETHER = 250_000
+DIRECT = 200  # up to so many partitions Spark writes shuffled rows straight to files instead of sorting them in memory
+
+
+def partitions_for(rows: int) -> int:
+    """So many partitions that each holds about ``ROWS_TOGETHER`` rows, ``DIRECT`` at most."""
+    return min(DIRECT, 1 + rows // ROWS_TOGETHER)
+
+
+def sum_by_record(df: DataFrame, keys: Sequence[str], counts: Sequence[str], rows: int) -> DataFrame:
+    """Sums of the whole-number ``counts`` per key combination, for keys that seldom repeat.
+
+    Plain map-side combining would hold nearly every row of an input split in
+    memory.  Here rows are combined within batches, which suffices for a record
+    that fills much of the table, and then meet in partitions whose number
+    grows with ``rows``, the (estimated) size of the table.
+    """
+    keys, counts = list(keys), list(counts)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = pa.Table.from_batches([batch]).group_by(keys, use_threads=False).aggregate([(c, "sum") for c in counts])
+            yield from sums.select([*keys, *[f"{c}_sum" for c in counts]]).rename_columns([*keys, *counts]).to_batches()
+
+    narrow = df.select(*keys, *[F.col(c).cast("long").alias(c) for c in counts])
+    spread = narrow.mapInArrow(combine, narrow.schema).repartition(partitions_for(rows), *keys)
+    return spread.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
+
+
 LONGEST_LIST = 100_000_000
 
 

@@ -13,6 +13,7 @@ from flightstats.functions import (
     parse_date,
     parse_decimal,
 )
+from flightstats.operators.aggregates import sum_by_record
 from flightstats.operators.joins import join_small
 from flightstats.operators.persist import materialize
 from flightstats.plans.inputs import clean_extract, clean_raw, clean_raw_lines, raw_fields
@@ -133,10 +134,10 @@ def dedupe_extracted_records(spark: SparkSession, source: str) -> DataFrame:
     """One row per distinct typed record (null equal to null) with its number of copies.
 
     Quoted and cleaned spellings, and the text ``null`` versus a real null,
-    collapse because they read alike.  Copies are combined map-side.
+    collapse because they read alike.
     """
-    flights = clean_extract(spark, source)
-    return flights.groupBy(*FLIGHT_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    flights = clean_extract(spark, source).withColumn("copies", F.lit(1))
+    return sum_by_record(flights, FLIGHT_FIELDS, ["copies"], load_table(spark, source, "ontime_extract").count())
 
 
 def carrier_code_conflicts(spark: SparkSession, source: str) -> DataFrame:

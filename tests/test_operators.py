@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from flightstats.operators import aggregates
 from flightstats.operators.aggregates import collect_values
 from flightstats.operators.filters import (
     drop_header_rows,
@@ -63,3 +64,13 @@ def test_a_list_that_no_row_can_hold_names_its_group(spark):
     assert collect_values(rows, ["origin"], "carrier", longest=5).count() == 2
     with pytest.raises(Exception, match="AAA.* would have 5 entries, more than 4"):
         collect_values(rows, ["origin"], "carrier", longest=4).collect()
+
+
+def test_records_are_summed_in_partitions_that_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(aggregates, "ROWS_TOGETHER", 100)
+    rows = [(None, None, 1)] * 300 + [("a", -0.0, 1), ("a", 0.0, 1)] + [(f"{n}", 1.5, 2) for n in range(700)]
+    df = spark.createDataFrame(rows, "name string, value double, n int").repartition(3)
+    found = aggregates.sum_by_record(df, ["name", "value"], ["n"], rows=len(rows))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(None, None, 300), ("a", 0.0, 2), *[(f"{n}", 1.5, 2) for n in range(700)]], key=str)
+    assert found.rdd.getNumPartitions() == 11
