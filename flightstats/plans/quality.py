@@ -13,7 +13,7 @@ from flightstats.functions import (
     parse_date,
     parse_decimal,
 )
-from flightstats.operators.aggregates import sum_by_record
+from flightstats.operators.aggregates import partitions_for, sum_by_record
 from flightstats.operators.joins import join_small
 from flightstats.operators.persist import materialize
 from flightstats.plans.inputs import clean_extract, clean_raw, clean_raw_lines, raw_fields
@@ -238,16 +238,11 @@ def aircraft_daily_rotations(spark: SparkSession, source: str) -> DataFrame:
 
 # --- Raw files against extracted records -------------------------------------
 
-def record_copies(raw: DataFrame, extracted: DataFrame) -> DataFrame:
-    """Each distinct typed record with its number of copies on both sides.
-
-    Copies are counted before the shuffle, so a record repeated many times
-    moves as one row.
-    """
-    sides = [df.select(*FLIGHT_FIELDS, F.lit(own).alias("raw"), F.lit(1 - own).alias("extract"))
+def record_copies(raw: DataFrame, extracted: DataFrame, rows: int) -> DataFrame:
+    """Each distinct typed record with its number of copies on both sides, which have about ``rows`` rows."""
+    sides = [df.select(*FLIGHT_FIELDS, F.lit(own).alias("raw_copies"), F.lit(1 - own).alias("extract_copies"))
              for df, own in ((raw, 1), (extracted, 0))]
-    return sides[0].unionByName(sides[1]).groupBy(*FLIGHT_FIELDS).agg(
-        F.sum("raw").alias("raw_copies"), F.sum("extract").alias("extract_copies"))
+    return sum_by_record(sides[0].unionByName(sides[1]), FLIGHT_FIELDS, ["raw_copies", "extract_copies"], rows)
 
 
 def extraction_reconciliation(spark: SparkSession, source: str, differences: str | None = None) -> DataFrame:
@@ -257,8 +252,11 @@ def extraction_reconciliation(spark: SparkSession, source: str, differences: str
     copies differ are written, with both numbers, as a new version below
     ``differences``; without it, below the session's checkpoint folder.
     """
-    lines = load_table(spark, source, "ontime_raw").dropDuplicates(["file_id", "line_no"])
-    copies = materialize(record_copies(clean_raw_lines(lines), clean_extract(spark, source)), reliable=True)
+    lines = load_table(spark, source, "ontime_raw")
+    stored = lines.count()
+    once = lines.repartition(partitions_for(stored), "file_id", "line_no").dropDuplicates(["file_id", "line_no"])
+    rows = stored + load_table(spark, source, "ontime_extract").count()
+    copies = materialize(record_copies(clean_raw_lines(once), clean_extract(spark, source), rows), reliable=True)
     path = next_version_path(spark, differences or fresh_work_dir(spark, "record-differences"))
     copies.where("raw_copies != extract_copies").write.parquet(path)
     matched = F.sum(F.least("raw_copies", "extract_copies"))
