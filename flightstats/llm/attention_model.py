@@ -90,62 +90,96 @@ def followers(places: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(pairs[places[:, CONTEXT + 1:] > 0], minlength=size * size).reshape(size, size).astype(np.float32)
 
 
+def mixed_distributions(logits: np.ndarray) -> np.ndarray:
+    """The mixed distributions by id; a last column leaves room for what followed the last id."""
+    table = np.zeros((logits.shape[1], MIXED + 1), logits.dtype)
+    table[:, :MIXED] = softmax(logits).T
+    return table
+
+
 def forward(w: dict, places: np.ndarray, table: np.ndarray, follows: np.ndarray) -> tuple:
     """Probability of each predicted id, and what the gradient needs.
 
     ``table`` holds the mixed distributions by id, ``follows`` the chance of
-    each predicted id to follow the one before it.
+    each predicted id to follow the one before it.  Attention and mixture are
+    divided by their sums only after they have been applied, and padding counts
+    for nothing because its values, with the 1 that adds up the sum, are 0.
     """
     read, target = places[:, :-1], places[:, CONTEXT + 1:]
-    x = w["ids"][read]
+    x = w["ids"].take(read, axis=0)
     x += w["positions"]
-    own = x[:, CONTEXT:]
-    q, k, v = own @ (w["query"] * np.float32(WIDTH ** -0.5)), x @ w["key"], x @ w["value"]
+    own = np.ascontiguousarray(x[:, CONTEXT:])
+    q = (own.reshape(-1, WIDTH) @ (w["query"] * np.float32(WIDTH ** -0.5))).reshape(own.shape)
+    k = (x.reshape(-1, WIDTH) @ w["key"]).reshape(x.shape)
+    v = np.ones((*read.shape, WIDTH + 1), x.dtype)
+    v[..., :WIDTH] = (x.reshape(-1, WIDTH) @ w["value"]).reshape(x.shape)
+    if not read.all():
+        v[read == 0] = 0
     attention = q @ k.transpose(0, 2, 1)
     np.exp(np.minimum(attention, 60, out=attention), out=attention)
     attention *= SEES
-    attention *= (read != 0)[:, None]
-    attention /= attention.sum(axis=-1, keepdims=True) + np.float32(1e-20)
-    seen = attention @ v
-    seen += own
-    hidden = np.maximum(seen @ w["hidden"] + w["hidden0"], 0)
-    mix = softmax(hidden @ w["mix"] + w["mix0"])
-    chances = np.concatenate([table[target], follows[..., None]], axis=-1)
+    gathered = attention @ v
+    weight = gathered[..., WIDTH:] + np.float32(1e-20)
+    found = gathered[..., :WIDTH] / weight
+    seen = (found + own).reshape(-1, WIDTH)
+    hidden = seen @ w["hidden"]
+    hidden += w["hidden0"]
+    np.maximum(hidden, 0, out=hidden)
+    mix = hidden @ w["mix"]
+    mix += w["mix0"]
+    np.exp(np.clip(mix, -60, 60, out=mix), out=mix)
+    chances = table.take(target.ravel(), axis=0)
+    chances[:, MIXED] = follows.ravel()
     chances *= mix
-    return chances.sum(axis=-1), (read, target, x, own, q, k, v, attention, seen, hidden, mix, chances)
+    each = np.ones(MIXED + 1, x.dtype)
+    whole = mix @ each
+    chance = chances @ each
+    chance /= whole
+    return chance.reshape(target.shape), (read, target, x, own, q, k, v, attention, weight, found, seen, hidden, mix, whole, chances)
 
 
-def gradient(w: dict, places: np.ndarray, counts: np.ndarray) -> tuple[float, dict]:
+def gradient(w: dict, places: np.ndarray, counts: np.ndarray | tuple[np.ndarray, np.ndarray]) -> tuple[float, dict]:
     """Mean surprise (in nats) per id and its gradient by all weights.
 
     The windows are part of the corpus that ``counts`` (of followers) comes
-    from, so each pair is left out of its own prediction.
+    from, so each pair is left out of its own prediction.  The counts may come
+    with their sums by row, which many steps can share.
     """
+    counts, sums = counts if isinstance(counts, tuple) else (counts, counts.sum(axis=1))
     before, after = places[:, CONTEXT:-1], places[:, CONTEXT + 1:]
-    follows = np.maximum(counts[before, after] - 1, 0) / np.maximum(counts.sum(axis=1)[before] - 1, 1)
-    parts = softmax(w["logits"])
-    chance, (read, target, x, own, q, k, v, attention, seen, hidden, mix, each) = forward(w, places, np.ascontiguousarray(parts.T), follows)
-    real = (target > 0).astype(np.float32)
+    follows = np.maximum(counts[before, after] - 1, 0) / np.maximum(sums[before] - 1, 1)
+    table = mixed_distributions(w["logits"])
+    chance, (read, target, x, own, q, k, v, attention, weight, found, seen, hidden, mix, whole, each) = forward(w, places, table, follows)
+    chance, real = np.maximum(chance.ravel(), 1e-30), (target.ravel() > 0).astype(x.dtype)
     total = max(1.0, float(real.sum()))
-    loss = -float((np.log(np.maximum(chance, 1e-30)) * real).sum()) / total
-    duty = each / np.maximum(chance, 1e-30)[..., None]
-    real = real[..., None] / total
-    g, duty = {}, duty * real
-    d_mix = mix * real - duty
-    flat, flat_duty = target.ravel(), duty[..., :MIXED].reshape(-1, MIXED)
-    g["logits"] = parts * flat_duty.sum(axis=0)[:, None] - sum_by(flat, flat_duty, len(w["ids"])).T
-    g["mix"], g["mix0"] = np.tensordot(hidden, d_mix, ((0, 1), (0, 1))), d_mix.sum(axis=(0, 1))
-    d_hidden = (d_mix @ w["mix"].T) * (hidden > 0)
-    g["hidden"], g["hidden0"] = np.tensordot(seen, d_hidden, ((0, 1), (0, 1))), d_hidden.sum(axis=(0, 1))
-    d_seen = d_hidden @ w["hidden"].T
-    d_v = attention.transpose(0, 2, 1) @ d_seen
-    d_a = d_seen @ v.transpose(0, 2, 1)
-    d_s = attention * (d_a - (d_a * attention).sum(axis=-1, keepdims=True)) * np.float32(WIDTH ** -0.5)
-    d_q, d_k = d_s @ k, d_s.transpose(0, 2, 1) @ q * np.float32(WIDTH ** 0.5)
-    g["query"] = np.tensordot(own, d_q, ((0, 1), (0, 1)))
-    g["key"], g["value"] = (np.tensordot(x, d, ((0, 1), (0, 1))) for d in (d_k, d_v))
-    d_x = d_k @ w["key"].T + d_v @ w["value"].T
-    d_x[:, CONTEXT:] += d_seen + d_q @ w["query"].T
+    loss = -float(np.log(chance) @ real) / total
+    real /= whole * x.dtype.type(total)
+    g, duty, d_mix = {}, each, mix
+    duty *= (real / chance)[:, None]
+    d_mix *= real[:, None]
+    d_mix -= duty
+    ones = np.ones(len(duty), x.dtype)
+    g["logits"] = (table * (ones @ duty) - sum_by(target.ravel(), duty, len(table)))[:, :MIXED].T
+    g["mix"], g["mix0"] = hidden.T @ d_mix, ones @ d_mix
+    d_hidden = d_mix @ w["mix"].T
+    d_hidden *= hidden > 0
+    g["hidden"], g["hidden0"] = seen.T @ d_hidden, ones @ d_hidden
+    d_seen = (d_hidden @ w["hidden"].T).reshape(own.shape)
+    d_gathered = np.empty((*target.shape, WIDTH + 1), x.dtype)
+    np.divide(d_seen, weight, out=d_gathered[..., :WIDTH])
+    d_gathered[..., WIDTH] = -np.einsum("nij,nij->ni", d_gathered[..., :WIDTH], found)
+    d_v = (attention.transpose(0, 2, 1) @ d_gathered[..., :WIDTH])
+    if not read.all():
+        d_v[read == 0] = 0
+    d_s = d_gathered @ v.transpose(0, 2, 1)
+    d_s *= attention
+    d_q, d_k = (d_s @ k).reshape(-1, WIDTH), (d_s.transpose(0, 2, 1) @ q).reshape(-1, WIDTH)
+    d_q *= np.float32(WIDTH ** -0.5)
+    d_v, flat = d_v.reshape(-1, WIDTH), x.reshape(-1, WIDTH)
+    g["query"], g["key"], g["value"] = own.reshape(-1, WIDTH).T @ d_q, flat.T @ d_k, flat.T @ d_v
+    d_x = (d_k @ w["key"].T + d_v @ w["value"].T).reshape(x.shape)
+    d_x[:, CONTEXT:] += d_seen
+    d_x[:, CONTEXT:] += (d_q @ w["query"].T).reshape(own.shape)
     g["positions"] = d_x.sum(axis=0)
     g["ids"] = sum_by(read.ravel(), d_x.reshape(-1, WIDTH), len(w["ids"]))
     return loss, g
@@ -153,10 +187,12 @@ def gradient(w: dict, places: np.ndarray, counts: np.ndarray) -> tuple[float, di
 
 def sum_by(keys: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """Sum of the rows of each key."""
+    keys = keys.astype(np.min_scalar_type(size))  # short keys are sorted by counting
     order = np.argsort(keys, kind="stable")
-    found, first = np.unique(keys[order], return_index=True)
-    out = np.zeros((size, rows.shape[1]), np.float32)
-    out[found] = np.add.reduceat(rows[order], first, axis=0)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    out = np.zeros((size, rows.shape[1]), rows.dtype)
+    out[keys[first]] = np.add.reduceat(rows.take(order, axis=0), first, axis=0)
     return out
 
 
@@ -184,7 +220,7 @@ class Scorer:
     def __init__(self, weights: dict, vocabulary: Vocabulary, counts: np.ndarray):
         self.weights, self.vocabulary = weights, vocabulary
         self.follows = (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).ravel()
-        self.table = np.ascontiguousarray(softmax(weights["logits"]).T)
+        self.table = mixed_distributions(weights["logits"])
 
     def log_chances(self, texts: list[np.ndarray]) -> np.ndarray:
         """Log10 probability of each id of each text and of the text's end, one after the other."""
@@ -192,8 +228,8 @@ class Scorer:
             return np.zeros(0)
         places, _ = windows([self.vocabulary.place[t] for t in texts])
         found = []
-        for at in range(0, len(places), 1024):
-            part = places[at:at + 1024]
+        for at in range(0, len(places), 128):  # what a step computes stays in the processor's cache
+            part = places[at:at + 128]
             follows = self.follows[part[:, CONTEXT:-1] * len(self.table) + part[:, CONTEXT + 1:]]
             chance = forward(self.weights, part, self.table, follows)[0]
             found.append(np.log(np.maximum(chance[part[:, CONTEXT + 1:] > 0], 1e-30)))

@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
 A text is split into pieces (words with their leading space, numbers,
-punctuation runs, white space).  Within a piece, a priority queue holds the
-merge ranks of neighbouring symbols, which form a doubly linked list; each
+punctuation runs, white space).  Within a long piece, a priority queue holds
+the merge ranks of neighbouring symbols, which form a doubly linked list; each
 pop merges the best pair and pushes the two pairs it creates, and entries
-whose symbols have changed since are skipped.  Decoding concatenates the
+whose symbols have changed since are skipped.  In a short piece it is faster to
+look for the best pair anew after every merge.  Decoding concatenates the
 vocabulary's byte strings.
 
 Token ids travel as binary values, four little-endian bytes per id.
@@ -37,6 +38,8 @@ PIECES = re.compile(
     f"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 BEYOND_LATIN = re.compile("[^\x00-ɏ]")
+SHORT = 24  # bytes of a piece that is merged without a queue
+NO_MERGE = 1 << 32
 
 
 def as_bytes(ids: Iterable[int]) -> bytes:
@@ -96,6 +99,17 @@ class BytePairTokenizer:
     def _merge(self, piece: str) -> bytes:
         ids = list(map(self.byte_ids.__getitem__, piece.encode("utf-8")))
         n, rank_of, merged = len(ids), self.ranks.get, self.merged
+        if n <= SHORT:
+            ranks = [rank_of(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
+            while ranks and (rank := min(ranks)) < NO_MERGE:
+                i = ranks.index(rank)
+                ids[i] = merged[rank]
+                del ids[i + 1], ranks[i]
+                if i < len(ranks):
+                    ranks[i] = rank_of((ids[i], ids[i + 1]), NO_MERGE)
+                if i:
+                    ranks[i - 1] = rank_of((ids[i - 1], ids[i]), NO_MERGE)
+            return as_bytes(ids)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         queue = []  # rank and position of the left symbol in one integer
         for i, pair in enumerate(zip(ids, ids[1:])):
@@ -119,12 +133,14 @@ class BytePairTokenizer:
                 heappush(queue, rank << 32 | h)
         return as_bytes(i for i in ids if i >= 0)
 
-    def _plain(self, text: str) -> bytes:
+    def pieces(self, text: str) -> list[str]:
+        """The parts of a text without special tokens that are encoded one by one."""
         if BEYOND_LATIN.search(text):
-            pieces = [text[a:b] for _, (a, b) in self.library_split(text)]
-        else:
-            pieces = PIECES.findall(text)
-        return b"".join(map(self.recent.__getitem__, pieces))
+            return [text[a:b] for _, (a, b) in self.library_split(text)]
+        return PIECES.findall(text)
+
+    def _plain(self, text: str) -> bytes:
+        return b"".join(map(self.recent.__getitem__, self.pieces(text)))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; null gives none.  Special tokens spelled out in the text are kept whole."""

@@ -21,13 +21,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightstats.llm import attention_model as am
-from flightstats.llm.bpe import tokenizer
+from flightstats.llm.bpe import BytePairTokenizer, tokenizer
 from flightstats.llm.text import held_out, load_documents, tokenizer_file
 from flightstats.operators.persist import materialize
 
@@ -62,8 +63,51 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _subwords(tokens, words: list[bytes]) -> bytes:
-    return tokens.encode("".join(f" {w.decode('utf-8', 'replace')}" for w in words))
+def _parts(batch: pa.RecordBatch, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of at most so many bytes of text, or one row."""
+    ends, at = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64), 0
+    while at < len(ends):
+        to = max(at + 1, int(np.searchsorted(ends, most + (ends[at - 1] if at else 0), "right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
+def split_words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """``words_of`` all texts: the text each word belongs to, the different words, and which of them each one is."""
+    found = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    owner = np.repeat(np.arange(len(texts)), found.value_lengths().to_numpy(zero_copy_only=False))
+    words = found.flatten()
+    real = pc.greater(pc.binary_length(words), 0)
+    words = words.filter(real).dictionary_encode()
+    return owner[real.to_numpy(zero_copy_only=False)], words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(zero_copy_only=False)
+
+
+def _spell(tokens: BytePairTokenizer, words: list[str]) -> tuple[list[bytes], np.ndarray]:
+    """Subword ids of some words, one after the other, and how many ids each word has."""
+    text = "".join([f" {w}" for w in words])
+    pieces = [] if any(t in text for t in tokens.special) else tokens.pieces(text)
+    first = np.flatnonzero(np.fromiter((p[0] == " " for p in pieces), bool, len(pieces)))
+    if len(first) < len(words):  # a special token, or a space that other white space has drawn into its piece
+        pieces, first = [], np.arange(len(words))
+    codes = [tokens.recent[p] for p in pieces] or [tokens.encode(f" {w}") for w in words]
+    sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+    return codes, np.add.reduceat(sizes, first) if words else sizes
+
+
+def _subwords(tokens: BytePairTokenizer, different: list[str], which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of a sequence of words, each spelled once, and how many ids each word has."""
+    # Words beyond ASCII apart: one of them may need the slower split of the tokenizer library.
+    beyond = np.fromiter((not w.isascii() for w in different), bool, len(different))
+    codes, sizes = _spell(tokens, [w for w in different if w.isascii()])
+    more, more_sizes = _spell(tokens, [w for w in different if not w.isascii()])
+    spelled, sizes = np.frombuffer(b"".join(codes + more), "<u4"), np.append(sizes, more_sizes)
+    which = np.argsort(np.argsort(beyond, kind="stable"))[which]
+    each, ends = sizes[which], np.cumsum(sizes)[which]
+    return spelled[np.repeat(ends - np.cumsum(each), each) + np.arange(each.sum())], each
+
+
+def _by_text(owner: np.ndarray, ids: np.ndarray, each: np.ndarray, texts: int) -> list[np.ndarray]:
+    return np.split(ids, np.cumsum(np.bincount(owner, each, texts)).astype(np.int64)[:-1])
 
 
 def train_model(docs: DataFrame, file: str) -> am.Scorer:
@@ -73,8 +117,11 @@ def train_model(docs: DataFrame, file: str) -> am.Scorer:
 
     def encode(batches):
         for batch in batches:
-            coded = [np.frombuffer(_subwords(tokenizer(file), words_of(t.as_py())), "<u4").astype(kind).tobytes() for t in batch["text"]]
-            yield _table("ids", pa.array(coded, pa.binary()))
+            for part in _parts(batch):
+                owner, different, which = split_words(part["text"])
+                ids, each = _subwords(tokenizer(file), different, which)
+                coded = [t.tobytes() for t in _by_text(owner, ids.astype(kind), each, part.num_rows)]
+                yield _table("ids", pa.array(coded, pa.binary()))
 
     # Large enough parts to train on; an id stands for about three bytes of text.
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -117,7 +164,7 @@ def train_model(docs: DataFrame, file: str) -> am.Scorer:
     weights = am.new_weights(size, follows.sum(axis=0))
     shapes = {name: value.shape for name, value in weights.items()}
     context = coded.sparkSession.sparkContext
-    shared = context.broadcast((vocabulary.place, follows))
+    shared = context.broadcast((vocabulary.place, (follows, follows.sum(axis=1))))
 
     for turn in range(ROUNDS):
         start = context.broadcast(weights)
@@ -156,41 +203,35 @@ def text_likelihood(docs: DataFrame, learn: Column, tokenizer_path: str | None =
     docs = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     learning = docs.where("learn")
     model = train_model(learning.where("doc_id is not null"), file)
-    counts = {bytes(r.word): r.n for r in count_words(learning).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()}
+    counts = {bytes(r.word).decode("utf-8", "replace"): r.n for r in count_words(learning).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()}
     ends = learning.count()
     shared = docs.sparkSession.sparkContext.broadcast((model, counts))
     in_common = float(max(1, sum(counts.values()) + ends))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, counts = shared.value
-        tokens = tokenizer(file)
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for at in range(0, batch.num_rows, 50):
-                part = batch.slice(at, 50)
-                words = [words_of(t.as_py()) for t in part["text"]]
-                spelled = [[tokens.recent[f" {w.decode('utf-8', 'replace')}"] if w.isalpha() else _subwords(tokens, [w])
-                            for w in own] for own in words]
-                texts = [np.frombuffer(b"".join(own), "<u4") for own in spelled]
-                logs = model.log_chances(texts)
-                out, done = [], 0
-                for own, codes, text in zip(words, spelled, texts):
-                    ids = logs[done:done + len(text) + 1]
-                    done += len(text) + 1
-                    known = np.fromiter((counts.get(w, 0) for w in own), np.int64, len(own))
-                    sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
-                    each = np.add.reduceat(ids, np.cumsum(sizes) - sizes) if own else np.zeros(0)
-                    usual = known > 0
-                    mixed = np.log10(MODEL * 10.0 ** each[usual] + COMMON * known[usual] / in_common).sum()
-                    mixed += np.log10(MODEL * 10.0 ** ids[-1] + COMMON * ends / in_common)
-                    others = np.flatnonzero(~usual)
-                    out.append((row, len(own) + 1, int(usual.sum()), float(np.log10(known + 1.0).sum()), float(mixed),
-                                np.array([xxhash.xxh64_intdigest(own[n]) for n in others], np.uint64).view(np.int64),
-                                each[others].astype(np.float32)))
-                    row += 1
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.float32()))
+            for part in _parts(batch):
+                n = part.num_rows
+                owner, different, which = split_words(part["text"])
+                ids, sizes = _subwords(tokenizer(file), different, which)
+                texts = _by_text(owner, ids, sizes, n)
+                logs, ends_at = model.log_chances(texts), np.cumsum([len(t) + 1 for t in texts]) - 1
+                each = np.add.reduceat(np.delete(logs, ends_at), np.cumsum(sizes) - sizes) if len(which) else np.zeros(0)
+                seen = np.fromiter((counts.get(w, 0) for w in different), np.int64, len(different))
+                hashes = np.fromiter((0 if c else xxhash.xxh64_intdigest(w) for w, c in zip(different, seen.tolist())), np.uint64, len(different))
+                known = seen[which]
+                usual, others = np.flatnonzero(known), np.flatnonzero(known == 0)
+                mixed = np.bincount(owner[usual], np.log10(MODEL * 10.0 ** each[usual] + COMMON * known[usual] / in_common), n)
+                mixed = mixed + np.log10(MODEL * 10.0 ** logs[ends_at] + COMMON * ends / in_common)
+                lists = pa.array(np.append(0, np.cumsum(np.bincount(owner[others], minlength=n))), pa.int32())
                 yield _table("row n_tokens usual base mixed words logs doc_id learn",
-                             *[pa.array([r[n] for r in out], kind) for n, kind in enumerate(kinds)], part["doc_id"], part["learn"])
+                             pa.array(np.arange(row, row + n)), pa.array(np.bincount(owner, minlength=n) + 1),
+                             pa.array(np.bincount(owner[usual], minlength=n)), pa.array(np.bincount(owner, np.log10(known + 1.0), n), pa.float64()),
+                             pa.array(mixed), pa.ListArray.from_arrays(lists, pa.array(hashes[which[others]].view(np.int64))),
+                             pa.ListArray.from_arrays(lists, pa.array(each[others].astype(np.float32))), part["doc_id"], part["learn"])
+                row += n
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = materialize(docs.mapInArrow(

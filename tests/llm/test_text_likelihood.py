@@ -7,9 +7,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from flightstats.llm import attention_model as am
 from flightstats.llm import text_likelihood as tl
+from flightstats.llm.bpe import tokenizer
+from flightstats.llm.text import tokenizer_file
 
 
 def small_model(seed=0):
@@ -85,3 +88,19 @@ def test_scores_do_not_depend_on_partitions(spark):
     docs = spark.createDataFrame([(n, f"made up text {n % 5} of some words") for n in range(40)], "doc_id long, text string")
     one, many = ({r.doc_id: r.score for r in tl.text_likelihood(d, d.doc_id > 4).collect()} for d in (docs.coalesce(1), docs.repartition(20)))
     assert all(math.isclose(one[n], many[n], rel_tol=1e-4) for n in one)
+
+
+def test_each_different_word_is_spelled_once(monkeypatch):
+    # Made-up texts with odd white space, special tokens and letters beyond Latin.
+    for texts in (["b A\x0bc\x1cd\x85e\t\n É \xa0x\xa0\xa0 y ", None, "", " it's 12ab. it's"], ["x\xa0 \xa0é é", "a"],
+                  ["<|endoftext|> b b", "ж中 文 ж中"], [None, ""]):
+        owner, different, which = tl.split_words(pa.array(texts, pa.string()))
+        assert [[different[n].encode() for n in which[owner == k]] for k in range(len(texts))] == [tl.words_of(t) for t in texts]
+        tokens = tokenizer(tokenizer_file(None))
+        ids, each = tl._subwords(tokens, different, which)
+        assert [i.tobytes() for i in tl._by_text(owner, ids, each, len(texts))] == [
+            b"".join(tokens.encode(f" {w.decode()}") for w in tl.words_of(t)) for t in texts]
+    tokens, asked = tokenizer(tokenizer_file(None)), []
+    monkeypatch.setattr(tokens, "recent", type("Asked", (), {"__getitem__": lambda _, piece: asked.append(piece) or b"\1\0\0\0"})())
+    tl._subwords(tokens, *tl.split_words(pa.array(["to be or not to be"] * 50))[1:])
+    assert sorted(asked) == [" be", " not", " or", " to"]
