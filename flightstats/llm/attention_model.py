@@ -52,7 +52,7 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.array([len(t) for t in texts]) + 1
     blocks = -(-lengths // SCORED)
     starts = CONTEXT + np.concatenate([[0], np.cumsum(blocks * SCORED + CONTEXT + 1)[:-1]])
-    stream = np.zeros(starts[-1] + blocks[-1] * SCORED + 1, np.int32)
+    stream = np.zeros(starts[-1] + blocks[-1] * SCORED + 1, texts[0].dtype)
     for start, text in zip(starts, texts):
         stream[start], stream[start + len(text) + 1] = 1, 1
         stream[start + 1:start + 1 + len(text)] = text
@@ -62,6 +62,13 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.lib.stride_tricks.sliding_window_view(stream, CONTEXT + SCORED + 1)[first], owner
 
 
+def neighbours(texts: list[np.ndarray], size: int) -> np.ndarray:
+    """``before * size + after`` for all neighbouring places, each text with a border before and after it."""
+    border = np.ones(1, np.int32)
+    stream = np.concatenate([border, *(part for text in texts for part in (text, border))])
+    return stream[:-1] * size + stream[1:]
+
+
 def new_weights(vocabulary: int, counts: np.ndarray, seed: int = 1) -> dict[str, np.ndarray]:
     """Random weights; every mixed distribution starts near the ids' own frequencies."""
     rng = np.random.default_rng(seed)
@@ -204,7 +211,7 @@ def train(w: dict, places: np.ndarray, counts: np.ndarray, steps: int, rate: flo
     for step in range(1, steps + 1):
         if at >= len(order):
             order, at = rng.permutation(len(places)), 0
-        _, g = gradient(w, places[order[at:at + batch]], counts)
+        _, g = gradient(w, places[order[at:at + batch]].astype(np.int64), counts)
         at += batch
         now = rate * min(1, step / 20) * (1 - 0.9 * step / steps)
         for name, d in g.items():

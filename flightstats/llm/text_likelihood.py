@@ -17,7 +17,7 @@ others meet their counts in a shuffle by 64-bit hash.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +110,14 @@ def _by_text(owner: np.ndarray, ids: np.ndarray, each: np.ndarray, texts: int) -
     return np.split(ids, np.cumsum(np.bincount(owner, each, texts)).astype(np.int64)[:-1])
 
 
+def occurrences(batches: Iterator[list[np.ndarray]], of_batch: Callable, size: int) -> np.ndarray:
+    """How often each number below ``size`` occurs in ``of_batch`` of all batches, of which one at a time is in memory."""
+    n = np.zeros(size, np.int64)
+    for texts in batches:
+        n += np.bincount(of_batch(texts), minlength=size)
+    return n
+
+
 def train_model(docs: DataFrame, file: str) -> am.Scorer:
     """Train on all the texts given; every partition takes part with its own windows."""
     ids = len(tokenizer(file).strings)
@@ -128,43 +136,30 @@ def train_model(docs: DataFrame, file: str) -> am.Scorer:
     parts = max(1, int(size / (3 * am.SCORED * ROUNDS * LEAST_STEPS * BATCH)))
     coded = docs.select("text").mapInArrow(encode, "ids binary").repartition(parts).persist(StorageLevel.DISK_ONLY)
 
-    def texts(batches, place=None) -> list[np.ndarray]:
-        own = [np.frombuffer(v.as_py(), kind) for batch in batches for v in batch["ids"]]
-        return own if place is None else [place[t] for t in own]
-
-    def totals(count, schema="key long, n long"):
+    def totals(of_batch, size):
+        """Numbers that occur in what ``of_batch`` makes of the coded texts, and how often."""
         def partial(batches):
-            keys, n = count(batches)
-            yield _table("key n", pa.array(keys, pa.int64()), pa.array(n, pa.int64()))
+            n = occurrences(([np.frombuffer(v.as_py(), kind) for v in batch["ids"]] for batch in batches), of_batch, size)
+            yield _table("key n", pa.array(np.flatnonzero(n), pa.int64()), pa.array(n[n > 0], pa.int64()))
 
-        rows = coded.mapInArrow(partial, schema).groupBy("key").agg(F.sum("n").alias("n")).toPandas()
+        rows = coded.mapInArrow(partial, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
         return rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
 
-    def id_counts(batches):
-        return np.unique(np.concatenate(texts(batches) or [np.zeros(0, np.uint32)]), return_counts=True)
-
-    keys, n = totals(id_counts)
+    keys, n = totals(lambda texts: np.concatenate([np.zeros(0, kind), *texts]), ids)
     counts = np.zeros(ids)
     counts[keys] = n
     vocabulary = am.Vocabulary.of_counts(counts)
     size = vocabulary.size
 
-    def pair_counts(batches):
-        own = texts(batches, vocabulary.place)
-        if not own:
-            return [], []
-        places = am.windows(own)[0]
-        pairs = places[:, am.CONTEXT:-1].astype(np.int64) * size + places[:, am.CONTEXT + 1:]
-        return np.unique(pairs[places[:, am.CONTEXT + 1:] > 0], return_counts=True)
-
-    keys, n = totals(pair_counts)  # at most size * size pairs
+    keys, n = totals(lambda texts: am.neighbours([vocabulary.place[t] for t in texts], size), size * size)
     follows = np.zeros(size * size, np.float32)
     follows[keys] = n
     follows = follows.reshape(size, size)
     weights = am.new_weights(size, follows.sum(axis=0))
     shapes = {name: value.shape for name, value in weights.items()}
     context = coded.sparkSession.sparkContext
-    shared = context.broadcast((vocabulary.place, (follows, follows.sum(axis=1))))
+    # Two bytes a place: a task holds all windows of its part.
+    shared = context.broadcast((vocabulary.place.astype(np.min_scalar_type(size)), (follows, follows.sum(axis=1))))
 
     for turn in range(ROUNDS):
         start = context.broadcast(weights)
@@ -173,7 +168,9 @@ def train_model(docs: DataFrame, file: str) -> am.Scorer:
             place, corpus = shared.value
             own = sorted(v.as_py() for batch in batches for v in batch["ids"])  # the same order in every round
             if own:
-                places = am.windows([place[np.frombuffer(v, kind)] for v in own])[0]
+                own = [place[np.frombuffer(v, kind)] for v in own]
+                places = am.windows(own)[0]
+                own.clear()
                 places = places[turn::ROUNDS] if len(places) >= ROUNDS else places
                 steps = max(LEAST_STEPS, -(-len(places) // BATCH))
                 better = am.train(start.value, places, corpus, steps, 0.02 / (1 + turn), seed=turn, batch=BATCH)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -32,6 +33,20 @@ def test_windows_predict_every_id_once():
         assert targets[targets > 0].tolist() == [*text, 1]
 
 
+def test_followers_are_counted_in_bounded_memory():
+    texts, vocabulary, _, counts, _ = small_model()
+    size, places = vocabulary.size, [vocabulary.place[t] for t in texts]
+    found = tl.occurrences(iter([places[:4], places[4:]]), lambda some: am.neighbours(some, size), size * size)
+    assert (found.reshape(size, size) == counts).all()
+    peaks = []
+    for batches in (2, 60):
+        tracemalloc.start()
+        tl.occurrences(([np.full(50_000, 2)] for _ in range(batches)), lambda some: am.neighbours(some, 10), 100)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.2 * peaks[0]
+
+
 def test_gradient_matches_differences():
     _, _, places, counts, weights = small_model()
     exact = {k: v.astype(float) for k, v in weights.items()}
