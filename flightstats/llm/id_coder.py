@@ -1,14 +1,14 @@
-"""Lossless coding of token ids: adaptive context mixing and a range coder.
+"""Lossless coding of token ids: context mixing and a range coder.
 
-Ids are coded in blocks that start afresh and carry a checksum, so one
-damaged block spoils no other.  For each id three predictions share the
-coding range: the id that last followed the two ids before it (order 2), the
-id that last followed the one before it (order 1), and the block's own id
-frequencies so far (order 0) with an escape for ids not seen yet.  How much
-each gets depends on how often it was right in the block, per state of the
-two contexts; frequencies and shares are refreshed whenever the block has
-doubled.  The encoder looks up all predictions of a block at once; the range
-coder and the decoder run over all blocks of a chunk side by side.
+For each id three predictions share the coding range: the id that most often
+follows the two ids before it (order 2), the one that most often follows the
+last id (order 1), and the frequencies of all ids (order 0).  How much each
+gets depends on how often it was right where both contexts were as reliable as
+here.  All this is counted over the whole chunk and stored once, ahead of it.
+
+The ids themselves are coded in blocks that start afresh and carry a checksum,
+so one damaged block spoils no other.  The coder (range ANS) runs over all
+blocks of a chunk side by side, one id of each block at a time.
 """
 
 from __future__ import annotations
@@ -17,240 +17,173 @@ import zlib
 
 import numpy as np
 
-MAGIC = 0x4B424449  # "IDBK"
-TOTAL_BITS, SLOT_BITS = 16, 13
-TOTAL, SLOTS = 1 << TOTAL_BITS, 1 << SLOT_BITS
-ESCAPE = 1 << 16
-FIRST_REFRESH = 64
-ORDER1_BITS, ORDER2_BITS = 12, 13
-HIGH, LOW, WORD = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64(16)
+MAGIC = 0x4B424432  # "2DBK"
+BLOCK = 1024  # ids
+IDS = 1 << 16
+NO_ID = np.int32(IDS)  # leaves the coder as it is
+LEVELS = 16  # of how reliable a context is
+SHARE_BITS, LEAST_BITS, MOST_BITS = 12, 12, 18  # of the range shared by the predictions, and of the frequencies
+LOW = 1 << 31  # a coder's state is refilled below it, and stays below its square times two
 
 
 class DamagedBlock(ValueError):
     """A block whose ids do not match its checksum."""
 
 
-def _refreshes(length: int) -> list[int]:
-    points = [0]
-    while (nxt := points[-1] * 2 or FIRST_REFRESH) < length:
-        points.append(nxt)
-    return points
-
-
-def _frequencies(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted ids seen so far with the escape last, and the start of each one's slots (and the end)."""
-    ids, counts = np.unique(seen, return_counts=True)
-    room = SLOTS - len(ids) - 1
-    sizes = counts * room // max(1, len(seen)) + 1
-    return np.append(ids, ESCAPE), np.concatenate([[0], np.cumsum(sizes), [SLOTS]])
-
-
-def _shares(tally: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Range given to the order-2 and order-1 predictions, per state: (..., 9, 3) counts of right ones."""
-    most = TOTAL - SLOTS
-    tries = tally.sum(axis=-1) * 4 + 6
-    shares = most * (tally[..., :2] * 4 + 1) // tries[..., None]
-    state = np.arange(9)
-    return np.where(state // 3 > 0, shares[..., 0], 0), np.where(state % 3 > 0, shares[..., 1], 0)
-
-
-def _context(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Table slots of the last id and of the last two."""
-    first = (one * 40503 & 0xFFFF) >> (16 - ORDER1_BITS)
-    second = ((one * 2654435761 + two * 2246822519) & 0xFFFFFFFF) >> (32 - ORDER2_BITS)
-    return first, second
-
+def _context(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """The last two ids as one number of 16 bits."""
+    return one * np.uint16(40503) + two * np.uint16(30011)
 
-def _last_follower(context: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Predicted id (-1: none) and state (0 none, 1 was wrong, 2 was right) at each position."""
-    order = np.argsort(context, kind="stable")
-    before = np.full(len(ids), -1)
-    same = context[order[1:]] == context[order[:-1]]
-    before[order[1:][same]] = order[:-1][same]
-    found = np.where(before >= 0, ids[before], -1)
-    return found, np.where(before >= 0, 1 + (found == ids)[before], 0)
 
+def _followers(context: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """By context: the id that follows it most often, and above 16 bits how reliably (0: no such id)."""
+    pairs = np.sort(context.ravel().astype(np.uint32) << 16 | ids.ravel())
+    first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+    times, pairs = np.diff(np.append(first, len(pairs))), pairs[first].astype(np.int64)
+    own = np.flatnonzero(np.append(True, pairs[1:] >> 16 != pairs[:-1] >> 16))
+    best, tries = np.maximum.reduceat(times << 16 | pairs & 0xFFFF, own), np.add.reduceat(times, own)
+    hits = best >> 16
+    usual = np.bincount(ids.ravel(), minlength=IDS)[best & 0xFFFF] / ids.size
+    saved = hits * np.log2(hits / tries / usual) + (tries - hits) * np.log2(np.maximum(1 - hits / tries, 1e-9))
+    worth = saved > 30  # bits; an entry takes about three bytes
+    table = np.zeros(IDS, np.uint32)
+    table[(pairs[own] >> 16)[worth]] = ((1 + hits * (LEVELS - 1) // (tries + 1)) << 16 | best & 0xFFFF)[worth]
+    return table
 
-def _intervals(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and size within the coding range of each id of a block, and which ones escape."""
-    one, two = np.concatenate([[0], ids[:-1]]), np.concatenate([[0, 0], ids[:-2]])[:len(ids)]
-    context1, context2 = _context(one, two)
-    guess1, state1 = _last_follower(context1, ids)
-    guess2, state2 = _last_follower(context2, ids)
-    state = 3 * state2 + state1
-    right = np.where(guess2 == ids, 0, np.where(guess1 == ids, 1, 2))
-    start, size, escaped = (np.zeros(len(ids), kind) for kind in (np.int64, np.int64, bool))
-    points = _refreshes(len(ids))
-    for at, to in zip(points, [*points[1:], len(ids)]):
-        tally = np.bincount(state[:at] * 3 + right[:at], minlength=27).reshape(9, 3)
-        share2, share1 = (s[state[at:to]] for s in _shares(tally))
-        share1 = np.where(guess1[at:to] == guess2[at:to], 0, share1)
-        known, starts = _frequencies(ids[:at])
-        place = np.searchsorted(known, ids[at:to])
-        new = known[place] != ids[at:to]
-        place = np.where(new, len(known) - 1, place)
-        rest = TOTAL - share2 - share1
-        low = starts[place] * rest >> SLOT_BITS
-        high = starts[place + 1] * rest >> SLOT_BITS
-        hit = right[at:to]
-        start[at:to] = np.where(hit == 0, 0, np.where(hit == 1, share2, share2 + share1 + low))
-        size[at:to] = np.where(hit == 0, share2, np.where(hit == 1, share1, high - low))
-        escaped[at:to] = new & (hit == 2)
-    return start, size, escaped
 
+def _fill(counts: np.ndarray, room: int) -> np.ndarray:
+    """Whole sizes in proportion to counts along the last axis, at least 1 for each count, that add up to ``room``."""
+    some = counts > 0
+    sizes = some + counts * (room - some.sum(axis=-1, keepdims=True)) // np.maximum(1, counts.sum(axis=-1, keepdims=True))
+    most = sizes.argmax(axis=-1)[..., None]
+    np.put_along_axis(sizes, most, np.take_along_axis(sizes, most, -1) + room - sizes.sum(axis=-1, keepdims=True), -1)
+    return sizes
 
-class _Coder:
-    """Range coder state of several blocks side by side."""
 
-    def __init__(self, lanes: int):
-        self.low = np.zeros(lanes, np.uint64)
-        self.range = np.full(lanes, (1 << 64) - 1, np.uint64)
-
-    def narrow(self, lanes, start: np.ndarray, size: np.ndarray) -> None:
-        step = self.range[lanes] >> np.uint64(TOTAL_BITS)
-        self.low[lanes] += step * start.astype(np.uint64)
-        self.range[lanes] = step * size.astype(np.uint64)
-
-    def shifts(self, count: int):
-        """Lanes among the first ``count`` that move on by 16 bits, until every range is wide enough."""
-        lanes = slice(0, count)
-        while True:
-            low, width = self.low[lanes], self.range[lanes]
-            settled = (low ^ (low + width)) < HIGH
-            moving = np.flatnonzero(settled | (width < LOW))
-            if not len(moving):
-                return
-            if isinstance(lanes, np.ndarray):
-                lanes, settled = lanes[moving], settled[moving]
-            else:
-                lanes, settled = moving, settled[moving]
-            cut = lanes[~settled]
-            self.range[cut] = -self.low[cut] & (LOW - np.uint64(1))
-            yield lanes
-            self.low[lanes] <<= WORD
-            self.range[lanes] <<= WORD
+class _Model:
+    """Predictions and the parts of the range that they get.
 
+    ``share`` and ``share_start`` are by 3 * state + which prediction is right
+    (0: order 2, 1: order 1, 2: neither); ``size`` and ``start`` by id, with a
+    last entry that leaves the coder as it is.
+    """
 
-def block_size(tokens: int) -> int:
-    """Ids per block: 8,192, or fewer for small chunks so that blocks still run side by side."""
-    return int(min(8192, max(1024, tokens // 512)))
+    def __init__(self, order1: np.ndarray, order2: np.ndarray, shares: np.ndarray, sizes: np.ndarray):
+        self.order1, self.order2, self.bits = order1, order2, int(sizes.sum()).bit_length() - 1
+        self.share, self.share_start = shares.ravel(), (np.cumsum(shares, axis=1) - shares).ravel()
+        self.size, self.start = np.append(sizes, 1 << self.bits), np.append(np.cumsum(sizes) - sizes, 0)
+
+    @classmethod
+    def of(cls, ids: np.ndarray, one: np.ndarray, two: np.ndarray) -> tuple[_Model, np.ndarray, np.ndarray]:
+        """The model of a chunk; for each id 3 * state + right prediction, and whether that is neither."""
+        context = _context(one, two)
+        order1, order2 = _followers(one, ids), _followers(context, ids)
+        found1, found2 = order1[one], order2[context]
+        wrong = found2.astype(np.uint16) != ids
+        neither = wrong & (found1.astype(np.uint16) != ids)
+        right = ((found2 >> 16) * (3 * LEVELS) + (found1 >> 16) * 3).astype(np.uint16)
+        right += wrong
+        right += neither
+        shares = _fill(np.bincount(right.ravel(), minlength=3 * LEVELS ** 2).reshape(-1, 3), 1 << SHARE_BITS)
+        counts = np.bincount(ids[neither], minlength=IDS)
+        bits = min(MOST_BITS, max(LEAST_BITS, int((counts > 0).sum()).bit_length() + 3))
+        return cls(order1, order2, shares, _fill(counts, 1 << bits)), right, neither
+
+    def packed(self) -> bytes:
+        parts = (self.order1, self.order2, self.share, self.size[:-1])
+        return zlib.compress(b"".join(p.astype("<u4").tobytes() for p in parts), 1)
+
+    @classmethod
+    def unpacked(cls, data: bytes) -> _Model:
+        values = np.frombuffer(zlib.decompress(data), "<u4")
+        order1, order2, shares, sizes = np.split(values, [IDS, 2 * IDS, 2 * IDS + 3 * LEVELS ** 2])
+        return cls(order1, order2, shares.reshape(-1, 3).astype(np.int64), sizes.astype(np.int64))
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
     """Code ids below 65,536 into blocks.
 
-    Layout, all little-endian unsigned 32-bit: magic, number of ids, ids per
-    block; then per block its CRC-32 and number of 16-bit words; then the words.
+    Layout, all little-endian unsigned 32-bit: magic, number of ids, of blocks
+    and of the model's bytes, CRC-32 of all up to the words; the model; by
+    block its CRC-32, number of words and first state (two); then the words.
     """
-    ids = np.asarray(ids, np.int64)
-    if len(ids) and not 0 <= ids.min() <= ids.max() < ESCAPE:
+    ids = np.asarray(ids)
+    if len(ids) and not 0 <= ids.min() <= ids.max() < IDS:
         raise ValueError("ids must lie between 0 and 65,535")
-    size = block_size(len(ids))
-    blocks = [ids[at:at + size] for at in range(0, len(ids), size)]
-    head = np.array([MAGIC, len(ids), size], "<u4").tobytes()
-    if not blocks:
-        return head
-    lanes, coder = len(blocks), _Coder(len(blocks))
-    start, width, escaped = (np.zeros((size, lanes), t) for t in (np.uint32, np.uint32, bool))
-    for lane, block in enumerate(blocks):
-        start[:len(block), lane], width[:len(block), lane], escaped[:len(block), lane] = _intervals(block)
-    words, filled = np.zeros((lanes, size * 3 + 8), "<u2"), np.zeros(lanes, np.int64)
-
-    def put(moving):
-        words[moving, filled[moving]] = coder.low[moving] >> np.uint64(48)
-        filled[moving] += 1
-
-    for t in range(len(blocks[0])):
-        active = lanes if t < len(blocks[-1]) else lanes - 1
-        coder.narrow(slice(0, active), start[t, :active], width[t, :active])
-        for moving in coder.shifts(active):
-            put(moving)
-        if len(new := np.flatnonzero(escaped[t, :active])):
-            coder.narrow(new, ids[new * size + t], np.ones(len(new)))
-            for moving in coder.shifts(active):
-                put(moving)
-    for _ in range(4):
-        put(np.arange(lanes))
-        coder.low <<= WORD
-    table = np.array([[zlib.crc32(b.astype("<u4").tobytes()), n] for b, n in zip(blocks, filled)], "<u4")
-    return b"".join([head, table.tobytes(), *(words[k, :n].tobytes() for k, n in enumerate(filled))])
+    total, lanes = len(ids), -(-len(ids) // BLOCK)
+    if not total:
+        return np.array([MAGIC, 0, 0, 0, 0], "<u4").tobytes()
+    steps = -(-total // lanes)
+    blocks = np.zeros((lanes, steps), np.uint16)
+    blocks.ravel()[:total] = ids
+    crcs = [zlib.crc32(b) for b in blocks.astype("<u2")]
+    ids = np.ascontiguousarray(blocks.T)
+    before = np.concatenate([np.zeros((2, lanes), np.uint16), ids])
+    model, right, neither = _Model.of(ids, before[1:-1], before[:-2])
+    share, share_start, size, start = (v.astype(np.uint64) for v in (model.share, model.share_start, model.size, model.start))
+    share_bits, bits, room = np.uint64(SHARE_BITS), np.uint64(model.bits), np.uint64(63 - SHARE_BITS - model.bits)
+    state, filled = np.full(lanes, LOW, np.uint64), np.zeros(lanes, np.int64)
+    words = np.zeros((steps, lanes), "<u4")
+    for t in range(steps - 1, -1, -1):  # the decoder takes back last what was coded first
+        part, own = right[t].astype(np.int64), np.where(neither[t], ids[t], NO_ID).astype(np.int64)
+        width, own_width = share[part], size[own]
+        full = np.flatnonzero(state >= width * own_width << room)
+        words[filled[full], full] = state[full].astype(np.uint32)
+        filled[full] += 1
+        state[full] >>= np.uint64(32)
+        whole = state // own_width
+        state += (whole << bits) - whole * own_width + start[own]
+        whole = state // width
+        state += (whole << share_bits) - whole * width + share_start[part]
+    words = words[:filled.max()][::-1].T
+    words = words[np.arange(words.shape[1]) >= words.shape[1] - filled[:, None]]
+    table = np.stack([np.array(crcs, np.uint64), filled.astype(np.uint64), state & np.uint64(0xFFFFFFFF), state >> np.uint64(32)], axis=1)
+    packed = model.packed()
+    head = np.array([MAGIC, total, lanes, len(packed)], "<u4").tobytes()
+    table = table.astype("<u4").tobytes()
+    crc = zlib.crc32(table, zlib.crc32(packed, zlib.crc32(head)))
+    return b"".join([head, np.array([crc], "<u4").tobytes(), packed, table, words.tobytes()])
 
 
 def decode_ids(data: bytes) -> np.ndarray:
     """The ids of ``encode_ids``; raises DamagedBlock if a block's checksum does not match."""
-    magic, total, size = np.frombuffer(data, "<u4", 3).tolist()
+    magic, total, lanes, length, crc = np.frombuffer(data, "<u4", 5).tolist()
     if magic != MAGIC:
         raise DamagedBlock("not a block file of token ids")
     if not total:
         return np.zeros(0, np.uint32)
-    lanes = -(-total // size)
-    table = np.frombuffer(data, "<u4", 2 * lanes, 12).reshape(lanes, 2)
-    stream = np.frombuffer(data, "<u2", offset=12 + 8 * lanes).astype(np.uint64)
-    ends = np.cumsum(table[:, 1].astype(np.int64))
-    at = ends - table[:, 1]
-    stream = np.append(stream, np.zeros(4, np.uint64))
-    last = total - (lanes - 1) * size
-    steps = size if lanes > 1 else last
-    out = np.zeros((steps, lanes), np.int64)
-    coder, code = _Coder(lanes), np.zeros(lanes, np.uint64)
-
-    def take(moving):
-        code[moving] = (code[moving] << WORD) | stream[np.minimum(at[moving], len(stream) - 1)]
-        at[moving] += 1
-
-    for _ in range(4):
-        take(np.arange(lanes))
-    entry1 = np.zeros(lanes << ORDER1_BITS, np.int32)  # id * 4 + state; 0: none
-    entry2 = np.zeros(lanes << ORDER2_BITS, np.int32)
-    tally = np.zeros((lanes, 9, 3), np.int64)
-    slot_id, slot_start, slot_end = (np.zeros((lanes, SLOTS), np.int32) for _ in range(3))
-    flat_id, flat_start, flat_end, counts = slot_id.ravel(), slot_start.ravel(), slot_end.ravel(), tally.ravel()
-    refresh = set(_refreshes(steps))
-    lane = np.arange(lanes)
-    one, two = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+    body = 20 + length + 16 * lanes
+    if zlib.crc32(data[20:body], zlib.crc32(data[:16])) != crc:
+        raise DamagedBlock("the model does not match its checksum")
+    model = _Model.unpacked(data[20:20 + length])
+    table = np.frombuffer(data, "<u4", 4 * lanes, 20 + length).reshape(lanes, 4).astype(np.int64)
+    words = np.append(np.frombuffer(data, "<u4", offset=body), np.uint32(0))
+    at = np.cumsum(table[:, 1]) - table[:, 1]
+    state = table[:, 3] << 32 | table[:, 2]
+    id_of = np.repeat(np.arange(IDS, dtype=np.uint16), model.size[:-1])
+    first, second = model.share[::3], model.share[::3] + model.share[1::3]  # where the order-2 and order-1 parts end
+    share_mask, mask = (1 << SHARE_BITS) - 1, (1 << model.bits) - 1
+    steps = -(-total // lanes)
+    out = np.zeros((steps, lanes), np.uint16)
+    one = two = np.zeros(lanes, np.uint16)
     for t in range(steps):
-        if t == last and lanes > 1:  # the last block may be shorter
-            lane, one, two = lane[:-1], one[:-1], two[:-1]
-        active = slice(0, len(lane))
-        if t in refresh:
-            share2_of, share1_of = (s.ravel() for s in _shares(tally))
-            for k in lane:
-                known, starts = _frequencies(out[:t, k])
-                sizes = np.diff(starts)
-                slot_id[k], slot_start[k], slot_end[k] = (np.repeat(v, sizes) for v in (known, starts[:-1], starts[1:]))
-        context1, context2 = _context(one, two)
-        context1 += lane << ORDER1_BITS
-        context2 += lane << ORDER2_BITS
-        found1, found2 = entry1[context1], entry2[context2]
-        guess1, guess2 = found1 >> 2, found2 >> 2
-        state = lane * 9 + 3 * (found2 & 3) + (found1 & 3)
-        share2 = share2_of[state]
-        share1 = np.where((guess1 == guess2) & (found1 > 0) & (found2 > 0), 0, share1_of[state])
-        step = coder.range[active] >> np.uint64(TOTAL_BITS)
-        value = np.minimum((code[active] - coder.low[active]) // step, np.uint64(TOTAL - 1)).astype(np.int64)
-        both = share2 + share1
-        rest = TOTAL - both
-        slot = (lane << SLOT_BITS) + np.maximum(((value - both + 1) << SLOT_BITS) - 1, 0) // rest
-        low, high = flat_start[slot] * rest >> SLOT_BITS, flat_end[slot] * rest >> SLOT_BITS
-        hit2, hit1 = value < share2, value < both
-        ids = np.where(hit2, guess2, np.where(hit1, guess1, flat_id[slot])).astype(np.int64)
-        coder.narrow(active, np.where(hit2, 0, np.where(hit1, share2, both + low)),
-                     np.where(hit2, share2, np.where(hit1, share1, high - low)))
-        for moving in coder.shifts(len(lane)):
-            take(moving)
-        if len(new := np.flatnonzero(ids == ESCAPE)):
-            step = coder.range[new] >> np.uint64(TOTAL_BITS)
-            ids[new] = np.minimum((code[new] - coder.low[new]) // step, np.uint64(TOTAL - 1))
-            coder.narrow(new, ids[new], np.ones(len(new)))
-            for moving in coder.shifts(len(lane)):
-                take(moving)
-        out[t, active] = ids
-        counts[state * 3 + np.where(hit2, 0, np.where(hit1, 1, 2))] += 1
-        entry1[context1] = ids * 4 + 1 + ((guess1 == ids) & (found1 > 0))
-        entry2[context2] = ids * 4 + 1 + ((guess2 == ids) & (found2 > 0))
+        found1, found2 = model.order1[one], model.order2[_context(one, two)]
+        part = ((found2 >> 16) * LEVELS + (found1 >> 16)).astype(np.int64)
+        slot = state & share_mask
+        past2, past1 = slot >= first[part], slot >= second[part]
+        part = part * 3 + past2 + past1
+        state = model.share[part] * (state >> SHARE_BITS) + slot - model.share_start[part]
+        slot = state & mask
+        ids = id_of[slot]
+        own = np.where(past1, ids, NO_ID).astype(np.int64)
+        state = model.size[own] * (state >> model.bits) + slot - model.start[own]
+        low = np.flatnonzero(state < LOW)
+        state[low] = state[low] << 32 | words.take(at[low], mode="clip")
+        at[low] += 1
+        out[t] = ids = np.where(past1, ids, np.where(past2, found1, found2).astype(np.uint16))
         one, two = ids, one
-    blocks = out.T.astype("<u4").ravel()[:total]
+    blocks = np.ascontiguousarray(out.T, "<u2")
     for k, crc in enumerate(table[:, 0].tolist()):
-        if zlib.crc32(blocks[k * size:(k + 1) * size].tobytes()) != crc:
+        if zlib.crc32(blocks[k]) != crc:
             raise DamagedBlock(f"block {k} does not match its checksum")
-    return blocks
+    return blocks.ravel()[:total].astype("<u4")

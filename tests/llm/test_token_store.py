@@ -29,6 +29,15 @@ def test_many_blocks_return_and_repeats_shrink():
     assert len(id_coder.encode_ids(np.tile(np.arange(50), 500))) < 25_000 // 4
 
 
+def test_large_chunks_are_coded_side_by_side(monkeypatch):
+    # Steps of the coder, each over all blocks, decide how long a chunk takes.
+    ids, steps, mixed = np.random.default_rng(2).zipf(1.3, 200_000) % 50_000, [], id_coder._context
+    monkeypatch.setattr(id_coder, "_context", lambda *ids: steps.append(1) or mixed(*ids))
+    data = id_coder.encode_ids(ids)
+    steps.clear()
+    assert (id_coder.decode_ids(data) == ids).all() and len(steps) <= 1024
+
+
 def test_damage_is_noticed_and_ids_out_of_range_refused():
     data = bytearray(id_coder.encode_ids(np.arange(3000)))
     data[200] ^= 1
