@@ -123,7 +123,7 @@ def forward(w: dict, places: np.ndarray, table: np.ndarray, follows: np.ndarray)
     if not read.all():
         v[read == 0] = 0
     attention = q @ k.transpose(0, 2, 1)
-    np.exp(np.minimum(attention, 60, out=attention), out=attention)
+    np.exp(np.clip(attention, -np.inf, 60, out=attention), out=attention)
     attention *= SEES
     gathered = attention @ v
     weight = gathered[..., WIDTH:] + np.float32(1e-20)
@@ -131,7 +131,7 @@ def forward(w: dict, places: np.ndarray, table: np.ndarray, follows: np.ndarray)
     seen = (found + own).reshape(-1, WIDTH)
     hidden = seen @ w["hidden"]
     hidden += w["hidden0"]
-    np.maximum(hidden, 0, out=hidden)
+    np.clip(hidden, 0, np.inf, out=hidden)
     mix = hidden @ w["mix"]
     mix += w["mix0"]
     np.exp(np.clip(mix, -60, 60, out=mix), out=mix)

@@ -70,9 +70,13 @@ class Recent(dict):
 
 
 class BytePairTokenizer:
-    """Encoder and decoder for one byte-level BPE tokenizer file."""
+    """Encoder and decoder for one byte-level BPE tokenizer file.
 
-    def __init__(self, path: str, remembered: int = 300_000):
+    With ``library_merge`` the tokenizer library merges the symbols of each
+    piece: the same ids sooner, for jobs that only need ids on their way.
+    """
+
+    def __init__(self, path: str, remembered: int = 300_000, library_merge: bool = False):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         vocab = spec["model"]["vocab"]
@@ -93,8 +97,17 @@ class BytePairTokenizer:
         self.ranks = {(vocab[left], vocab[right]): rank for rank, (left, right) in enumerate(merges)}
         self.merged = [vocab[left + right] for left, right in merges]
         self.split_special = re.compile("|".join(f"({re.escape(t)})" for t in self.special) or r"(?!)")
-        self.library_split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
-        self.recent = Recent(self._merge, remembered)
+        self.spelled = {b: c for b, c in spelled.items() if chr(b) != c}
+        library = Tokenizer.from_file(path)
+        self.library_split, self.library_model = library.pre_tokenizer.pre_tokenize_str, library.model
+        self.recent = Recent(self._library_merge if library_merge else self._merge, remembered)
+
+    def _library_merge(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():
+            symbols = piece.replace(" ", self.spelled[32])  # the only printable one that is spelled differently
+        else:
+            symbols = piece.encode("utf-8").decode("latin-1").translate(self.spelled)
+        return as_bytes([token.id for token in self.library_model.tokenize(symbols)])
 
     def _merge(self, piece: str) -> bytes:
         ids = list(map(self.byte_ids.__getitem__, piece.encode("utf-8")))
@@ -158,9 +171,9 @@ class BytePairTokenizer:
 
 
 @functools.lru_cache(maxsize=2)
-def tokenizer(path: str) -> BytePairTokenizer:
+def tokenizer(path: str, library_merge: bool = False) -> BytePairTokenizer:
     """The tokenizer of a file, loaded once per Python process."""
-    return BytePairTokenizer(path)
+    return BytePairTokenizer(path, library_merge=library_merge)
 
 
 def encode(text: str | Column, path: str | None = None) -> Column:

@@ -16,7 +16,6 @@ others meet their counts in a shuffle by 64-bit hash.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightstats.llm import attention_model as am
-from flightstats.llm.bpe import BytePairTokenizer, tokenizer
+from flightstats.llm.bpe import BEYOND_LATIN, BytePairTokenizer, tokenizer
 from flightstats.llm.text import held_out, load_documents, tokenizer_file
 from flightstats.operators.persist import materialize
 
@@ -50,15 +49,21 @@ def _table(names: str, *columns) -> pa.RecordBatch:
 
 def count_words(docs: DataFrame) -> DataFrame:
     """``word, n`` over all texts; counted within tasks first."""
+    def added_up(found: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(found).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
+        found: list[pa.Table] = []
         for batch in batches:
-            for text in batch["text"]:
-                found.update(words_of(text.as_py()))
-            if len(found) > 200_000:
-                yield _table("word n", pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64()))
-                found.clear()
-        yield _table("word n", pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64()))
+            for part in _parts(batch):
+                words, n = pc.value_counts(_words(part["text"])[1]).flatten()
+                found.append(pa.table({"word": words.cast(pa.binary()), "n": n}))
+                if sum(map(len, found)) > 400_000:
+                    found = [added_up(found)]
+                    if len(found[0]) > 200_000:
+                        yield from found.pop().to_batches()
+        if found:
+            yield from added_up(found).to_batches()
 
     return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -72,21 +77,29 @@ def _parts(batch: pa.RecordBatch, most: int = 4 << 20) -> Iterator[pa.RecordBatc
         at = to
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
-    """``words_of`` all texts: the text each word belongs to, the different words, and which of them each one is."""
+def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """``words_of`` all texts, one after the other, and the text each word belongs to."""
     found = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     owner = np.repeat(np.arange(len(texts)), found.value_lengths().to_numpy(zero_copy_only=False))
     words = found.flatten()
     real = pc.greater(pc.binary_length(words), 0)
-    words = words.filter(real).dictionary_encode()
-    return owner[real.to_numpy(zero_copy_only=False)], words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(zero_copy_only=False)
+    return owner[real.to_numpy(zero_copy_only=False)], words.filter(real)
+
+
+def split_words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """``words_of`` all texts: the text each word belongs to, the different words, and which of them each one is."""
+    owner, words = _words(texts)
+    words = words.dictionary_encode()
+    return owner, words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(zero_copy_only=False)
 
 
 def _spell(tokens: BytePairTokenizer, words: list[str]) -> tuple[list[bytes], np.ndarray]:
     """Subword ids of some words, one after the other, and how many ids each word has."""
-    text = "".join([f" {w}" for w in words])
+    text = " ".join(["", *words])
     pieces = [] if any(t in text for t in tokens.special) else tokens.pieces(text)
-    first = np.flatnonzero(np.fromiter((p[0] == " " for p in pieces), bool, len(pieces)))
+    ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+    letters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    first = np.flatnonzero(letters[np.append(0, ends[:-1])] == ord(" ")) if pieces else ends
     if len(first) < len(words):  # a special token, or a space that other white space has drawn into its piece
         pieces, first = [], np.arange(len(words))
     codes = [tokens.recent[p] for p in pieces] or [tokens.encode(f" {w}") for w in words]
@@ -96,12 +109,16 @@ def _spell(tokens: BytePairTokenizer, words: list[str]) -> tuple[list[bytes], np
 
 def _subwords(tokens: BytePairTokenizer, different: list[str], which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Subword ids of a sequence of words, each spelled once, and how many ids each word has."""
-    # Words beyond ASCII apart: one of them may need the slower split of the tokenizer library.
-    beyond = np.fromiter((not w.isascii() for w in different), bool, len(different))
-    codes, sizes = _spell(tokens, [w for w in different if w.isascii()])
-    more, more_sizes = _spell(tokens, [w for w in different if not w.isascii()])
-    spelled, sizes = np.frombuffer(b"".join(codes + more), "<u4"), np.append(sizes, more_sizes)
-    which = np.argsort(np.argsort(beyond, kind="stable"))[which]
+    if BEYOND_LATIN.search("".join(different)):
+        # Words beyond ASCII apart: one of them needs the slower split of the tokenizer library.
+        beyond = np.fromiter((not w.isascii() for w in different), bool, len(different))
+        codes, sizes = _spell(tokens, [w for w in different if w.isascii()])
+        more, more_sizes = _spell(tokens, [w for w in different if not w.isascii()])
+        codes, sizes = codes + more, np.append(sizes, more_sizes)
+        which = np.argsort(np.argsort(beyond, kind="stable"))[which]
+    else:
+        codes, sizes = _spell(tokens, different)
+    spelled = np.frombuffer(b"".join(codes), "<u4")
     each, ends = sizes[which], np.cumsum(sizes)[which]
     return spelled[np.repeat(ends - np.cumsum(each), each) + np.arange(each.sum())], each
 
@@ -127,7 +144,7 @@ def train_model(docs: DataFrame, file: str) -> am.Scorer:
         for batch in batches:
             for part in _parts(batch):
                 owner, different, which = split_words(part["text"])
-                ids, each = _subwords(tokenizer(file), different, which)
+                ids, each = _subwords(tokenizer(file, library_merge=True), different, which)
                 coded = [t.tobytes() for t in _by_text(owner, ids.astype(kind), each, part.num_rows)]
                 yield _table("ids", pa.array(coded, pa.binary()))
 
@@ -212,7 +229,7 @@ def text_likelihood(docs: DataFrame, learn: Column, tokenizer_path: str | None =
             for part in _parts(batch):
                 n = part.num_rows
                 owner, different, which = split_words(part["text"])
-                ids, sizes = _subwords(tokenizer(file), different, which)
+                ids, sizes = _subwords(tokenizer(file, library_merge=True), different, which)
                 texts = _by_text(owner, ids, sizes, n)
                 logs, ends_at = model.log_chances(texts), np.cumsum([len(t) + 1 for t in texts]) - 1
                 each = np.add.reduceat(np.delete(logs, ends_at), np.cumsum(sizes) - sizes) if len(which) else np.zeros(0)

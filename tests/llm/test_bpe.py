@@ -35,6 +35,12 @@ def test_any_text_matches_the_library_and_returns(text):
     assert own.decode(ids) == text
 
 
+def test_pieces_merged_by_the_library_have_the_same_ids():
+    own, sooner = (bpe.tokenizer(tokenizer_file(None), library_merge=library) for library in (False, True))
+    for text in [*ODD, *(f"a{chr(c)}1{chr(c)}! {chr(c)}" for c in range(1, 0x300))]:
+        assert sooner.encode(text) == own.encode(text)
+
+
 def test_remembered_pieces_are_bounded():
     own = bpe.BytePairTokenizer(tokenizer_file(None), remembered=10)
     texts = [f"word{n} again" for n in range(50)]

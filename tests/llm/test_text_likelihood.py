@@ -105,6 +105,14 @@ def test_scores_do_not_depend_on_partitions(spark):
     assert all(math.isclose(one[n], many[n], rel_tol=1e-4) for n in one)
 
 
+def test_words_are_counted_across_batches(spark):
+    # Made-up texts with odd white space and letters beyond ASCII.
+    texts = [None, "", " \t\n", "A b\x0bÉ é\x85 a\x1c", *(f"w{n % 700} w{n % 11} B" for n in range(2000))]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    found = {bytes(r.word): r.n for r in tl.count_words(docs).collect()}
+    assert found == Counter(w for t in texts for w in tl.words_of(t))
+
+
 def test_each_different_word_is_spelled_once(monkeypatch):
     # Made-up texts with odd white space, special tokens and letters beyond Latin.
     for texts in (["b A\x0bc\x1cd\x85e\t\n É \xa0x\xa0\xa0 y ", None, "", " it's 12ab. it's"], ["x\xa0 \xa0é é", "a"],
