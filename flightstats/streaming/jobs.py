disruption_sessions: airports of a file share streaming states

Symptom: most of the time of disruption_sessions went into Python, although it only sorts a few departures at a time.
Evidence: there was one state per airport and file, 9 late departures each; every call of the state function converts columns and builds several DataFrames, which costs far more than joining the runs. That stage took 103 of about 120 task seconds.
Fix: the airports of a file are dealt to 16 states, so one call handles many airports. State still holds one entry per run, and only the runs of airports seen in a micro-batch are written again. A checkpoint written before this change cannot be continued: start the stream with a new one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1998 -> 651 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 9578 -> 2151 s, shuffle 0.82 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.49 GB, longest task 57 -> 29 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1893 -> 645 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -144,7 +144,7 @@ def late_departure_runs_stream(raw: DataFrame, least_delay: float = 15, gap_minu
     left = (F.unix_date("flight_date") * SECONDS_PER_DAY + clock_minutes("crs_dep") * 60).cast("long") * 1_000_000
     late = flights.select("origin", "file_id", F.unix_date("flight_date").cast("long").alias("day"),
                           (left + F.round(F.col("dep_delay") * 60_000_000).cast("long")).alias("at"), "dep_delay")
-    return running_runs(late.where("at is not null"), ["origin", "file_id"], "day", "at", "dep_delay", gap_minutes * 60_000_000)
+    return running_runs(late.where("at is not null"), "origin", "file_id", "day", "at", "dep_delay", gap_minutes * 60_000_000)
 
 
 def sessions_from_changes(changes: DataFrame, files: DataFrame, max_days_late: int = 90, gap_minutes: int = 120) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -10,12 +11,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
 from flightstats.sources.versions import latest_version_path, next_version_path, numbered_children
 
 DAYS_PER_YEAR = 366
 PARTS = 64  # states that the totals of one key are spread over
+SHARES = 16  # states that the keys of one source are dealt to
 
 
 def _update_totals(keys: Sequence[str], sums: Sequence[str], maxes: Sequence[str]):
@@ -187,43 +189,47 @@ def running_daily_totals(stream: DataFrame, keys: Sequence[str], date_col: str,
 
 
 def join_runs(runs: Iterable[tuple], gap: int) -> list[tuple]:
-    """Join ``day, started, ended, count, max`` runs of one day that are at most ``gap`` apart."""
+    """Join ``key, day, started, ended, count, max`` runs of one key and day that are at most ``gap`` apart."""
     joined: list[tuple] = []
-    for day, started, ended, count, high in sorted(runs):
-        if joined and joined[-1][0] == day and started - joined[-1][2] <= gap:
-            _, first, last, before, top = joined.pop()
+    for key, day, started, ended, count, high in sorted(runs):
+        if joined and joined[-1][:2] == (key, day) and started - joined[-1][3] <= gap:
+            _, _, first, last, before, top = joined.pop()
             started, ended, count, high = first, max(last, ended), before + count, max(top, high)
-        joined.append((day, started, ended, count, high))
+        joined.append((key, day, started, ended, count, high))
     return joined
 
 
-def running_runs(stream: DataFrame, keys: Sequence[str], day: str, at: str, value: str, gap: int) -> DataFrame:
-    """Per key and day, the runs of events that are at most ``gap`` apart, whatever order they arrive in.
+def running_runs(stream: DataFrame, key: str, source: str, day: str, at: str, value: str, gap: int) -> DataFrame:
+    """Per key, source and day, the runs of events that are at most ``gap`` apart, whatever order they arrive in.
 
-    State holds one entry per run.  Every micro-batch emits all current runs of
-    the keys it touched (``started, ended, departures, max_delay``) with an
-    update number ``seq``; only a key's highest counts.
+    State holds one entry per run.  The keys of a source share ``SHARES``
+    states, because a call of the state function costs as much as hundreds of
+    events.  Every micro-batch emits all current runs of the keys it touched
+    (``started, ended, departures, max_delay``) with an update number ``seq``;
+    only the highest of a key and source counts.
     """
-    keys, names = list(keys), ["started", "ended", "departures", "max_delay"]
     fields = {f.name: f for f in stream.schema.fields}
-    out = StructType([fields[k] for k in keys])
-    for name in (day, *names[:3]):
+    out = StructType([fields[key], fields[source]])
+    state = StructType().add("keys", ArrayType(StringType())).add("runs_of_key", ArrayType(LongType()))
+    for name in (day, "started", "ended", "departures"):
         out = out.add(name, "long")
-    out = out.add("max_delay", "double").add("seq", "long")
-    state = StructType()
-    for name in (day, *names[:3]):
         state = state.add(name, ArrayType(LongType()))
+    out = out.add("max_delay", "double").add("seq", "long")
     state = state.add("max_delay", ArrayType(DoubleType())).add("seq", "long")
 
-    def update(key, batches, held):
-        *columns, seq = held.get if held.exists else ([], [], [], [], [], 0)
-        runs = list(zip(*columns))
+    def update(share, batches, held):
+        names, sizes, *columns, seq = held.get if held.exists else ([[]] * 7 + [0])
+        runs = list(zip([name for name, size in zip(names, sizes) for _ in range(size)], *columns))
+        touched = set()
         for pdf in batches:
-            times = pdf[at].tolist()
-            runs = join_runs([*runs, *zip(pdf[day].tolist(), times, times, [1] * len(times), pdf[value].tolist())], gap)
-        columns = [list(c) for c in zip(*runs)]
-        held.update((*columns, seq + 1))
-        yield pd.DataFrame({**dict(zip(keys, ([v] * len(runs) for v in key))), **dict(zip((day, *names), columns)), "seq": seq + 1})
-
-    return stamped(stream.select(*keys, day, at, value).groupBy(*keys).applyInPandasWithState(
+            names, times = pdf[key].tolist(), pdf[at].tolist()
+            touched.update(names)
+            runs = join_runs([*runs, *zip(names, pdf[day].tolist(), times, times, [1] * len(times), pdf[value].tolist())], gap)
+        owners, *columns = (list(c) for c in zip(*runs))
+        sizes = Counter(owners)
+        held.update((list(sizes), list(sizes.values()), *columns, seq + 1))
+        yield pd.DataFrame([(run[0], share[0], *run[1:], seq + 1) for run in runs if run[0] in touched], columns=out.names)
+
+    shared = stream.select(key, source, day, at, value, F.pmod(F.xxhash64(key), F.lit(SHARES)).alias("share"))
+    return stamped(shared.groupBy(source, "share").applyInPandasWithState(
         update, out, state, "append", GroupStateTimeout.NoTimeout))

@@ -15,7 +15,7 @@ from flightstats.sources.tables import load_table
 from flightstats.sources.versions import numbered_children
 from flightstats.streaming import jobs
 from flightstats.streaming.sources import stream_folder
-from flightstats.streaming.state import latest_totals, since_snapshot, write_snapshot
+from flightstats.streaming.state import SHARES, latest_totals, running_runs, since_snapshot, write_snapshot
 from tests.helpers import assert_same_rows, normalise
 
 
@@ -167,3 +167,25 @@ def test_sessions_in_any_order_with_a_restart(spark, medium_source, scratch):
         run(jobs.start_late_departure_runs(spark, folder, out, cp, max_files_per_trigger=1))
     got = jobs.sessions_from_changes(spark.read.parquet(out), load_table(spark, medium_source, "ontime_files"))
     assert_same_rows(got, medium_source, reference_sql("disruption_sessions"))
+
+
+def test_keys_of_a_source_share_few_states(spark, scratch):
+    landing, out, cp = (os.path.join(scratch, p) for p in ("landing", "out", "cp"))
+    schema = "airport string, file long, day long, at long, late double"
+    airports = [f"A{n:02}" for n in range(60)]
+    first = [(a, 1, 0, at, 20.0) for a in airports for at in (100, 105, 105, 300)]  # 105 occurs twice
+    later = [("A07", 1, 0, 110, 50.0), ("A07", 1, 1, 111, 15.0), ("A07", 2, 0, 110, 16.0)]
+    for rows in (first, later):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        stream = running_runs(stream_folder(spark, landing, spark.createDataFrame([], schema).schema),
+                              "airport", "file", "day", "at", "late", 10)
+        query = jobs._start(stream, out, cp)
+        run(query)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= SHARES + 1
+    changes = spark.read.parquet(out)
+    assert {r.airport for r in changes.where("seq = 2").collect()} == {"A07"}
+    newest = changes.groupBy("airport", "file").agg(F.max("seq").alias("seq"))
+    got = changes.join(newest, ["airport", "file", "seq"]).select("airport", "file", "day", "started", "ended", "departures", "max_delay")
+    want = [(a, 1, 0, 100, 105, 3, 20.0) for a in airports if a != "A07"] + [(a, 1, 0, 300, 300, 1, 20.0) for a in airports]
+    want += [("A07", 1, 0, 100, 110, 4, 50.0), ("A07", 1, 1, 111, 111, 1, 15.0), ("A07", 2, 0, 110, 110, 1, 16.0)]
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
