@@ -24,7 +24,7 @@ from flightstats.schema import (
     TAIL_NUMBER_POSITION,
 )
 from flightstats.session import fresh_work_dir
-from flightstats.sources.tables import load_table
+from flightstats.sources.tables import load_table, most_rows
 from flightstats.sources.versions import next_version_path
 
 
@@ -251,15 +251,18 @@ def extraction_reconciliation(spark: SparkSession, source: str, differences: str
     A line stored twice in a raw file counts once.  Records whose numbers of
     copies differ are written, with both numbers, as a new version below
     ``differences``; without it, below the session's checkpoint folder.
+    The compared records are cached only until both results are written.
     """
     lines = load_table(spark, source, "ontime_raw")
-    stored = lines.count()
+    stored = most_rows(spark, source, "ontime_raw")
     once = lines.repartition(partitions_for(stored), "file_id", "line_no").dropDuplicates(["file_id", "line_no"])
-    rows = stored + load_table(spark, source, "ontime_extract").count()
-    copies = materialize(record_copies(clean_raw_lines(once), clean_extract(spark, source), rows), reliable=True)
+    rows = stored + most_rows(spark, source, "ontime_extract")
+    copies = record_copies(clean_raw_lines(once), clean_extract(spark, source), rows).persist()
     path = next_version_path(spark, differences or fresh_work_dir(spark, "record-differences"))
     copies.where("raw_copies != extract_copies").write.parquet(path)
     matched = F.sum(F.least("raw_copies", "extract_copies"))
-    return copies.groupBy(F.trunc("flight_date", "month").alias("month")).agg(
+    monthly = materialize(copies.groupBy(F.trunc("flight_date", "month").alias("month")).agg(
         F.sum("raw_copies").alias("raw_records"), F.sum("extract_copies").alias("extract_records"), matched.alias("matched"),
-        (F.sum("raw_copies") - matched).alias("missing"), (F.sum("extract_copies") - matched).alias("extra"))
+        (F.sum("raw_copies") - matched).alias("missing"), (F.sum("extract_copies") - matched).alias("extra")), reliable=True)
+    copies.unpersist()
+    return monthly

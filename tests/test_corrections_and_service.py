@@ -6,10 +6,14 @@ import datetime as dt
 import random
 
 import pyarrow as pa
+import pytest
 
 from flightstats.operators import connections
 from flightstats.plans import corrections
+from flightstats.plans.quality import extraction_reconciliation
 from flightstats.plans.service import forecast_departures, one_stop_connections, service_periods
+from flightstats.schema import FLIGHT_FIELDS
+from flightstats.sources.tables import load_table, most_rows
 
 LEG = "flight_date date, origin string, dest string, carrier string, flight_num string, dep_time string, arr_time string, cancelled double"
 
@@ -103,3 +107,34 @@ def test_connections_of_busy_days_are_the_best_and_only_legs_are_sorted(spark, m
     assert table.num_rows == len(best)
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert "Join" not in plan and "Aggregate" not in plan
+
+
+def test_reconciliation_leaves_a_finished_result_and_no_cache(spark, scratch):
+    def line(date, number="12"):
+        fields = {**dict.fromkeys(range(42), ""), 5: date, 7: "19805", 8: '"AA"', 10: f'"{number}"', 11: '"BOS"', 18: '"JFK"', 41: "0.00"}
+        return ",".join(fields.values())
+
+    # Made-up lines and records: one line stored twice, an empty line, records without number or date.
+    raw = [(1, 1, line("2001-02-03")), (1, 1, line("2001-02-03")), (1, 2, line("2001-02-03")), (1, 3, ""), (1, 4, line("2001-03-01"))]
+    one = {**dict.fromkeys(FLIGHT_FIELDS), "airline_id": "19805", "carrier": "AA", "flight_num": "12", "origin": "BOS", "dest": "JFK",
+           "cancelled": "0", "flight_date": "2001-02-03"}
+    extracted = [one, {**one, "flight_num": None}, {**one, "flight_num": "null"}, {**one, "flight_date": None}, dict.fromkeys(FLIGHT_FIELDS)]
+    for name, rows in (("all", raw), ("none", [])):
+        spark.createDataFrame(rows, "file_id int, line_no int, line string").write.parquet(f"{scratch}/{name}/ontime_raw.parquet")
+        spark.createDataFrame([[r[f] for f in FLIGHT_FIELDS] for r in extracted if rows], ", ".join(f"{f} string" for f in FLIGHT_FIELDS)
+                              ).write.parquet(f"{scratch}/{name}/ontime_extract.parquet")
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    got = extraction_reconciliation(spark, f"{scratch}/all", f"{scratch}/differences")
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+    assert "Aggregate" not in got._jdf.queryExecution().executedPlan().toString()
+    february, march = dt.date(2001, 2, 1), dt.date(2001, 3, 1)
+    assert {tuple(r) for r in got.collect()} == {(february, 2, 3, 1, 1, 2), (march, 1, 0, 0, 1, 0), (None, 1, 2, 1, 0, 1)}
+    differing = spark.read.parquet(f"{scratch}/differences/version=1").select("flight_date", "flight_num", "raw_copies", "extract_copies")
+    assert {tuple(r) for r in differing.collect()} == {
+        (dt.date(2001, 2, 3), "12", 2, 1), (dt.date(2001, 2, 3), None, 0, 2), (dt.date(2001, 3, 1), "12", 1, 0), (None, "12", 0, 1)}
+    assert extraction_reconciliation(spark, f"{scratch}/none").count() == 0
+
+
+@pytest.mark.parametrize("name", ["ontime_raw", "ontime_extract"])
+def test_size_of_files_tells_how_many_rows_a_table_has_at_most(spark, medium_source, name):
+    assert load_table(spark, medium_source, name).count() <= most_rows(spark, medium_source, name)
