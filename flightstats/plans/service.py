@@ -129,7 +129,8 @@ def one_stop_connections(flights: DataFrame, shortest: int = 30, longest: int =
     def connect(day: pa.Table) -> pa.Table:
         return earliest_connections(day, shortest, longest)
 
-    return legs.groupBy("flight_date").applyInArrow(connect, CONNECTIONS)
+    # Grouping adds its column to every row once more; legs dealt out by day before that are shuffled without it.
+    return legs.repartition("flight_date").groupBy("flight_date").applyInArrow(connect, CONNECTIONS)
 
 
 def one_stop_itineraries(spark: SparkSession, source: str) -> DataFrame:
